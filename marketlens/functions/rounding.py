@@ -87,7 +87,6 @@ def exact_mean(
     integers, 2 for money or for scores that are already rounded to cents).
     """
     if scale:
-        total = F.sum(F.round(col * F.lit(10**scale)).cast("long"))
-    else:
-        total = F.sum(col.cast("long"))
-    return round_ratio(total, F.count(col), places, num_scale=scale, as_type=as_type)
+        units = F.sum(F.round(col * F.lit(10**scale)).cast("long"))
+        return round_ratio(units, F.count(col) * F.lit(10**scale), places, as_type=as_type)
+    return round_ratio(F.sum(col.cast("long")), F.count(col), places, as_type=as_type)
