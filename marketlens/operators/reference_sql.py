@@ -738,6 +738,8 @@ def compose(name: str, corrected: bool = False) -> str:
     With ``corrected`` (or a ``*_corrected`` name), models that have a
     corrected form are replaced by it under their plain name.
     """
+    if name in ALWAYS_CORRECTED:
+        corrected = True
     if name.endswith("_corrected") and name not in ("int_orders_with_payments_corrected",):
         corrected = True
         name = name[: -len("_corrected")]
@@ -770,3 +772,333 @@ def compose(name: str, corrected: bool = False) -> str:
     if not ctes:
         return final
     return "WITH " + ",\n".join(ctes) + "\n" + final
+
+
+# Reports
+model(
+    "rfm_segment_summary",
+    f"""
+SELECT d.customer_segment, count(*) AS persons,
+       sum(c.total_spend)::DECIMAL(18,2) AS total_spend,
+       {money_mean("c.total_spend")} AS avg_spend,
+       {mean("c.order_count")} AS avg_orders
+FROM fct_customer_orders c JOIN dim_customers d ON c.customer_id = d.customer_id
+GROUP BY d.customer_segment""",
+    "fct_customer_orders",
+    "dim_customers",
+)
+model(
+    "seller_customer_state_flows",
+    f"""
+SELECT s.seller_state, o.customer_state, count(*) AS items,
+       count(DISTINCT i.order_id) AS orders,
+       {mean("o.actual_delivery_days")} AS avg_delivery_days,
+       count(*) FILTER (WHERE o.is_late_delivery) AS late_items,
+       {ratio("count(*) FILTER (WHERE o.is_late_delivery)", "count(o.is_late_delivery)", 4)} AS late_rate
+FROM stg_order_items i
+JOIN fct_orders o ON i.order_id = o.order_id
+JOIN stg_sellers s ON i.seller_id = s.seller_id
+GROUP BY ALL""",
+    "stg_order_items",
+    "fct_orders",
+    "stg_sellers",
+)
+model(
+    "zip_centroids",
+    """
+WITH cities AS (
+  SELECT geolocation_zip_code_prefix AS z, geolocation_city AS city, count(*) AS n
+  FROM stg_geolocation WHERE geolocation_city IS NOT NULL GROUP BY 1, 2
+), best AS (
+  SELECT z, arg_min(city, struct_pack(a := -n, b := city)) AS city FROM cities GROUP BY z
+)
+SELECT g.geolocation_zip_code_prefix AS zip_code_prefix, count(*)::BIGINT AS points,
+       avg(g.geolocation_lat) AS lat, avg(g.geolocation_lng) AS lng, b.city
+FROM stg_geolocation g LEFT JOIN best b ON g.geolocation_zip_code_prefix = b.z
+GROUP BY g.geolocation_zip_code_prefix, b.city""",
+    "stg_geolocation",
+)
+model(
+    "order_seller_distance",
+    """
+WITH accounts AS (
+  SELECT order_id, max(customer_id) AS account_id FROM stg_orders GROUP BY order_id
+), pairs AS (
+  SELECT DISTINCT order_id, seller_id FROM stg_order_items
+)
+SELECT p.order_id, p.seller_id, c.customer_zip_code_prefix AS customer_zip,
+       s.seller_zip_code_prefix AS seller_zip,
+       2 * 6371.0 * asin(sqrt(
+         pow(sin((radians(sc.lat) - radians(cc.lat)) / 2), 2)
+         + cos(radians(cc.lat)) * cos(radians(sc.lat))
+           * pow(sin((radians(sc.lng) - radians(cc.lng)) / 2), 2))) AS distance_km
+FROM pairs p
+JOIN accounts a ON p.order_id = a.order_id
+LEFT JOIN stg_customers c ON a.account_id = c.customer_id
+LEFT JOIN stg_sellers s ON p.seller_id = s.seller_id
+LEFT JOIN zip_centroids cc ON c.customer_zip_code_prefix = cc.zip_code_prefix
+LEFT JOIN zip_centroids sc ON s.seller_zip_code_prefix = sc.zip_code_prefix""",
+    "stg_orders",
+    "stg_order_items",
+    "stg_customers",
+    "stg_sellers",
+    "zip_centroids",
+)
+model(
+    "freight_ratio_by_category",
+    f"""
+SELECT p.product_category_name_english, count(*) AS items,
+       sum(i.price)::DECIMAL(18,2) AS price, sum(i.shipping_value)::DECIMAL(18,2) AS shipping,
+       {ratio(cents("sum(i.shipping_value)"), cents("sum(i.price)"), 4)} AS freight_ratio
+FROM stg_order_items i JOIN dim_products p ON i.product_id = p.product_id
+GROUP BY 1""",
+    "stg_order_items",
+    "dim_products",
+)
+model(
+    "review_response_time",
+    f"""
+SELECT {month("review_creation_date")} AS review_month, count(*) AS reviews,
+       count(s) AS answered,
+       {ratio("sum(s)::HUGEINT", "count(s) * 3600", 2)} AS avg_answer_hours,
+       count(*) FILTER (WHERE s > 30 * 86400) AS late_answers
+FROM (SELECT review_creation_date,
+             date_diff('second', review_creation_date, review_answer_timestamp) AS s
+      FROM stg_order_reviews)
+GROUP BY 1""",
+    "stg_order_reviews",
+)
+model(
+    "top_products_by_revenue",
+    """
+SELECT product_id, product_category_name_english, revenue, total_items_sold, revenue_rank
+FROM (SELECT product_id, product_category_name_english, total_revenue AS revenue, total_items_sold,
+             rank() OVER (ORDER BY total_revenue DESC) AS revenue_rank
+      FROM fct_product_features WHERE total_revenue IS NOT NULL)
+WHERE revenue_rank <= 20""",
+    "fct_product_features",
+)
+model(
+    "basket_size_distribution",
+    f"""
+SELECT item_count, count(*) AS orders,
+       {ratio("count(*)", "(SELECT count(*) FROM fct_orders)", 4)} AS share
+FROM fct_orders GROUP BY item_count""",
+    "fct_orders",
+)
+model(
+    "shared_review_ids",
+    """
+SELECT review_id, count(DISTINCT order_id) AS orders, count(*) AS rows
+FROM order_reviews GROUP BY review_id HAVING count(DISTINCT order_id) >= 2""",
+)
+model(
+    "repeat_buyers_by_state",
+    f"""
+WITH p AS (
+  SELECT customer_id,
+         arg_max_null(customer_state, struct_pack(t := order_purchase_timestamp, i := order_id)) AS customer_state,
+         count(DISTINCT order_id) AS orders
+  FROM fct_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_state, count(*) AS persons,
+       count(*) FILTER (WHERE orders >= 2) AS repeat_persons,
+       {ratio("count(*) FILTER (WHERE orders >= 2)", "count(*)", 4)} AS repeat_rate
+FROM p GROUP BY customer_state""",
+    "fct_orders",
+)
+model(
+    "monthly_gmv_by_state",
+    f"""
+SELECT order_month, customer_state, count(*) AS order_count,
+       sum(gmv)::DECIMAL(18,2) AS gmv, {money_mean("gmv")} AS avg_gmv
+FROM fct_revenue GROUP BY ALL""",
+    "fct_revenue",
+)
+model(
+    "weekly_revenue_trend",
+    """
+SELECT order_week, count(*) AS order_count, sum(gmv)::DECIMAL(18,2) AS gmv,
+       sum(total_order_value)::DECIMAL(18,2) AS total_order_value,
+       count(*) FILTER (WHERE is_delivered) AS delivered_orders
+FROM fct_revenue GROUP BY order_week""",
+    "fct_revenue",
+)
+model(
+    "monthly_kpi_summary",
+    f"""
+SELECT {month("order_purchase_timestamp")} AS order_month, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders,
+       count(*) FILTER (WHERE is_delivered) AS delivered_orders,
+       (sum(total_payment_value) FILTER (WHERE {not_canceled()}))::DECIMAL(18,2) AS gmv,
+       {ratio("count(*) FILTER (WHERE is_late_delivery)", "count(is_late_delivery)", 4)} AS late_rate,
+       {mean_scaled("avg_review_score", 2)} AS avg_review_score
+FROM fct_orders GROUP BY 1""",
+    "fct_orders",
+)
+model(
+    "top_sellers_by_month",
+    """
+WITH s AS (
+  SELECT seller_id, order_month, sum(total_revenue)::DECIMAL(18,2) AS revenue,
+         sum(item_count)::BIGINT AS items
+  FROM fct_seller_performance GROUP BY seller_id, order_month
+)
+SELECT order_month, seller_id, revenue, items, revenue_rank
+FROM (SELECT *, rank() OVER (PARTITION BY order_month ORDER BY revenue DESC) AS revenue_rank
+      FROM s WHERE revenue IS NOT NULL)
+WHERE revenue_rank <= 10""",
+    "fct_seller_performance",
+)
+model(
+    "category_revenue_share",
+    f"""
+SELECT order_month, product_category_name_english, total_revenue AS revenue,
+       (sum(total_revenue) OVER (PARTITION BY order_month))::DECIMAL(18,2) AS month_revenue,
+       {ratio(cents("total_revenue"), cents("sum(total_revenue) OVER (PARTITION BY order_month)"), 4)} AS revenue_share
+FROM fct_category_performance""",
+    "fct_category_performance",
+)
+model(
+    "delivery_performance_by_state",
+    f"""
+SELECT customer_state, count(*) AS delivered_orders,
+       count(actual_delivery_days) AS with_delivery_date,
+       {mean("actual_delivery_days")} AS avg_delivery_days,
+       {mean("delivery_delay_days")} AS avg_delay_days,
+       count(*) FILTER (WHERE is_late_delivery) AS late_orders,
+       {ratio("count(*) FILTER (WHERE is_late_delivery)", "count(actual_delivery_days)", 4)} AS late_rate
+FROM fct_deliveries WHERE is_delivered GROUP BY customer_state""",
+    "fct_deliveries",
+)
+model(
+    "review_score_by_delivery_status",
+    f"""
+SELECT o.delivery_status, count(*) AS reviews,
+       {mean("r.review_score")} AS avg_review_score,
+       {ratio("count(*) FILTER (WHERE r.review_score = 1)", "count(r.review_score)", 4)} AS one_star_share
+FROM stg_order_reviews r JOIN fct_orders o ON r.order_id = o.order_id
+GROUP BY o.delivery_status""",
+    "stg_order_reviews",
+    "fct_orders",
+)
+model(
+    "payment_mix_by_month",
+    f"""
+WITH m AS (
+  SELECT order_month, payment_type, count(*) AS payments,
+         sum(payment_value)::DECIMAL(18,2) AS payment_value,
+         {mean("payment_installments")} AS avg_installments
+  FROM fct_payments GROUP BY ALL
+)
+SELECT order_month, payment_type, payments, payment_value,
+       {ratio(cents("payment_value"), cents("sum(payment_value) OVER (PARTITION BY order_month)"), 4)} AS value_share,
+       avg_installments
+FROM m""",
+    "fct_payments",
+)
+model(
+    "installment_profile",
+    f"""
+SELECT payment_installments, count(*) AS payments,
+       sum(payment_value)::DECIMAL(18,2) AS total_value,
+       {money_mean("payment_value")} AS avg_value
+FROM stg_order_payments GROUP BY payment_installments""",
+    "stg_order_payments",
+)
+model(
+    "cohort_retention",
+    f"""
+WITH o AS (
+  SELECT customer_id, {month("order_purchase_timestamp")} AS m
+  FROM fct_orders WHERE customer_id IS NOT NULL
+), c AS (
+  SELECT customer_id, min(m) AS cohort_month FROM o GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month
+), act AS (
+  SELECT c.cohort_month, date_diff('month', c.cohort_month, o.m)::BIGINT AS months_since,
+         count(DISTINCT o.customer_id) AS active_persons
+  FROM o JOIN c ON o.customer_id = c.customer_id GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since, a.active_persons, s.cohort_size,
+       {ratio("a.active_persons", "s.cohort_size", 4)} AS retention
+FROM act a JOIN sizes s ON a.cohort_month = s.cohort_month""",
+    "fct_orders",
+)
+
+
+# Source checks, written out from the declared check lists
+def _checks_sql() -> None:
+    from marketlens.operators import quality
+
+    unique = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS key_value, "
+        f"count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+        for t, c in quality.UNIQUE_KEYS
+    )
+    not_null = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+        for t, c in quality.NOT_NULL
+    )
+    rel = " UNION ALL ".join(
+        f"SELECT '{ct}' AS table_name, '{cc}' AS column_name, ch.{cc}::VARCHAR AS key_value, "
+        f"count(*) AS rows FROM {ct} ch WHERE ch.{cc} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {pt} pa WHERE pa.{pc} = ch.{cc}) GROUP BY ch.{cc}"
+        for ct, cc, pt, pc in quality.RELATIONSHIPS
+    )
+    accepted = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS bad_value, count(*) AS rows "
+        f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) "
+        f"GROUP BY {c}"
+        for t, c, vals in quality.ACCEPTED_VALUES
+    )
+    model("check_unique_keys", unique)
+    model("check_not_null", not_null)
+    model("check_relationships", rel)
+    model("check_accepted_values", accepted)
+    declared = ", ".join(
+        [f"('{t}', '{c}', 'unique')" for t, c in quality.UNIQUE_KEYS]
+        + [f"('{t}', '{c}', 'not_null')" for t, c in quality.NOT_NULL]
+        + [f"('{t}', '{c}', 'relationships')" for t, c, _, _ in quality.RELATIONSHIPS]
+        + [f"('{t}', '{c}', 'accepted_values')" for t, c, _ in quality.ACCEPTED_VALUES]
+    )
+    model(
+        "source_quality_report",
+        f"""
+SELECT d.table_name, d.column_name, d.check_name,
+       coalesce(f.failures, 0)::BIGINT AS failures,
+       CASE WHEN coalesce(f.failures, 0) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (VALUES {declared}) d(table_name, column_name, check_name)
+LEFT JOIN (
+  SELECT table_name, column_name, 'unique' AS check_name, count(*) AS failures
+  FROM check_unique_keys GROUP BY 1, 2
+  UNION ALL SELECT table_name, column_name, 'not_null', null_rows FROM check_not_null
+  UNION ALL SELECT table_name, column_name, 'relationships', sum(rows)
+  FROM check_relationships GROUP BY 1, 2
+  UNION ALL SELECT table_name, column_name, 'accepted_values', count(*)
+  FROM check_accepted_values GROUP BY 1, 2
+) f ON d.table_name = f.table_name AND d.column_name = f.column_name AND d.check_name = f.check_name""",
+        "check_unique_keys",
+        "check_not_null",
+        "check_relationships",
+        "check_accepted_values",
+    )
+    model(
+        "check_source_freshness",
+        """
+SELECT max(order_purchase_timestamp) AS max_loaded_at,
+       TIMESTAMPTZ '2023-09-15 00:00:00+00' AS as_of,
+       date_diff('second', max(order_purchase_timestamp), TIMESTAMPTZ '2023-09-15 00:00:00+00') AS age_seconds,
+       CASE WHEN date_diff('second', max(order_purchase_timestamp), TIMESTAMPTZ '2023-09-15 00:00:00+00') > 30 * 86400 THEN 'error'
+            WHEN date_diff('second', max(order_purchase_timestamp), TIMESTAMPTZ '2023-09-15 00:00:00+00') > 7 * 86400 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM purchase_orders""",
+    )
+
+
+_checks_sql()
+
+# Reports that read the corrected models.
+ALWAYS_CORRECTED = frozenset({"rfm_segment_summary"})
