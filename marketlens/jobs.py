@@ -3,8 +3,10 @@
 Every function here reads the raw Parquet extracts of ``source_dir`` (one
 ``<table>.parquet`` per raw table, see ``marketlens.sources.RawTables``),
 builds the models it needs through ``marketlens.plans.lineage.Lineage`` and
-returns the result as a lazy DataFrame. Nothing is collected; the caller
-decides whether to show, count or write it.
+returns the result as a DataFrame. Most results are lazy; nothing is
+collected. Jobs that write tables (loads, rebuilds, maintenance, streams)
+take a target folder and, without one, write to a fresh folder under the
+session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import geo, quality, reports
+from marketlens.operators import approximate, geo, prediction, quality, reports
 from marketlens.operators.customers import spend_quartiles
+from marketlens.plans import build, maintenance
 from marketlens.plans.lineage import Lineage
-from marketlens.session import use_utc
+from marketlens.session import output_folder, use_utc
+from marketlens.sources import ingest
 from marketlens.sources.tables import RawTables
+from marketlens.streaming import intake
 
 FRESHNESS_AS_OF = dt.datetime(2023, 9, 15, tzinfo=dt.timezone.utc)
 
@@ -325,3 +330,92 @@ def check_source_freshness(spark, source_dir, as_of: dt.datetime = FRESHNESS_AS_
 
 def source_quality_report(spark, source_dir):
     return quality.source_quality_report(raw_tables(spark, source_dir))
+
+
+# Approximate aggregates
+def approx_distinct_customers_by_category_month(spark, source_dir):
+    lin = lineage(spark, source_dir)
+    return approximate.approx_distinct_customers_by_category_month(
+        lin.stg_order_items, lin.fct_orders, lin.dim_products
+    )
+
+
+def approx_delivery_days_quantiles(spark, source_dir):
+    return approximate.approx_delivery_days_quantiles(lineage(spark, source_dir).fct_deliveries)
+
+
+def approx_spend_quartile_bounds(spark, source_dir):
+    lin = lineage(spark, source_dir, corrected=True)
+    return approximate.approx_spend_quartile_bounds(lin.int_customers_with_orders)
+
+
+# Delivery models
+def late_delivery_classifier(spark, source_dir):
+    return prediction.late_delivery_classifier(lineage(spark, source_dir).fct_order_features)
+
+
+def delivery_days_regressor(spark, source_dir):
+    return prediction.delivery_days_regressor(lineage(spark, source_dir).fct_order_features)
+
+
+# Streams: each reads its raw table folder as a stream and keeps its state in
+# a checkpoint; pass the same checkpoint location to resume after a stop.
+def _stream_folders(spark, name, output_dir, checkpoint_location):
+    base = output_folder(spark, name)
+    return output_dir or f"{base}/result", checkpoint_location or f"{base}/checkpoint"
+
+
+def stream_order_intake_hourly(spark, source_dir, output_dir=None, checkpoint_location=None):
+    use_utc(spark)
+    out, ckpt = _stream_folders(spark, "order-intake", output_dir, checkpoint_location)
+    path = RawTables(spark, source_dir).path("purchase_orders")
+    return intake.stream_order_intake_hourly(spark, path, out, ckpt)
+
+
+def stream_review_scores_daily(spark, source_dir, output_dir=None, checkpoint_location=None):
+    use_utc(spark)
+    out, ckpt = _stream_folders(spark, "review-scores", output_dir, checkpoint_location)
+    path = RawTables(spark, source_dir).path("order_reviews")
+    return intake.stream_review_scores_daily(spark, path, out, ckpt)
+
+
+def stream_payment_revenue_daily(spark, source_dir, output_dir=None, checkpoint_location=None):
+    use_utc(spark)
+    out, ckpt = _stream_folders(spark, "payment-revenue", output_dir, checkpoint_location)
+    raw = RawTables(spark, source_dir)
+    return intake.stream_payment_revenue_daily(
+        spark, raw.path("order_payments"), raw.purchase_orders, out, ckpt
+    )
+
+
+# Loading and maintenance
+def load_marketing_spend(spark, source_dir, target_dir=None):
+    """Write the marketing-spend seed of ``source_dir`` as a named table."""
+    use_utc(spark)
+    target = target_dir or output_folder(spark, "seed")
+    return ingest.load_marketing_spend(RawTables(spark, source_dir).marketing_spend, target)
+
+
+def build_all_marts(spark, source_dir, target_dir=None):
+    """Rebuild all fifteen marts from the raw tables of ``source_dir``."""
+    target = target_dir or output_folder(spark, "marts")
+    return build.build_all_marts(RawTables(spark, source_dir), target)
+
+
+def deduplicate_raw_extracts(spark, source_dir, target_dir=None):
+    target = target_dir or output_folder(spark, "deduplicated")
+    return maintenance.deduplicate_raw_extracts(raw_tables(spark, source_dir), target)
+
+
+def quarantine_invalid_orders(spark, source_dir, target_dir=None):
+    """Split raw orders into clean and quarantined tables; returns the quarantined rows."""
+    target = target_dir or output_folder(spark, "quarantine")
+    tables = raw_tables(spark, source_dir)
+    return maintenance.quarantine_invalid_orders(
+        tables["purchase_orders"], tables["customers"], f"{target}/clean", f"{target}/quarantined"
+    )
+
+
+def latest_order_states(spark, source_dir):
+    """One row per order: the raw row showing its latest state."""
+    return maintenance.latest_order_state(raw_tables(spark, source_dir)["purchase_orders"])

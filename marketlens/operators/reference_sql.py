@@ -766,6 +766,8 @@ def compose(name: str, corrected: bool = False) -> str:
         if n not in order:
             order.append(n)
 
+    if name == "build_all_marts":
+        return _build_all_marts_sql()
     visit(name)
     ctes = [f"{n} AS (\n{body(n)}\n)" for n in order[:-1]]
     final = body(name)
@@ -1102,3 +1104,97 @@ _checks_sql()
 
 # Reports that read the corrected models.
 ALWAYS_CORRECTED = frozenset({"rfm_segment_summary"})
+
+
+# Streams: the final result equals the same aggregate over the table as a batch.
+model(
+    "stream_order_intake_hourly",
+    f"""
+SELECT date_trunc('hour', {local("order_purchase_timestamp")}) AS hour_start, order_status,
+       count(*) AS orders
+FROM purchase_orders GROUP BY 1, 2""",
+)
+model(
+    "stream_review_scores_daily",
+    f"""
+SELECT {local("review_creation_date")}::DATE AS review_date, count(*) AS reviews,
+       count(review_score) AS scored, {mean("review_score")} AS avg_score,
+       count(*) FILTER (WHERE review_score = 1) AS one_star
+FROM order_reviews GROUP BY 1""",
+)
+model(
+    "stream_payment_revenue_daily",
+    f"""
+SELECT d.purchase_date, count(*) AS payments,
+       sum(round(p.payment_value::DECIMAL(38,9), 2))::DECIMAL(18,2) AS paid_value
+FROM order_payments p
+JOIN (SELECT DISTINCT order_id, {local("order_purchase_timestamp")}::DATE AS purchase_date
+      FROM purchase_orders) d ON p.order_id = d.order_id
+GROUP BY 1""",
+)
+
+# Reading and loading: the loaded rows equal the source tables.
+model("read_csv_typed", "SELECT * FROM purchase_orders")
+model("read_reviews_multiline", "SELECT * FROM order_reviews")
+model(
+    "read_csv_inferred",
+    """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix::INTEGER AS customer_zip_code_prefix,
+       customer_city, customer_state
+FROM customers""",
+)
+model("load_marketing_spend", "SELECT month, channel, spend_brl FROM marketing_spend")
+_RAW = (
+    "purchase_orders",
+    "order_items",
+    "order_payments",
+    "order_reviews",
+    "customers",
+    "products",
+    "sellers",
+    "geolocation",
+    "product_category_name_translation",
+)
+model(
+    "ingest_raw_tables",
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _RAW
+    ),
+)
+model(
+    "deduplicate_raw_extracts",
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_out"
+        for t in _RAW
+    ),
+)
+model(
+    "quarantine_invalid_orders",
+    """
+WITH flagged AS (
+  SELECT o.*,
+         list_sort(list_filter([
+           CASE WHEN count(*) OVER (PARTITION BY o.order_id) > 1 THEN 'duplicate_order_id' END,
+           CASE WHEN o.customer_id IS NULL THEN 'null_customer_id' END,
+           CASE WHEN o.customer_id IS NOT NULL
+                 AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
+                THEN 'unknown_customer_id' END,
+           CASE WHEN o.order_status IS NULL THEN 'null_order_status' END,
+           CASE WHEN o.order_status NOT IN ('delivered', 'shipped', 'canceled', 'unavailable',
+                                            'invoiced', 'processing', 'created', 'approved')
+                THEN 'invalid_order_status' END], lambda x: x IS NOT NULL)) AS failed_checks
+  FROM purchase_orders o
+)
+SELECT * FROM flagged WHERE len(failed_checks) > 0""",
+)
+
+
+def _build_all_marts_sql() -> str:
+    from marketlens.plans.lineage import MART_MODELS
+
+    parts = [
+        f"SELECT '{m}' AS mart_name, (SELECT count(*) FROM ({compose(m)})) AS row_count"
+        for m in MART_MODELS
+    ]
+    return " UNION ALL ".join(parts)

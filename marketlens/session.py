@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +58,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's tables under the session's shared checkpoint folder."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/marketlens-{job}-{uuid.uuid4().hex[:12]}"
