@@ -43,8 +43,9 @@ def read_csv_typed(
     """Read a CSV extract against a declared schema.
 
     The header must name the schema's columns and every field must parse;
-    otherwise reading fails as a whole (no partial result). Empty fields
-    read as NULL.
+    otherwise reading fails as a whole (no partial result). Empty fields,
+    quoted or not, read as NULL: a fully quoted extract writes NULL as
+    ``""``, so an empty text cannot be told from a missing one.
     """
     reader = (
         _reader(spark, time_zone)
