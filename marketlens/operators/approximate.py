@@ -1,9 +1,11 @@
 """Approximate distinct counts and quantiles with stated error bounds.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles), which aggregate map-side and
-merge, so a huge or skewed group costs a fixed-size sketch instead of a
-sort or a distinct shuffle.
+These use Spark's mergeable sketches (DataSketches HyperLogLog for distinct
+counts, Greenwald-Khanna summaries for quantiles), which aggregate map-side
+and merge, so a huge or skewed group costs a bounded sketch instead of a
+sort or a distinct shuffle. The HyperLogLog sketch keeps a list of hashed
+coupons while a group is small, so small groups are counted almost exactly
+rather than through colliding registers.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ def approx_distinct_customers_by_category_month(
     stg_items: DataFrame,
     fct_orders: DataFrame,
     dim_products: DataFrame,
-    relative_sd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
     """Estimated distinct persons per English category and purchase month.
 
-    Same rows and groups as the category scorecard. ``relative_sd`` is the
-    sketch's relative standard deviation; the default keeps estimates well
-    inside 5% of the exact count. ``item_count`` is exact.
+    Same rows and groups as the category scorecard. ``lg_config_k`` sets the
+    sketch size (2 ** k registers); 14 gives a relative standard error of
+    about 0.8%, well inside 5%. ``item_count`` is exact.
     """
     orders = fct_orders.where(not_canceled()).select(
         "order_id", "customer_id", *order_date_columns("order_month")
@@ -37,9 +39,9 @@ def approx_distinct_customers_by_category_month(
     )
     return joined.groupBy("product_category_name_english", "order_month").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.approx_count_distinct("customer_id", relative_sd).cast("double").alias(
-            "customers_estimate"
-        ),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+        .cast("double")
+        .alias("customers_estimate"),
     )
 
 

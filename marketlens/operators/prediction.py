@@ -23,7 +23,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +125,8 @@ def _select_and_fit(train: DataFrame, split_at: dt.datetime, estimator, evaluato
     for columns, reg in itertools.product(FEATURE_SETS, REG_PARAMS):
         pipeline = Pipeline(stages=[*_feature_stages(columns), estimator.copy({estimator.regParam: reg})])
         score = evaluator.evaluate(pipeline.fit(early).transform(validation))
+        if not evaluator.isLargerBetter():
+            score = -score
         if best_score is None or score > best_score:
             best, best_score = (columns, reg), score
     columns, reg = best
@@ -155,24 +157,21 @@ def late_delivery_classifier(
 
 
 def delivery_days_regressor(
-    order_features: DataFrame, split_at: dt.datetime = SPLIT_AT, seed: int = 7
+    order_features: DataFrame, split_at: dt.datetime = SPLIT_AT
 ) -> DataFrame:
     """Predicted delivery days of each delivered order from ``split_at`` on.
 
-    Gradient-boosted regression trees learn from earlier orders with a known
-    delivery time. Returns ``order_id``, ``actual_delivery_days`` and
-    ``predicted_delivery_days``.
+    A regularised linear regression learns from earlier orders with a known
+    delivery time, with feature set and regularisation chosen on the last
+    months before ``split_at``. Returns ``order_id``,
+    ``actual_delivery_days`` and ``predicted_delivery_days``.
     """
     rows = _prepared(order_features).where(F.col("actual_delivery_days").isNotNull())
-    rows = rows.withColumn("label", F.col("actual_delivery_days").cast("double"))
+    rows = rows.withColumn("label", F.col("actual_delivery_days").cast("double")).cache()
     train, score = rows.where(_before(split_at)), rows.where(~_before(split_at))
-    columns = FEATURE_SETS[-1]
-    model = Pipeline(
-        stages=[
-            *_feature_stages(columns),
-            GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=3, seed=seed),
-        ]
-    ).fit(train)
+    estimator = LinearRegression(labelCol="label", featuresCol="features", maxIter=50)
+    evaluator = RegressionEvaluator(labelCol="label", metricName="rmse")
+    model = _select_and_fit(train, split_at, estimator, evaluator)
     return model.transform(score).select(
         "order_id",
         "actual_delivery_days",
@@ -180,8 +179,8 @@ def delivery_days_regressor(
     )
 
 
-def mean_absolute_error(predictions: DataFrame) -> float:
-    """Mean absolute error of ``predicted_delivery_days``."""
+def regression_error(predictions: DataFrame, metric: str = "rmse") -> float:
+    """Error of ``predicted_delivery_days`` against ``actual_delivery_days``."""
     return RegressionEvaluator(
-        labelCol="actual_delivery_days", predictionCol="predicted_delivery_days", metricName="mae"
+        labelCol="actual_delivery_days", predictionCol="predicted_delivery_days", metricName=metric
     ).evaluate(predictions.withColumn("actual_delivery_days", F.col("actual_delivery_days").cast("double")))
