@@ -2,7 +2,7 @@
 
 From the enriched orders on, ``customer_id`` holds the person
 (``customer_unique_id``), not the account. The functions take
-``corrected=False`` to reproduce the original models exactly, including their
+``corrected=False`` to reproduce the legacy definitions exactly, including their
 known faults, and ``corrected=True`` for the intended result:
 
 * lifetime totals group by person *and address* and join individual reviews

@@ -38,7 +38,7 @@ def fct_customer_features(
 
     The RFM rows left-join the segment rows and the per-person behaviour on
     ``customer_id``. With the uncorrected inputs this multiplies rows as the
-    original models do (``k`` addresses give ``k ** 4`` rows); with the
+    legacy definitions do (``k`` addresses give ``k ** 4`` rows); with the
     corrected inputs there is one row per person.
     """
     segments = customer_segments.select(
@@ -126,7 +126,7 @@ def fct_order_features(
     """Delay-prediction features and targets per delivered order.
 
     Basket features come from the items joined to products. Uncorrected,
-    ``avg_item_price`` is the item price *sum*, as the original models
+    ``avg_item_price`` is the item price *sum*, as the legacy definitions
     compute it; corrected, it is the mean.
     """
     delivered = fct_orders.where(F.col("order_status") == F.lit("delivered"))

@@ -5,7 +5,7 @@ into one task. Here the rows are range-partitioned on the full sort key
 (which must be a strict order, so ties are broken by unique columns), sorted
 within each partition and written to the checkpoint folder. Each row's global
 position is then its partition's offset plus its index inside the partition;
-only one count per partition reaches the driver.
+only one count per partition reaches the Spark driver.
 
 With ``N`` rows and ``n`` tiles, ``b = N div n`` and ``r = N mod n``: the first
 ``r`` tiles hold ``b + 1`` rows and the rest ``b``, in sort order.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import days_between, exact_mean, money
 
 # Payment type names tested by the method flags, in flag order. The valid name
-# of card payments is 'credit_card'; the original models test 'credit card'.
+# of card payments is 'credit_card'; the legacy definitions test 'credit card'.
 CREDIT_CARD_AS_WRITTEN = "credit card"
 CREDIT_CARD_VALID = "credit_card"
 
@@ -74,7 +74,7 @@ def int_orders_with_payments(
     """Every staged order with its payment totals and payment-method flags.
 
     An order without payments has NULL in all seven measures; payments of
-    unknown orders vanish. ``corrected=False`` reproduces the original models,
+    unknown orders vanish. ``corrected=False`` reproduces the legacy definitions,
     whose credit-card flag tests the misspelt type ``'credit card'`` and so is
     never true on valid data; ``corrected=True`` tests ``'credit_card'``.
     """

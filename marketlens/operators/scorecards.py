@@ -87,7 +87,7 @@ def fct_category_performance(
     """Monthly category scorecard over items of non-canceled orders.
 
     A NULL English category is one group. ``corrected=False`` reproduces the
-    original models: late items divided by distinct orders, so the rate can
+    legacy definitions: late items divided by distinct orders, so the rate can
     exceed 1. ``corrected=True`` counts distinct late orders instead.
     """
     orders = _order_context(

@@ -3,7 +3,7 @@
 ``Lineage`` turns raw tables into every staged, intermediate and mart
 DataFrame. Each model is built on first use and reused afterwards, so a mart
 read by eleven others is planned once. ``corrected=True`` switches every
-model with a known fault in the original definitions to its intended form.
+model with a known fault in the legacy definitions to its intended form.
 """
 
 from __future__ import annotations

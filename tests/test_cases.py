@@ -1,4 +1,4 @@
-"""Hand-worked cases on tiny made-up tables, in original and corrected form."""
+"""Hand-worked cases on tiny made-up tables, in legacy and corrected form."""
 
 from __future__ import annotations
 
