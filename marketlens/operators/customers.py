@@ -153,51 +153,55 @@ def spend_quartiles(customers_with_orders: DataFrame) -> DataFrame:
 def rfm_scores(customers_with_orders: DataFrame, corrected: bool = False) -> DataFrame:
     """Lifetime rows with ``recency_days`` and the three quartile scores.
 
-    The anchor is the date of the latest order in the data, a single value
-    read back from one aggregate. Quartiles sort
+    The anchor is the date of the latest order in the data. Quartiles sort
     with NULLs first and the first ``N mod 4`` tiles get one extra row; ties
     are broken by person (and, uncorrected, state, city and ZIP) so the
     scores are deterministic and computed once.
+
+    Recency is the anchor minus the last order's date, so ranking by recency
+    is ranking by that date in reverse; the ranking therefore needs no anchor,
+    which is read afterwards from the checkpointed, scored rows (one value).
+    Every column of the input is kept, so later joins read the checkpoint
+    instead of recomputing the lifetime totals.
     """
-    anchor = customers_with_orders.agg(F.to_date(F.max("last_order_date"))).first()[0]
-    with_recency = customers_with_orders.withColumn(
-        "recency_days",
-        F.datediff(F.lit(anchor).cast("date"), F.to_date("last_order_date")).cast("long"),
-    )
     ties = _tie_break(corrected)
-    recency = F.col("recency_days")
-    recency_order = recency.desc_nulls_first() if corrected else recency.asc_nulls_first()
-    scored = global_ntile(with_recency, [recency_order, *ties], 4, "recency_score")
+    last_day = F.to_date("last_order_date")
+    # Ascending recency is descending date; NULL dates stay first either way.
+    recency_order = last_day.asc_nulls_first() if corrected else last_day.desc_nulls_first()
+    scored = global_ntile(customers_with_orders, [recency_order, *ties], 4, "recency_score")
     scored = global_ntile(
         scored, [F.col("order_count").asc_nulls_first(), *ties], 4, "frequency_score"
     )
     scored = global_ntile(
         scored, [F.col("total_spend").asc_nulls_first(), *ties], 4, "monetary_score"
     )
+    anchor = scored.agg(F.to_date(F.max("last_order_date"))).first()[0]
     return scored.withColumn(
+        "recency_days",
+        F.datediff(F.lit(anchor).cast("date"), last_day).cast("long"),
+    ).withColumn(
         "rfm_total_score",
         F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score"),
     )
 
 
-def fct_customer_orders(
-    customers_with_orders: DataFrame, scores: DataFrame, corrected: bool = False
-) -> DataFrame:
+def fct_customer_orders(scores: DataFrame, corrected: bool = False) -> DataFrame:
     """RFM quartile scores per person.
 
-    Uncorrected: each lifetime row left-joins every scored row of the same
-    person, so ``k`` address rows give ``k * k`` rows and a NULL person gets
-    NULL scores. Corrected: the scored rows, one per person.
+    ``scores`` is the output of ``rfm_scores``: lifetime rows with their
+    scores. Uncorrected, each lifetime row left-joins every scored row of the
+    same person, so ``k`` address rows give ``k * k`` rows and a NULL person
+    gets NULL scores. Corrected, the scored rows, one per person.
     """
     score_cols = ("recency_days", *SCORES, "rfm_total_score")
     if corrected:
         return scores.select("customer_id", *LIFETIME_MEASURES, *score_cols)
-    right = scores.select(
-        F.col("customer_id").alias("scored_customer_id"), *score_cols
+    right = scores.select(F.col("customer_id").alias("scored_customer_id"), *score_cols)
+    return (
+        scores.select("customer_id", *LIFETIME_MEASURES)
+        .join(right, F.col("customer_id") == F.col("scored_customer_id"), "left")
+        .select("customer_id", *LIFETIME_MEASURES, *score_cols)
     )
-    return customers_with_orders.join(
-        right, F.col("customer_id") == F.col("scored_customer_id"), "left"
-    ).select("customer_id", *LIFETIME_MEASURES, *score_cols)
 
 
 def segment(corrected: bool = False) -> Column:
@@ -233,9 +237,7 @@ def segment(corrected: bool = False) -> Column:
     return expr.otherwise("other")
 
 
-def dim_customers(
-    customers_with_orders: DataFrame, scores: DataFrame, corrected: bool = False
-) -> DataFrame:
+def dim_customers(scores: DataFrame, corrected: bool = False) -> DataFrame:
     """Named RFM segment per person (uncorrected: per person-address pair).
 
     Uncorrected, each lifetime row left-joins every scored row of the person
@@ -244,6 +246,8 @@ def dim_customers(
     if corrected:
         return scores.select("customer_id", *ADDRESS, segment(True).alias("customer_segment"))
     right = scores.select(F.col("customer_id").alias("scored_customer_id"), *SCORES)
-    return customers_with_orders.join(
-        right, F.col("customer_id") == F.col("scored_customer_id"), "left"
-    ).select("customer_id", *ADDRESS, segment(False).alias("customer_segment"))
+    return (
+        scores.select("customer_id", *ADDRESS)
+        .join(right, F.col("customer_id") == F.col("scored_customer_id"), "left")
+        .select("customer_id", *ADDRESS, segment(False).alias("customer_segment"))
+    )

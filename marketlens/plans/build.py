@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -13,20 +14,43 @@ from marketlens.sources.publish import ensure_namespace, publish_views, replace_
 from marketlens.sources.tables import RawTables
 
 
+# Marts by dependency wave once the order fact and product dimension are stored:
+# each wave reads only raw tables and marts of earlier waves.
+MART_WAVES = (
+    (
+        "fct_customer_orders",
+        "dim_customers",
+        "fct_revenue",
+        "fct_payments",
+        "fct_deliveries",
+        "fct_seller_performance",
+        "fct_category_performance",
+        "fct_order_reviews",
+        "fct_product_reviews",
+        "fct_order_features",
+    ),
+    ("fct_cac_payback", "fct_customer_features", "fct_product_features"),
+)
+
+
 def build_all_marts(
     raw: RawTables,
     target_dir: str,
     database: str = "marketplace_marts",
     corrected: bool = False,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Stage nine sources, derive six intermediate results and write the fifteen marts.
 
     Staging and intermediate results are published as session views under
-    their model names. The order fact is written first and read back, so the
-    eleven marts that read it start from the stored table. The
-    marketing-spend seed is loaded as a table before the acquisition-cost
-    mart. Every mart is replaced in full, so rerunning after a stop leaves
-    the same tables as a clean build. Returns ``(mart_name, row_count)``.
+    their model names. The order fact and product dimension are written first
+    and read back, so the marts that read them start from the stored tables.
+    The marketing-spend seed is loaded as a table before the acquisition-cost
+    mart. The remaining marts are written wave by wave; the marts of one wave
+    are independent, so up to ``parallel_writes`` of their jobs run at once
+    and share the cluster. Every mart is replaced in full, so rerunning after
+    a stop leaves the same tables as a clean build. Returns
+    ``(mart_name, row_count)``.
     """
     spark = raw.spark
     use_utc(spark)
@@ -41,9 +65,12 @@ def build_all_marts(
     stored = {"fct_orders": write("fct_orders", lineage.fct_orders)}
     stored["dim_products"] = write("dim_products", lineage.dim_products)
     downstream = Lineage(raw, corrected=corrected, overrides={**stored, "marketing_spend": seed})
-    for name in MART_MODELS:
-        if name not in stored:
-            stored[name] = write(name, downstream.model(name))
-            downstream.overrides[name] = stored[name]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for wave in MART_WAVES:
+            # Plans are built here, one at a time; only the writes run in parallel.
+            frames = {name: downstream.model(name) for name in wave}
+            written = dict(zip(wave, pool.map(lambda n: write(n, frames[n]), wave)))
+            stored.update(written)
+            downstream.overrides.update(written)
     counts = [(name, stored[name].count()) for name in MART_MODELS]
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")

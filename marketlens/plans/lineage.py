@@ -180,19 +180,11 @@ class Lineage:
 
     @cached_property
     def fct_customer_orders(self) -> DataFrame:
-        return customers.fct_customer_orders(
-            self.model("int_customers_with_orders"),
-            self.model("customer_scores"),
-            self.corrected,
-        )
+        return customers.fct_customer_orders(self.model("customer_scores"), self.corrected)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return customers.dim_customers(
-            self.model("int_customers_with_orders"),
-            self.model("customer_scores"),
-            self.corrected,
-        )
+        return customers.dim_customers(self.model("customer_scores"), self.corrected)
 
     @cached_property
     def fct_revenue(self) -> DataFrame:
