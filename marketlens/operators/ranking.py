@@ -23,9 +23,10 @@ def top_k_with_ties(
 
     Only distinct values are ranked: values are counted per group (a partial
     aggregate, so a heavily repeated value costs one row), the ``k`` highest
-    distinct values per group are kept with ``row_number() <= k`` (which
-    Spark limits map-side before the shuffle), and the surviving rows are
-    found by joining back on the group and value.
+    distinct values per group are kept (with ``row_number() <= k``, which
+    Spark limits map-side before the shuffle, or a distributed top-k when
+    there are no groups), ranks are computed over those few values, and the
+    surviving rows are found by joining back on the group and value.
     """
     groups = list(group_by)
     ranked_values = (
@@ -34,21 +35,17 @@ def top_k_with_ties(
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
     by_value = Window.partitionBy(*groups).orderBy(F.col(value).desc())
-    top_values = (
-        ranked_values.withColumn("_n", F.row_number().over(by_value))
-        .where(F.col("_n") <= k)
-        .withColumn(
-            rank_name,
-            (
-                F.coalesce(
-                    F.sum("_rows").over(
-                        by_value.rowsBetween(Window.unboundedPreceding, -1)
-                    ),
-                    F.lit(0),
-                )
-                + 1
-            ).cast("long"),
+    if groups:
+        best = ranked_values.withColumn("_n", F.row_number().over(by_value)).where(
+            F.col("_n") <= k
         )
+    else:
+        # Without groups, a sorted limit runs as a distributed top-k: each
+        # partition keeps its k best values and only those are merged.
+        best = ranked_values.orderBy(F.col(value).desc()).limit(k)
+    higher_rows = F.sum("_rows").over(by_value.rowsBetween(Window.unboundedPreceding, -1))
+    top_values = (
+        best.withColumn(rank_name, (F.coalesce(higher_rows, F.lit(0)) + 1).cast("long"))
         .where(F.col(rank_name) <= k)
         .select(*groups, value, rank_name)
     )
