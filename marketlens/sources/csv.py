@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from marketlens.sources.schemas import ORDER_REVIEWS_SCHEMA
+from marketlens.sources.schemas import ORDER_REVIEWS_SCHEMA, SEED_SCHEMA
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -72,6 +72,15 @@ def read_reviews_multiline(
     return read_csv_typed(spark, path, schema, time_zone, multi_line=True)
 
 
+def read_marketing_spend(spark: SparkSession, path: str) -> DataFrame:
+    """Read the marketing-spend seed CSV (``month, channel, spend_brl``).
+
+    ``month`` is declared as text: inferred, ``2021-01`` would become a
+    timestamp.
+    """
+    return read_csv_typed(spark, path, SEED_SCHEMA)
+
+
 def write_csv(df: DataFrame, path: str, time_zone: str = "UTC") -> None:
     """Write ``df`` as a CSV extract: header, every field quoted, quotes doubled.
 

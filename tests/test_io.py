@@ -101,3 +101,12 @@ def test_marketing_spend_keeps_month_as_text(spark, scratch_dir):
     loaded = ingest.load_marketing_spend(seed, os.path.join(scratch_dir, "seed"), database="test_seed")
     assert dict(loaded.dtypes)["month"] == "string"
     assert _same_rows(loaded, seed)
+
+
+def test_marketing_spend_csv_reads_month_as_text(spark, scratch_dir):
+    seed = RawTables(spark, data_dir("sf0.001")).marketing_spend
+    path = os.path.join(scratch_dir, "marketing_spend.csv")
+    csv.write_csv(seed, path)
+    back = csv.read_marketing_spend(spark, path)
+    assert dict(back.dtypes)["month"] == "string"
+    assert _same_rows(back, seed)
