@@ -39,11 +39,14 @@ class RawTables:
         return self.path_format.format(folder=self.folder, name=name)
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        schema = RAW_SCHEMAS.get(name)
-        if name == "marketing_spend":
-            schema = SEED_SCHEMA
-        return conform(df, schema) if schema is not None else df
+        """The table ``name``; a raw table or the seed is read with its declared schema.
+
+        Declaring the schema spares Spark reading file footers to infer it.
+        """
+        schema = SEED_SCHEMA if name == "marketing_spend" else RAW_SCHEMAS.get(name)
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
     @cached_property
     def purchase_orders(self) -> DataFrame:
