@@ -240,6 +240,13 @@ def order_seller_distance(spark, source_dir):
     )
 
 
+def delivery_distance_bands(spark, source_dir):
+    """Delivery days and late rate of delivered orders per 250 km distance band."""
+    return geo.delivery_distance_bands(
+        order_seller_distance(spark, source_dir), lineage(spark, source_dir).fct_orders
+    )
+
+
 def freight_ratio_by_category(spark, source_dir):
     lin = lineage(spark, source_dir)
     return reports.freight_ratio_by_category(lin.stg_order_items, lin.dim_products)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import exact_mean, round_ratio
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -100,3 +102,32 @@ def order_seller_distance(
             "distance_km"
         ),
     )
+
+
+def delivery_distance_bands(
+    distances: DataFrame, fct_orders: DataFrame, band_km: int = 250
+) -> DataFrame:
+    """Delivery time and lateness by buyer-seller distance band.
+
+    ``distances`` has one row per (order, seller) with ``distance_km``
+    (see ``order_seller_distance``). Bands are ``band_km`` wide and named by
+    their lower bound; pairs without a distance form the NULL band. Over
+    delivered orders: ``pairs`` = order-seller pairs, ``orders`` = distinct
+    orders, ``avg_delivery_days`` = r2 mean, ``late_rate`` = r4 share of
+    pairs with a known outcome that were late.
+    """
+    orders = fct_orders.where(F.col("is_delivered")).select(
+        "order_id", "actual_delivery_days", "is_late_delivery"
+    )
+    band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("long")
+    late = F.col("is_late_delivery")
+    return (
+        distances.join(orders, "order_id")
+        .groupBy(band.alias("distance_band_km"))
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.count_distinct("order_id").alias("orders"),
+            exact_mean(F.col("actual_delivery_days"), 2).alias("avg_delivery_days"),
+            round_ratio(F.count_if(late), F.count(late), 4).alias("late_rate"),
+        )
+    )

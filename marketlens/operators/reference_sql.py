@@ -846,6 +846,19 @@ LEFT JOIN zip_centroids sc ON s.seller_zip_code_prefix = sc.zip_code_prefix""",
     "stg_sellers",
     "zip_centroids",
 )
+model(
+    "delivery_distance_bands",
+    f"""
+SELECT (floor(d.distance_km / 250) * 250)::BIGINT AS distance_band_km, count(*) AS pairs,
+       count(DISTINCT d.order_id) AS orders,
+       {mean("o.actual_delivery_days")} AS avg_delivery_days,
+       {ratio("count(*) FILTER (WHERE o.is_late_delivery)", "count(o.is_late_delivery)", 4)} AS late_rate
+FROM order_seller_distance d JOIN fct_orders o ON d.order_id = o.order_id
+WHERE o.is_delivered
+GROUP BY 1""",
+    "order_seller_distance",
+    "fct_orders",
+)
 model(
     "freight_ratio_by_category",
     f"""
