@@ -58,11 +58,13 @@ def build_all_marts(
     lineage = Lineage(raw, corrected=corrected)
     publish_views({name: lineage.model(name) for name in STAGING_MODELS + INTERMEDIATE_MODELS})
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        return replace_table(df, os.path.join(target_dir, name), name, database)
+    def write(name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        return replace_table(df, os.path.join(target_dir, name), name, database, bucket_by)
 
     seed = load_marketing_spend(raw.marketing_spend, target_dir, database)
-    stored = {"fct_orders": write("fct_orders", lineage.fct_orders)}
+    # Eleven marts join line items to the order fact on order_id; storing it
+    # bucketed by order_id lets those joins shuffle only the item side.
+    stored = {"fct_orders": write("fct_orders", lineage.fct_orders, bucket_by="order_id")}
     stored["dim_products"] = write("dim_products", lineage.dim_products)
     downstream = Lineage(raw, corrected=corrected, overrides={**stored, "marketing_spend": seed})
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

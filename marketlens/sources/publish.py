@@ -23,22 +23,33 @@ def publish_views(frames: Mapping[str, DataFrame]) -> None:
 
 
 def replace_table(
-    df: DataFrame, path: str, table: str | None = None, database: str | None = None
+    df: DataFrame,
+    path: str,
+    table: str | None = None,
+    database: str | None = None,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet, replacing what was there, and read it back.
 
     With ``table``, the files are also registered as ``database.table`` in
-    the catalog. The returned DataFrame reads the written files, so later
-    steps start from the stored result instead of recomputing it.
+    the catalog. With ``bucket_by`` (which needs ``table``), rows are hashed
+    into ``buckets`` files per key, and the table is read back through the
+    catalog so that later joins and aggregations on that key can skip their
+    shuffle. The returned DataFrame reads the written files, so later steps
+    start from the stored result instead of recomputing it.
     """
     spark = df.sparkSession
     writer = df.write.mode("overwrite").format("parquet")
     if table is None:
         writer.save(path)
-    else:
-        name = f"`{database}`.`{table}`" if database else f"`{table}`"
-        writer.option("path", path).saveAsTable(name)
-    return spark.read.parquet(path)
+        return spark.read.parquet(path)
+    name = f"`{database}`.`{table}`" if database else f"`{table}`"
+    if bucket_by:
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(count, bucket_by).sortBy(bucket_by)
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name) if bucket_by else spark.read.parquet(path)
 
 
 def publish_marts(
