@@ -48,8 +48,8 @@ def write_tables(spark: SparkSession, folder: str, **tables) -> str:
 
 def order(oid, cid, status="delivered", purchase="2022-05-10 15:00", approved=None,
           carrier=None, delivered=None, estimate=None):
-    conv = lambda x: ts(x) if x else None
-    return (oid, cid, status, conv(purchase), conv(approved), conv(carrier), conv(delivered), conv(estimate))
+    times = [ts(x) if x else None for x in (purchase, approved, carrier, delivered, estimate)]
+    return (oid, cid, status, *times)
 
 
 def customer(cid, person, zip_code=1037, city="sao paulo", state="SP"):
