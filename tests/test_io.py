@@ -46,6 +46,7 @@ def test_typed_read_fails_on_bad_field_and_bad_header(spark, scratch_dir):
         f.write(",".join(f.name for f in ORDERS_SCHEMA.fields) + "\n")
         f.write("a1,c1,delivered,2022-05-10 15:00:00,,,,\n")
     assert csv.read_csv_typed(spark, good, ORDERS_SCHEMA).count() == 1
+    # Deliberately malformed extracts, made up for the test.
     bad_field = os.path.join(scratch_dir, "bad_field.csv")
     with open(bad_field, "w") as f:
         f.write(",".join(f.name for f in ORDERS_SCHEMA.fields) + "\n")
@@ -62,6 +63,7 @@ def test_typed_read_fails_on_bad_field_and_bad_header(spark, scratch_dir):
 
 def test_inferred_read_turns_zip_into_integer(spark, scratch_dir):
     path = os.path.join(scratch_dir, "customers.csv")
+    # A made-up account with a leading-zero ZIP and a trailing space in the city.
     with open(path, "w") as f:
         f.write("customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n")
         f.write("c1,p1,01037,são paulo ,SP\n")

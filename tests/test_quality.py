@@ -30,6 +30,7 @@ def test_clean_tables_pass_every_check(spark, scratch_dir):
 
 def test_planted_faults_are_found(spark, scratch_dir):
     tables = _clean_tables()
+    # Faults made up for the test, one per kind of check.
     tables["purchase_orders"] += [
         order(hexid(1, "a"), hexid(1, "c")),  # repeated order id
         order(hexid(3, "a"), None, status="Delivered"),  # null account, unknown status
