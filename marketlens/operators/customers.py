@@ -100,7 +100,9 @@ def int_customers_with_orders(
                 F.sum("score_count").alias("score_count"),
             )
         )
-        latest = F.struct("order_purchase_timestamp", "order_id")
+        # Latest order first, then the greatest order_id; the address itself
+        # breaks any remaining tie so a retried task picks the same row.
+        latest = F.struct("order_purchase_timestamp", "order_id", *ADDRESS)
         totals = orders.groupBy("customer_id").agg(
             F.max_by(F.struct(*ADDRESS), latest).alias("address"),
             *_lifetime_aggregates(F.lit(0), F.lit(0))[:-1],

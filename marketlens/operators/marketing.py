@@ -40,7 +40,7 @@ def fct_cac_payback(
             .agg(
                 F.min_by(
                     F.struct("order_purchase_timestamp", "total_payment_value"),
-                    F.struct("order_purchase_timestamp", "order_id"),
+                    F.struct("order_purchase_timestamp", "order_id", "total_payment_value"),
                 ).alias("first")
             )
             .select(

@@ -292,7 +292,8 @@ WITH per_order AS (
 ), totals AS (
   SELECT o.customer_id,
          arg_max(struct_pack(c := o.customer_city, s := o.customer_state, z := o.customer_zip_code_prefix),
-                 struct_pack(t := o.order_purchase_timestamp, i := o.order_id)) AS address,
+                 struct_pack(t := o.order_purchase_timestamp, i := o.order_id, c := o.customer_city,
+                             s := o.customer_state, z := o.customer_zip_code_prefix)) AS address,
          {_LIFETIME}
   FROM int_orders_enriched o GROUP BY o.customer_id
 )
@@ -720,7 +721,7 @@ model(
 WITH firsts AS (
   SELECT customer_id,
          arg_min(struct_pack(t := order_purchase_timestamp, v := total_payment_value),
-                 struct_pack(t := order_purchase_timestamp, i := order_id)) AS f
+                 struct_pack(t := order_purchase_timestamp, i := order_id, v := total_payment_value)) AS f
   FROM fct_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
 ), cohorts AS (
   SELECT {month("f.t")} AS order_month, count(*) AS new_customer_count,
@@ -912,7 +913,8 @@ model(
     f"""
 WITH p AS (
   SELECT customer_id,
-         arg_max_null(customer_state, struct_pack(t := order_purchase_timestamp, i := order_id)) AS customer_state,
+         arg_max_null(customer_state, struct_pack(t := order_purchase_timestamp, i := order_id,
+                                                  s := customer_state)) AS customer_state,
          count(DISTINCT order_id) AS orders
   FROM fct_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
 )

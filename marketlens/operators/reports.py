@@ -142,7 +142,7 @@ def repeat_buyers_by_state(fct_orders: DataFrame) -> DataFrame:
         .agg(
             F.max_by(
                 F.col("customer_state"),
-                F.struct("order_purchase_timestamp", "order_id"),
+                F.struct("order_purchase_timestamp", "order_id", "customer_state"),
             ).alias("customer_state"),
             F.count_distinct("order_id").alias("orders"),
         )
