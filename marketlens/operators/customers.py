@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import exact_mean, money, unrounded_ratio
+from marketlens.functions import money, round_ratio, unrounded_ratio
 from marketlens.operators.ntile import global_ntile
 
 ADDRESS = ("customer_city", "customer_state", "customer_zip_code_prefix")
@@ -38,7 +38,8 @@ LIFETIME_MEASURES = (
 SCORES = ("recency_score", "frequency_score", "monetary_score")
 
 
-def _lifetime_aggregates(review_sum: Column, review_count: Column) -> list[Column]:
+def _order_totals() -> list[Column]:
+    """Per-group order measures shared by both forms of the lifetime totals."""
     spend = F.sum("total_payment_value")
     return [
         F.count("order_id").alias("order_count"),
@@ -49,15 +50,14 @@ def _lifetime_aggregates(review_sum: Column, review_count: Column) -> list[Colum
             "avg_order_value"
         ),
         F.sum("item_count").alias("total_items_purchased"),
-        F.round(
-            F.when(review_count > 0, review_sum.cast("decimal(20,0)") / review_count.cast("decimal(20,0)")),
-            2,
-        )
-        .cast("double")
-        .alias("avg_review_score"),
     ]
 
 
+def _mean_score(score_sum: Column, score_count: Column) -> Column:
+    """Mean review score to 2 decimals, half away from zero; NULL without scores."""
+    return round_ratio(score_sum, score_count, 2)
+
+
 def int_customers_with_orders(
     orders_enriched: DataFrame, stg_reviews: DataFrame, corrected: bool = False
 ) -> DataFrame:
@@ -83,7 +83,7 @@ def int_customers_with_orders(
         )
         score = F.col("review_score")
         out = joined.groupBy("customer_id", *ADDRESS).agg(
-            *_lifetime_aggregates(F.sum(score), F.count(score))
+            *_order_totals(), _mean_score(F.sum(score), F.count(score)).alias("avg_review_score")
         )
     else:
         per_order_reviews = stg_reviews.groupBy("order_id").agg(
@@ -105,7 +105,7 @@ def int_customers_with_orders(
         latest = F.struct("order_purchase_timestamp", "order_id", *ADDRESS)
         totals = orders.groupBy("customer_id").agg(
             F.max_by(F.struct(*ADDRESS), latest).alias("address"),
-            *_lifetime_aggregates(F.lit(0), F.lit(0))[:-1],
+            *_order_totals(),
         )
         out = totals.join(
             person_reviews, totals["customer_id"].eqNullSafe(person_reviews["customer_id"]), "left"
@@ -113,16 +113,7 @@ def int_customers_with_orders(
             totals["customer_id"],
             *[F.col(f"address.{c}").alias(c) for c in ADDRESS],
             *LIFETIME_MEASURES[:-2],
-            F.round(
-                F.when(
-                    F.col("score_count") > 0,
-                    F.col("score_sum").cast("decimal(20,0)")
-                    / F.col("score_count").cast("decimal(20,0)"),
-                ),
-                2,
-            )
-            .cast("double")
-            .alias("avg_review_score"),
+            _mean_score(F.col("score_sum"), F.col("score_count")).alias("avg_review_score"),
         )
     return out.select(
         "customer_id",

@@ -85,6 +85,11 @@ class Lineage:
             return self.overrides[name]
         return getattr(self, name)
 
+    # seed
+    @cached_property
+    def marketing_spend(self) -> DataFrame:
+        return self.raw.marketing_spend
+
     # staging
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -200,8 +205,7 @@ class Lineage:
         return marketing.fct_cac_payback(
             customer_orders,
             self.model("fct_orders"),
-            self.raw.marketing_spend if "marketing_spend" not in self.overrides
-            else self.overrides["marketing_spend"],
+            self.model("marketing_spend"),
             self.corrected,
         )
 
