@@ -1,1215 +1,87 @@
 """Reference SQL of the models, for DuckDB, used to test the Spark jobs.
 
-Each model is one SELECT over raw tables (as views named after them) or over
-other models by name. ``compose(name)`` prefixes a model with the models it
+Each model has its own statement in ``sql/<model>.sql``: one SELECT over raw
+tables (as views named after them) or over other models by name, listed on
+its ``-- reads:`` line. ``compose(name)`` prefixes a model with the models it
 reads, as CTEs in dependency order, giving one runnable statement. Corrected
-variants replace the models that have a corrected form under the same name.
+variants replace the models that have a corrected form
+(``sql/<model>_corrected.sql``) under the same name.
 
-Rounded ratios use integer arithmetic so both engines round the exact value
-half away from zero.
+Rounded ratios are written in integer arithmetic,
+``sign(n) * sign(d) * ((2 * s * abs(n) + abs(d)) // (2 * abs(d))) / s``, so
+both engines round the exact value half away from zero.
 """
 
 from __future__ import annotations
 
-ZONE = "America/Sao_Paulo"
+from pathlib import Path
 
+SQL_DIR = Path(__file__).with_name("sql")
 
-def ratio(n: str, d: str, places: int) -> str:
-    """``n / d`` for integer expressions, rounded half away from zero, as DOUBLE."""
-    s = 10**places
-    return (
-        f"(CASE WHEN ({d}) = 0 THEN NULL ELSE "
-        f"(sign({n}) * sign({d}) * ((2 * {s} * abs({n}) + abs({d})) // (2 * abs({d}))))::DOUBLE / {s} END)"
-    )
-
-
-def money_ratio(n: str, d: str) -> str:
-    """``n / d`` to cents as DECIMAL(18,2); ``n`` and ``d`` integer expressions."""
-    return f"({ratio(n, d, 2)})::DECIMAL(18,2)"
-
-
-def mean(x: str, places: int = 2) -> str:
-    """Rounded mean of an integer column."""
-    return ratio(f"sum({x})::HUGEINT", f"count({x})", places)
-
-
-def mean_scaled(x: str, scale: int, places: int = 2) -> str:
-    """Rounded mean of a column exact to ``scale`` decimals."""
-    s = 10**scale
-    return ratio(f"sum(round(({x}) * {s}))::HUGEINT", f"count({x}) * {s}", places)
-
-
-def money_mean(x: str) -> str:
-    """Rounded mean of a money column, as DECIMAL(18,2)."""
-    return f"({mean_scaled(x, 2, 2)})::DECIMAL(18,2)"
-
-
-def cents(x: str) -> str:
-    return f"(({x}) * 100)::HUGEINT"
-
-
-def local(col: str) -> str:
-    return f"timezone('{ZONE}', {col})"
-
-
-def month(col: str) -> str:
-    return f"date_trunc('month', ({col})::DATE)::DATE"
-
-
-def days(later: str, earlier: str) -> str:
-    return f"date_diff('day', ({earlier})::DATE, ({later})::DATE)::BIGINT"
-
-
-def not_canceled(col: str = "order_status") -> str:
-    return f"({col} IS NOT NULL AND {col} <> 'canceled')"
-
-
-ORDER_TIMES = (
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-)
-_TIMES = ", ".join(ORDER_TIMES)
-_PAY = (
-    "total_payment_value, max_payment_installments, payment_type_count, "
-    "has_credit_card, has_boleto, has_voucher, has_debit_card"
-)
-_BASKET = (
-    "item_count, seller_count, total_items_price, total_shipping_value, "
-    "total_order_value, earliest_shipping_limit_date"
-)
-_REVIEW = (
-    "review_count, avg_review_score, min_review_score, max_review_score, "
-    "first_review_date, last_review_answer_timestamp"
-)
-
-SQL: dict[str, str] = {}
-DEPENDS: dict[str, tuple[str, ...]] = {}
-
-
-def model(name: str, sql: str, *depends: str) -> None:
-    SQL[name] = sql.strip()
-    DEPENDS[name] = depends
-
-
-# Staging
-model(
-    "stg_orders",
-    f"""
-SELECT order_id, customer_id, order_status,
-       {", ".join(f"{local(c)} AS {c}" for c in ORDER_TIMES)}
-FROM purchase_orders""",
-)
-model(
-    "stg_order_items",
-    """
-SELECT order_id, order_item_id::BIGINT AS order_item_id, product_id, seller_id,
-       shipping_limit_date,
-       round(price::DECIMAL(38,9), 2)::DECIMAL(18,2) AS price,
-       round(freight_value::DECIMAL(38,9), 2)::DECIMAL(18,2) AS shipping_value
-FROM order_items""",
-)
-model(
-    "stg_order_payments",
-    """
-SELECT order_id, payment_sequential::BIGINT AS payment_sequential, payment_type,
-       payment_installments::BIGINT AS payment_installments,
-       round(payment_value::DECIMAL(38,9), 2)::DECIMAL(18,2) AS payment_value
-FROM order_payments""",
-)
-model(
-    "stg_order_reviews",
-    f"""
-SELECT review_id, order_id, review_score::BIGINT AS review_score,
-       review_comment_title, review_comment_message,
-       {local("review_creation_date")} AS review_creation_date,
-       {local("review_answer_timestamp")} AS review_answer_timestamp
-FROM order_reviews""",
-)
-model(
-    "stg_customers",
-    """
-SELECT customer_id, customer_unique_id,
-       customer_zip_code_prefix::BIGINT::VARCHAR AS customer_zip_code_prefix,
-       lower(customer_city) AS customer_city, lower(customer_state) AS customer_state
-FROM customers""",
-)
-model(
-    "stg_sellers",
-    """
-SELECT seller_id, seller_zip_code_prefix::BIGINT::VARCHAR AS seller_zip_code_prefix,
-       lower(seller_city) AS seller_city, lower(seller_state) AS seller_state
-FROM sellers""",
-)
-model(
-    "stg_geolocation",
-    """
-SELECT geolocation_zip_code_prefix::BIGINT::VARCHAR AS geolocation_zip_code_prefix,
-       geolocation_lat, geolocation_lng,
-       lower(geolocation_city) AS geolocation_city, lower(geolocation_state) AS geolocation_state
-FROM geolocation""",
-)
-model(
-    "stg_products",
-    """
-SELECT product_id, product_category_name,
-       product_name_lenght AS product_name_length,
-       product_description_lenght AS product_description_length,
-       product_photos_qty, product_weight_g, product_length_cm, product_height_cm, product_width_cm
-FROM products""",
-)
-model(
-    "stg_product_category_name_translation",
-    """
-SELECT product_category_name, product_category_name_english
-FROM product_category_name_translation""",
-)
-
+# Reports that read the corrected models.
+ALWAYS_CORRECTED = frozenset({"rfm_segment_summary"})
 
-def _payments_sql(card: str) -> str:
-    return f"""
-SELECT o.order_id, o.customer_id, o.order_status, {", ".join("o." + c for c in ORDER_TIMES)},
-       {_PAY}
-FROM stg_orders o
-LEFT JOIN (
-  SELECT order_id,
-         sum(payment_value)::DECIMAL(18,2) AS total_payment_value,
-         max(payment_installments) AS max_payment_installments,
-         count(DISTINCT payment_type) AS payment_type_count,
-         bool_or(payment_type = '{card}') AS has_credit_card,
-         bool_or(payment_type = 'boleto') AS has_boleto,
-         bool_or(payment_type = 'voucher') AS has_voucher,
-         bool_or(payment_type = 'debit_card') AS has_debit_card
-  FROM stg_order_payments GROUP BY order_id
-) p ON o.order_id = p.order_id"""
 
+def _load() -> tuple[dict[str, str], dict[str, tuple[str, ...]]]:
+    sql: dict[str, str] = {}
+    depends: dict[str, tuple[str, ...]] = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        lines = path.read_text().splitlines()
+        reads = next(line for line in lines if line.startswith("-- reads:"))
+        names = reads.removeprefix("-- reads:").strip()
+        depends[path.stem] = (
+            () if names == "raw tables only" else tuple(n.strip() for n in names.split(","))
+        )
+        sql[path.stem] = "\n".join(line for line in lines if not line.startswith("--")).strip()
+    return sql, depends
 
-model("int_orders_with_payments", _payments_sql("credit card"), "stg_orders", "stg_order_payments")
-model(
-    "int_orders_with_payments_corrected",
-    _payments_sql("credit_card"),
-    "stg_orders",
-    "stg_order_payments",
-)
-model(
-    "int_orders_with_items",
-    """
-SELECT order_id,
-       count(order_item_id) AS item_count,
-       count(DISTINCT seller_id) AS seller_count,
-       sum(price)::DECIMAL(18,2) AS total_items_price,
-       sum(shipping_value)::DECIMAL(18,2) AS total_shipping_value,
-       sum(price + shipping_value)::DECIMAL(18,2) AS total_order_value,
-       min(shipping_limit_date) AS earliest_shipping_limit_date
-FROM stg_order_items GROUP BY order_id""",
-    "stg_order_items",
-)
-model(
-    "int_orders_with_reviews",
-    f"""
-SELECT order_id,
-       count(review_id) AS review_count,
-       {mean("review_score")} AS avg_review_score,
-       min(review_score) AS min_review_score,
-       max(review_score) AS max_review_score,
-       min(review_creation_date) AS first_review_date,
-       max(review_answer_timestamp) AS last_review_answer_timestamp
-FROM stg_order_reviews GROUP BY order_id""",
-    "stg_order_reviews",
-)
-_delay = days("p.order_delivered_customer_date", "p.order_estimated_delivery_date")
-model(
-    "int_orders_enriched",
-    f"""
-SELECT p.order_id, c.customer_unique_id AS customer_id,
-       c.customer_zip_code_prefix, c.customer_city, c.customer_state,
-       p.order_status, {", ".join("p." + t for t in ORDER_TIMES)},
-       {", ".join("p." + x.strip() for x in _PAY.split(","))},
-       {", ".join("i." + x.strip() for x in _BASKET.split(","))},
-       coalesce(r.review_count, 0) AS review_count,
-       r.avg_review_score, r.min_review_score, r.max_review_score,
-       r.first_review_date, r.last_review_answer_timestamp,
-       {days("p.order_delivered_customer_date", "p.order_purchase_timestamp")} AS actual_delivery_days,
-       {days("p.order_estimated_delivery_date", "p.order_purchase_timestamp")} AS estimated_delivery_days,
-       {_delay} AS delivery_delay_days,
-       CASE WHEN {_delay} < 0 THEN 'early' WHEN {_delay} = 0 THEN 'on_time'
-            WHEN {_delay} > 0 THEN 'late' ELSE 'unknown' END AS delivery_status
-FROM int_orders_with_payments p
-LEFT JOIN int_orders_with_items i ON p.order_id = i.order_id
-LEFT JOIN int_orders_with_reviews r ON p.order_id = r.order_id
-LEFT JOIN stg_customers c ON p.customer_id = c.customer_id""",
-    "int_orders_with_payments",
-    "int_orders_with_items",
-    "int_orders_with_reviews",
-    "stg_customers",
-)
-model(
-    "int_products_with_category",
-    """
-SELECT p.product_id, p.product_category_name, t.product_category_name_english,
-       p.product_name_length, p.product_description_length, p.product_photos_qty,
-       p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm,
-       p.product_length_cm * p.product_height_cm * p.product_width_cm AS product_volume_cm3
-FROM stg_products p
-LEFT JOIN stg_product_category_name_translation t
-  ON p.product_category_name = t.product_category_name""",
-    "stg_products",
-    "stg_product_category_name_translation",
-)
-_LIFETIME = f"""
-       count(o.order_id) AS order_count,
-       min(o.order_purchase_timestamp) AS first_order_date,
-       max(o.order_purchase_timestamp) AS last_order_date,
-       sum(o.total_payment_value)::DECIMAL(18,2) AS total_spend,
-       avg(o.total_payment_value)::DOUBLE AS avg_order_value,
-       sum(o.item_count)::BIGINT AS total_items_purchased"""
-model(
-    "int_customers_with_orders",
-    f"""
-SELECT o.customer_id, o.customer_city, o.customer_state, o.customer_zip_code_prefix,
-       {_LIFETIME},
-       {mean("r.review_score")} AS avg_review_score,
-       count(o.order_id) > 1 AS is_repeat_customer
-FROM int_orders_enriched o
-LEFT JOIN stg_order_reviews r ON o.order_id = r.order_id
-GROUP BY o.customer_id, o.customer_city, o.customer_state, o.customer_zip_code_prefix""",
-    "int_orders_enriched",
-    "stg_order_reviews",
-)
-model(
-    "int_customers_with_orders_corrected",
-    f"""
-WITH per_order AS (
-  SELECT order_id, sum(review_score) AS score_sum, count(review_score) AS score_count
-  FROM stg_order_reviews GROUP BY order_id
-), person_reviews AS (
-  SELECT d.customer_id, sum(p.score_sum) AS score_sum, sum(p.score_count) AS score_count
-  FROM (SELECT DISTINCT customer_id, order_id FROM int_orders_enriched) d
-  JOIN per_order p ON d.order_id = p.order_id
-  GROUP BY d.customer_id
-), totals AS (
-  SELECT o.customer_id,
-         arg_max(struct_pack(c := o.customer_city, s := o.customer_state, z := o.customer_zip_code_prefix),
-                 struct_pack(t := o.order_purchase_timestamp, i := o.order_id, c := o.customer_city,
-                             s := o.customer_state, z := o.customer_zip_code_prefix)) AS address,
-         {_LIFETIME}
-  FROM int_orders_enriched o GROUP BY o.customer_id
-)
-SELECT t.customer_id, t.address.c AS customer_city, t.address.s AS customer_state,
-       t.address.z AS customer_zip_code_prefix,
-       t.order_count, t.first_order_date, t.last_order_date, t.total_spend, t.avg_order_value,
-       t.total_items_purchased,
-       {ratio("r.score_sum::HUGEINT", "coalesce(r.score_count, 0)", 2)} AS avg_review_score,
-       t.order_count > 1 AS is_repeat_customer
-FROM totals t LEFT JOIN person_reviews r ON t.customer_id IS NOT DISTINCT FROM r.customer_id""",
-    "int_orders_enriched",
-    "stg_order_reviews",
-)
 
-# Marts
-model(
-    "fct_orders",
-    f"""
-SELECT order_id, customer_id, customer_city, customer_state, customer_zip_code_prefix,
-       order_status, {_TIMES}, {_PAY}, {_BASKET}, {_REVIEW},
-       actual_delivery_days, estimated_delivery_days, delivery_delay_days, delivery_status,
-       order_status = 'delivered' AS is_delivered,
-       delivery_delay_days > 0 AS is_late_delivery,
-       review_count > 0 AS has_review
-FROM int_orders_enriched""",
-    "int_orders_enriched",
-)
-model("dim_products", "SELECT * FROM int_products_with_category", "int_products_with_category")
+SQL, DEPENDS = _load()
 
-_CAL = {
-    "order_date": "order_purchase_timestamp::DATE",
-    "order_week": "(order_purchase_timestamp::DATE - dayofweek(order_purchase_timestamp::DATE)::INTEGER)",
-    "order_month": month("order_purchase_timestamp"),
-    "order_quarter": "date_trunc('quarter', order_purchase_timestamp::DATE)::DATE",
-    "order_year": "year(order_purchase_timestamp)::BIGINT",
-}
 
+def _build_all_marts_sql() -> str:
+    from marketlens.plans.lineage import MART_MODELS
 
-def cal(*names: str, prefix: str = "") -> str:
-    return ", ".join(
-        f"{_CAL[n].replace('order_purchase_timestamp', prefix + 'order_purchase_timestamp')} AS {n}"
-        for n in names
+    return " UNION ALL ".join(
+        f"SELECT '{m}' AS mart_name, (SELECT count(*) FROM ({compose(m)})) AS row_count"
+        for m in MART_MODELS
     )
 
 
-model(
-    "fct_revenue",
-    f"""
-SELECT {cal("order_date", "order_week", "order_month", "order_quarter", "order_year")},
-       customer_state, customer_city, order_id, customer_id, order_status,
-       item_count, seller_count, total_payment_value AS gmv,
-       total_items_price, total_shipping_value, total_order_value,
-       is_delivered, is_late_delivery, has_review
-FROM fct_orders WHERE {not_canceled()}""",
-    "fct_orders",
-)
-model(
-    "fct_payments",
-    f"""
-SELECT {cal("order_date", "order_month", "order_year", prefix="o.")},
-       o.order_id, o.customer_id, o.customer_state,
-       p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value,
-       p.payment_installments > 1 AS is_installment, o.is_delivered
-FROM stg_order_payments p JOIN fct_orders o ON p.order_id = o.order_id""",
-    "stg_order_payments",
-    "fct_orders",
-)
-model(
-    "fct_deliveries",
-    f"""
-SELECT {cal("order_date", "order_month", "order_year")},
-       order_id, customer_id, customer_state, customer_city, order_status, {_TIMES},
-       actual_delivery_days, estimated_delivery_days, delivery_delay_days, delivery_status,
-       is_delivered, is_late_delivery
-FROM fct_orders""",
-    "fct_orders",
-)
-_SALES = f"""
-       sum(i.price)::DECIMAL(18,2) AS total_revenue,
-       {money_mean("i.price")} AS avg_item_price,
-       sum(i.shipping_value)::DECIMAL(18,2) AS total_shipping_value"""
-model(
-    "fct_seller_performance",
-    f"""
-SELECT i.seller_id, s.seller_city, s.seller_state,
-       {cal("order_month", "order_year", prefix="o.")},
-       count(DISTINCT i.order_id) AS order_count, count(*) AS item_count,
-       {_SALES},
-       {mean("CASE WHEN o.seller_count = 1 THEN o.actual_delivery_days END")} AS avg_delivery_days,
-       {mean("CASE WHEN o.seller_count = 1 THEN o.delivery_delay_days END")} AS avg_delay_days,
-       count(*) FILTER (WHERE o.seller_count = 1 AND o.is_late_delivery) AS late_delivery_count,
-       {ratio("count(*) FILTER (WHERE o.seller_count = 1 AND o.is_late_delivery)",
-              "count(*) FILTER (WHERE o.seller_count = 1)", 4)} AS late_delivery_rate,
-       {mean_scaled("CASE WHEN o.seller_count = 1 THEN o.avg_review_score END", 2)} AS avg_review_score,
-       count(*) FILTER (WHERE o.seller_count = 1 AND o.avg_review_score >= 4) AS positive_review_count,
-       count(*) FILTER (WHERE o.seller_count = 1 AND o.avg_review_score <= 2) AS negative_review_count
-FROM stg_order_items i
-JOIN fct_orders o ON i.order_id = o.order_id
-JOIN stg_sellers s ON i.seller_id = s.seller_id
-WHERE {not_canceled("o.order_status")}
-GROUP BY ALL""",
-    "stg_order_items",
-    "fct_orders",
-    "stg_sellers",
-)
-
-
-def _category_sql(corrected: bool) -> str:
-    if corrected:
-        late = "count(DISTINCT CASE WHEN o.is_late_delivery THEN i.order_id END)"
-    else:
-        late = "count(*) FILTER (WHERE o.is_late_delivery)"
-    return f"""
-SELECT p.product_category_name_english,
-       {cal("order_month", "order_year", prefix="o.")},
-       count(DISTINCT i.order_id) AS order_count, count(*) AS item_count,
-       count(DISTINCT i.seller_id) AS seller_count, count(DISTINCT o.customer_id) AS customer_count,
-       {_SALES},
-       {mean("o.actual_delivery_days")} AS avg_delivery_days,
-       {mean("o.delivery_delay_days")} AS avg_delay_days,
-       {late} AS late_delivery_count,
-       {ratio(late, "count(DISTINCT i.order_id)", 4)} AS late_delivery_rate,
-       {mean_scaled("o.avg_review_score", 2)} AS avg_review_score
-FROM stg_order_items i
-JOIN fct_orders o ON i.order_id = o.order_id
-JOIN dim_products p ON i.product_id = p.product_id
-WHERE {not_canceled("o.order_status")}
-GROUP BY ALL"""
-
-
-model(
-    "fct_category_performance",
-    _category_sql(False),
-    "stg_order_items",
-    "fct_orders",
-    "dim_products",
-)
-model(
-    "fct_category_performance_corrected",
-    _category_sql(True),
-    "stg_order_items",
-    "fct_orders",
-    "dim_products",
-)
-_STARS = f"""
-       count(r.review_id) AS review_count,
-       {mean("r.review_score")} AS avg_review_score,
-       count(*) FILTER (WHERE r.review_score = 5) AS five_star_count,
-       count(*) FILTER (WHERE r.review_score = 4) AS four_star_count,
-       count(*) FILTER (WHERE r.review_score = 3) AS three_star_count,
-       count(*) FILTER (WHERE r.review_score = 2) AS two_star_count,
-       count(*) FILTER (WHERE r.review_score = 1) AS one_star_count,
-       count(*) FILTER (WHERE r.review_score >= 4) AS positive_review_count,
-       count(*) FILTER (WHERE r.review_score <= 2) AS negative_review_count,
-       {ratio("count(*) FILTER (WHERE r.review_score >= 4)", "count(r.review_id)", 4)} AS positive_review_rate"""
-model(
-    "fct_order_reviews",
-    f"""
-SELECT {cal("order_month", "order_year", prefix="o.")}, o.customer_state,
-       {_STARS}
-FROM stg_order_reviews r JOIN fct_orders o ON r.order_id = o.order_id
-WHERE o.order_status = 'delivered'
-GROUP BY ALL""",
-    "stg_order_reviews",
-    "fct_orders",
-)
-model(
-    "fct_product_reviews",
-    f"""
-SELECT i.product_id, p.product_category_name_english,
-       {cal("order_month", "order_year", prefix="o.")},
-       {_STARS}
-FROM stg_order_reviews r
-JOIN fct_orders o ON r.order_id = o.order_id
-JOIN stg_order_items i ON r.order_id = i.order_id
-JOIN dim_products p ON i.product_id = p.product_id
-WHERE o.order_status = 'delivered' AND o.item_count = 1
-GROUP BY ALL""",
-    "stg_order_reviews",
-    "fct_orders",
-    "stg_order_items",
-    "dim_products",
-)
-
-
-def _order_features_sql(corrected: bool) -> str:
-    avg_price = money_mean("i.price") if corrected else "sum(i.price)::DECIMAL(18,2)"
-    return f"""
-WITH basket AS (
-  SELECT i.order_id, count(*) AS item_count, count(DISTINCT i.seller_id) AS seller_count,
-         count(DISTINCT p.product_category_name_english) AS category_count,
-         sum(i.price)::DECIMAL(18,2) AS total_items_price,
-         {avg_price} AS avg_item_price,
-         sum(i.shipping_value)::DECIMAL(18,2) AS total_shipping_value,
-         {mean("p.product_weight_g")} AS avg_product_weight_g,
-         {mean("p.product_volume_cm3")} AS avg_product_volume_cm3
-  FROM stg_order_items i JOIN dim_products p ON i.product_id = p.product_id
-  GROUP BY i.order_id
-)
-SELECT o.order_id, o.customer_id, o.order_purchase_timestamp AS meta_order_purchase_timestamp,
-       o.order_status, o.customer_state,
-       hour(o.order_purchase_timestamp)::BIGINT AS order_hour,
-       (dayofweek(o.order_purchase_timestamp) + 1)::BIGINT AS order_day_of_week,
-       month(o.order_purchase_timestamp)::BIGINT AS order_month,
-       year(o.order_purchase_timestamp)::BIGINT AS order_year,
-       b.item_count, b.seller_count, b.category_count, b.total_items_price, b.avg_item_price,
-       b.total_shipping_value, b.avg_product_weight_g, b.avg_product_volume_cm3,
-       {", ".join("o." + x.strip() for x in _PAY.split(","))},
-       o.actual_delivery_days, o.estimated_delivery_days, o.delivery_delay_days, o.is_late_delivery
-FROM fct_orders o LEFT JOIN basket b ON o.order_id = b.order_id
-WHERE o.order_status = 'delivered'"""
-
-
-model("fct_order_features", _order_features_sql(False), "fct_orders", "stg_order_items", "dim_products")
-model(
-    "fct_order_features_corrected",
-    _order_features_sql(True),
-    "fct_orders",
-    "stg_order_items",
-    "dim_products",
-)
-model(
-    "fct_product_features",
-    f"""
-WITH sales AS (
-  SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders, count(*) AS total_items_sold,
-         count(DISTINCT o.customer_id) AS unique_customers, count(DISTINCT i.seller_id) AS seller_count,
-         sum(i.price)::DECIMAL(18,2) AS total_revenue,
-         {money_mean("i.price")} AS avg_selling_price,
-         min(i.price) AS min_selling_price, max(i.price) AS max_selling_price,
-         {money_mean("i.shipping_value")} AS avg_shipping_value
-  FROM stg_order_items i JOIN fct_orders o ON i.order_id = o.order_id
-  WHERE {not_canceled("o.order_status")}
-  GROUP BY i.product_id
-), reviews AS (
-  SELECT product_id, sum(review_count) AS total_reviews,
-         {mean_scaled("avg_review_score", 2)} AS avg_review_score,
-         sum(positive_review_count) AS positive_review_count,
-         sum(negative_review_count) AS negative_review_count,
-         {mean_scaled("positive_review_rate", 4, 4)} AS avg_positive_review_rate
-  FROM fct_product_reviews GROUP BY product_id
-)
-SELECT d.product_id, d.product_category_name_english, d.product_weight_g, d.product_length_cm,
-       d.product_height_cm, d.product_width_cm, d.product_volume_cm3, d.product_name_length,
-       d.product_description_length, d.product_photos_qty,
-       s.total_orders, s.total_items_sold, s.unique_customers, s.seller_count, s.total_revenue,
-       s.avg_selling_price, s.min_selling_price, s.max_selling_price, s.avg_shipping_value,
-       coalesce(r.total_reviews, 0)::BIGINT AS total_reviews, r.avg_review_score,
-       coalesce(r.positive_review_count, 0)::BIGINT AS positive_review_count,
-       coalesce(r.negative_review_count, 0)::BIGINT AS negative_review_count,
-       r.avg_positive_review_rate
-FROM dim_products d
-LEFT JOIN sales s ON d.product_id = s.product_id
-LEFT JOIN reviews r ON d.product_id = r.product_id""",
-    "dim_products",
-    "stg_order_items",
-    "fct_orders",
-    "fct_product_reviews",
-)
-
-# RFM scores, segments and their consumers
-_ADDR_TIES = (
-    "customer_id ASC NULLS FIRST, customer_state ASC NULLS FIRST, "
-    "customer_city ASC NULLS FIRST, customer_zip_code_prefix ASC NULLS FIRST"
-)
-model(
-    "customer_scores",
-    f"""
-WITH base AS (
-  SELECT *, date_diff('day', last_order_date::DATE,
-                      (SELECT max(last_order_date)::DATE FROM int_customers_with_orders))::BIGINT AS recency_days
-  FROM int_customers_with_orders
-)
-SELECT *,
-       ntile(4) OVER (ORDER BY recency_days ASC NULLS FIRST, {_ADDR_TIES})::BIGINT AS recency_score,
-       ntile(4) OVER (ORDER BY order_count ASC NULLS FIRST, {_ADDR_TIES})::BIGINT AS frequency_score,
-       ntile(4) OVER (ORDER BY total_spend ASC NULLS FIRST, {_ADDR_TIES})::BIGINT AS monetary_score
-FROM base""",
-    "int_customers_with_orders",
-)
-model(
-    "customer_scores_corrected",
-    """
-WITH base AS (
-  SELECT *, date_diff('day', last_order_date::DATE,
-                      (SELECT max(last_order_date)::DATE FROM int_customers_with_orders))::BIGINT AS recency_days
-  FROM int_customers_with_orders
-)
-SELECT *,
-       ntile(4) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_id ASC NULLS FIRST)::BIGINT AS recency_score,
-       ntile(4) OVER (ORDER BY order_count ASC NULLS FIRST, customer_id ASC NULLS FIRST)::BIGINT AS frequency_score,
-       ntile(4) OVER (ORDER BY total_spend ASC NULLS FIRST, customer_id ASC NULLS FIRST)::BIGINT AS monetary_score
-FROM base""",
-    "int_customers_with_orders",
-)
-_MEASURES = (
-    "order_count, first_order_date, last_order_date, total_spend, avg_order_value, "
-    "total_items_purchased, avg_review_score, is_repeat_customer"
-)
-model(
-    "fct_customer_orders",
-    f"""
-SELECT a.customer_id, {", ".join("a." + m.strip() for m in _MEASURES.split(","))},
-       b.recency_days, b.recency_score, b.frequency_score, b.monetary_score,
-       b.recency_score + b.frequency_score + b.monetary_score AS rfm_total_score
-FROM int_customers_with_orders a LEFT JOIN customer_scores b ON a.customer_id = b.customer_id""",
-    "int_customers_with_orders",
-    "customer_scores",
-)
-model(
-    "fct_customer_orders_corrected",
-    f"""
-SELECT customer_id, {_MEASURES}, recency_days, recency_score, frequency_score, monetary_score,
-       recency_score + frequency_score + monetary_score AS rfm_total_score
-FROM customer_scores""",
-    "customer_scores",
-)
-
-
-def _segment_sql(r: str, f: str, m: str, corrected: bool) -> str:
-    rules = [
-        ("champions", f"{r} = 4 AND {f} = 4 AND {m} = 4"),
-        ("loyal", f"{f} >= 3 AND {m} >= 3"),
-        ("potential_loyalist", f"{r} >= 3 AND {f} >= 2"),
-        ("promising", f"{r} >= 3 AND {f} = 1 AND {m} <= 2"),
-        ("new_customer", f"{r} >= 3 AND {f} = 1"),
-        ("needs_attention", f"{r} = 2 AND {f} >= 2 AND {m} >= 2"),
-        ("cant_lose_them", f"{r} = 1 AND {f} >= 3 AND {m} >= 3"),
-        ("at_risk", f"{r} <= 2 AND {f} >= 3 AND {m} >= 3"),
-        ("frequent_low_spender", f"{r} <= 2 AND {f} >= 3"),
-        ("lost", f"{r} = 1 AND {f} = 1 AND {m} = 1"),
-        ("hibernating", f"{r} <= 2 AND {f} <= 2"),
-    ]
-    if corrected:
-        rules = [rules[0], rules[6], rules[7], *rules[1:6], *rules[8:]]
-    whens = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in rules)
-    return f"CASE {whens} ELSE 'other' END"
-
-
-model(
-    "dim_customers",
-    f"""
-SELECT a.customer_id, a.customer_city, a.customer_state, a.customer_zip_code_prefix,
-       {_segment_sql("b.recency_score", "b.frequency_score", "b.monetary_score", False)} AS customer_segment
-FROM int_customers_with_orders a LEFT JOIN customer_scores b ON a.customer_id = b.customer_id""",
-    "int_customers_with_orders",
-    "customer_scores",
-)
-model(
-    "dim_customers_corrected",
-    f"""
-SELECT customer_id, customer_city, customer_state, customer_zip_code_prefix,
-       {_segment_sql("recency_score", "frequency_score", "monetary_score", True)} AS customer_segment
-FROM customer_scores""",
-    "customer_scores",
-)
-model(
-    "global_ntile",
-    f"""
-SELECT customer_id, customer_city, customer_state, customer_zip_code_prefix, total_spend,
-       ntile(4) OVER (ORDER BY total_spend ASC NULLS FIRST, {_ADDR_TIES})::BIGINT AS spend_quartile
-FROM int_customers_with_orders""",
-    "int_customers_with_orders",
-)
-model(
-    "fct_customer_features",
-    f"""
-WITH behaviour AS (
-  SELECT customer_id,
-         count(*) FILTER (WHERE has_credit_card) AS credit_card_order_count,
-         count(*) FILTER (WHERE has_boleto) AS boleto_order_count,
-         count(*) FILTER (WHERE has_voucher) AS voucher_order_count,
-         {mean("max_payment_installments")} AS avg_payment_installments,
-         {mean("actual_delivery_days")} AS avg_actual_delivery_days,
-         {mean("delivery_delay_days")} AS avg_delivery_delay_days,
-         count(*) FILTER (WHERE is_late_delivery) AS late_delivery_count,
-         {ratio("count(*) FILTER (WHERE is_late_delivery)", "count(*)", 4)} AS late_delivery_rate
-  FROM fct_orders GROUP BY customer_id
-)
-SELECT c.customer_id, d.customer_state, d.customer_segment, c.recency_days,
-       {days("c.last_order_date", "c.first_order_date")} AS customer_lifespan_days,
-       c.first_order_date AS meta_first_order_date, c.last_order_date AS meta_last_order_date,
-       c.order_count, c.total_items_purchased,
-       {ratio("c.total_items_purchased", "c.order_count", 2)} AS avg_items_per_order,
-       c.total_spend, c.avg_order_value,
-       {money_ratio(cents("c.total_spend"), "c.order_count * 100")} AS avg_spend_per_order,
-       c.recency_score, c.frequency_score, c.monetary_score, c.rfm_total_score,
-       c.avg_review_score, c.is_repeat_customer,
-       b.credit_card_order_count, b.boleto_order_count, b.voucher_order_count,
-       b.avg_payment_installments, b.avg_actual_delivery_days, b.avg_delivery_delay_days,
-       b.late_delivery_count, b.late_delivery_rate
-FROM fct_customer_orders c
-LEFT JOIN dim_customers d ON c.customer_id = d.customer_id
-LEFT JOIN behaviour b ON c.customer_id = b.customer_id""",
-    "fct_customer_orders",
-    "dim_customers",
-    "fct_orders",
-)
-_SPEND = """
-  SELECT strptime(month, '%Y-%m')::DATE AS order_month, sum(spend_brl)::BIGINT AS total_spend_brl
-  FROM marketing_spend GROUP BY 1"""
-_CAC_TAIL = f"""
-SELECT c.order_month, c.new_customer_count, c.avg_first_order_value, s.total_spend_brl,
-       {money_ratio("s.total_spend_brl * 100", "c.new_customer_count * 100")} AS cac_brl,
-       {ratio("s.total_spend_brl * 100", "c.new_customer_count * " + cents("c.avg_first_order_value"), 2)} AS cac_payback_months
-FROM cohorts c LEFT JOIN spend s ON c.order_month = s.order_month"""
-model(
-    "fct_cac_payback",
-    f"""
-WITH cohorts AS (
-  SELECT {month("c.first_order_date")} AS order_month, count(*) AS new_customer_count,
-         {money_mean("o.total_payment_value")} AS avg_first_order_value
-  FROM fct_customer_orders c
-  JOIN fct_orders o ON c.customer_id = o.customer_id
-   AND o.order_purchase_timestamp::DATE = c.first_order_date::DATE
-  GROUP BY 1
-), spend AS ({_SPEND})
-{_CAC_TAIL}""",
-    "fct_customer_orders",
-    "fct_orders",
-)
-model(
-    "fct_cac_payback_corrected",
-    f"""
-WITH firsts AS (
-  SELECT customer_id,
-         arg_min(struct_pack(t := order_purchase_timestamp, v := total_payment_value),
-                 struct_pack(t := order_purchase_timestamp, i := order_id, v := total_payment_value)) AS f
-  FROM fct_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
-), cohorts AS (
-  SELECT {month("f.t")} AS order_month, count(*) AS new_customer_count,
-         {money_mean("f.v")} AS avg_first_order_value
-  FROM firsts GROUP BY 1
-), spend AS ({_SPEND})
-{_CAC_TAIL}""",
-    "fct_orders",
-)
-
-
 def compose(name: str, corrected: bool = False) -> str:
     """One runnable statement for ``name``: its dependencies as CTEs, then itself.
 
     With ``corrected`` (or a ``*_corrected`` name), models that have a
     corrected form are replaced by it under their plain name.
     """
+    if name == "build_all_marts":
+        return _build_all_marts_sql()
     if name in ALWAYS_CORRECTED:
         corrected = True
-    if name.endswith("_corrected") and name not in ("int_orders_with_payments_corrected",):
+    if name.endswith("_corrected"):
         corrected = True
         name = name[: -len("_corrected")]
-    elif name == "int_orders_with_payments_corrected":
-        corrected = True
-        name = "int_orders_with_payments"
+
+    def variant(n: str) -> str:
+        return f"{n}_corrected" if corrected and f"{n}_corrected" in SQL else n
 
     def body(n: str) -> str:
-        text = SQL[f"{n}_corrected"] if corrected and f"{n}_corrected" in SQL else SQL[n]
+        text = SQL[variant(n)]
         # A statement with its own CTEs is nested as a subquery.
         return f"SELECT * FROM (\n{text}\n)" if text.startswith("WITH") else text
 
-    def deps(n: str) -> tuple[str, ...]:
-        if corrected and f"{n}_corrected" in DEPENDS:
-            return DEPENDS[f"{n}_corrected"]
-        return DEPENDS[n]
-
     order: list[str] = []
 
     def visit(n: str) -> None:
-        for d in deps(n):
+        for d in DEPENDS[variant(n)]:
             if d not in order:
                 visit(d)
         if n not in order:
             order.append(n)
 
-    if name == "build_all_marts":
-        return _build_all_marts_sql()
     visit(name)
     ctes = [f"{n} AS (\n{body(n)}\n)" for n in order[:-1]]
     final = body(name)
     if not ctes:
         return final
     return "WITH " + ",\n".join(ctes) + "\n" + final
-
-
-# Reports
-model(
-    "rfm_segment_summary",
-    f"""
-SELECT d.customer_segment, count(*) AS persons,
-       sum(c.total_spend)::DECIMAL(18,2) AS total_spend,
-       {money_mean("c.total_spend")} AS avg_spend,
-       {mean("c.order_count")} AS avg_orders
-FROM fct_customer_orders c JOIN dim_customers d ON c.customer_id = d.customer_id
-GROUP BY d.customer_segment""",
-    "fct_customer_orders",
-    "dim_customers",
-)
-model(
-    "seller_customer_state_flows",
-    f"""
-SELECT s.seller_state, o.customer_state, count(*) AS items,
-       count(DISTINCT i.order_id) AS orders,
-       {mean("o.actual_delivery_days")} AS avg_delivery_days,
-       count(*) FILTER (WHERE o.is_late_delivery) AS late_items,
-       {ratio("count(*) FILTER (WHERE o.is_late_delivery)", "count(o.is_late_delivery)", 4)} AS late_rate
-FROM stg_order_items i
-JOIN fct_orders o ON i.order_id = o.order_id
-JOIN stg_sellers s ON i.seller_id = s.seller_id
-GROUP BY ALL""",
-    "stg_order_items",
-    "fct_orders",
-    "stg_sellers",
-)
-model(
-    "zip_centroids",
-    """
-WITH cities AS (
-  SELECT geolocation_zip_code_prefix AS z, geolocation_city AS city, count(*) AS n
-  FROM stg_geolocation WHERE geolocation_city IS NOT NULL GROUP BY 1, 2
-), best AS (
-  SELECT z, arg_min(city, struct_pack(a := -n, b := city)) AS city FROM cities GROUP BY z
-)
-SELECT g.geolocation_zip_code_prefix AS zip_code_prefix, count(*)::BIGINT AS points,
-       avg(g.geolocation_lat) AS lat, avg(g.geolocation_lng) AS lng, b.city
-FROM stg_geolocation g LEFT JOIN best b ON g.geolocation_zip_code_prefix = b.z
-GROUP BY g.geolocation_zip_code_prefix, b.city""",
-    "stg_geolocation",
-)
-model(
-    "order_seller_distance",
-    """
-WITH accounts AS (
-  SELECT order_id, max(customer_id) AS account_id FROM stg_orders GROUP BY order_id
-), pairs AS (
-  SELECT DISTINCT order_id, seller_id FROM stg_order_items
-)
-SELECT p.order_id, p.seller_id, c.customer_zip_code_prefix AS customer_zip,
-       s.seller_zip_code_prefix AS seller_zip,
-       2 * 6371.0 * asin(sqrt(
-         pow(sin((radians(sc.lat) - radians(cc.lat)) / 2), 2)
-         + cos(radians(cc.lat)) * cos(radians(sc.lat))
-           * pow(sin((radians(sc.lng) - radians(cc.lng)) / 2), 2))) AS distance_km
-FROM pairs p
-JOIN accounts a ON p.order_id = a.order_id
-LEFT JOIN stg_customers c ON a.account_id = c.customer_id
-LEFT JOIN stg_sellers s ON p.seller_id = s.seller_id
-LEFT JOIN zip_centroids cc ON c.customer_zip_code_prefix = cc.zip_code_prefix
-LEFT JOIN zip_centroids sc ON s.seller_zip_code_prefix = sc.zip_code_prefix""",
-    "stg_orders",
-    "stg_order_items",
-    "stg_customers",
-    "stg_sellers",
-    "zip_centroids",
-)
-model(
-    "delivery_distance_bands",
-    f"""
-SELECT (floor(d.distance_km / 250) * 250)::BIGINT AS distance_band_km, count(*) AS pairs,
-       count(DISTINCT d.order_id) AS orders,
-       {mean("o.actual_delivery_days")} AS avg_delivery_days,
-       {ratio("count(*) FILTER (WHERE o.is_late_delivery)", "count(o.is_late_delivery)", 4)} AS late_rate
-FROM order_seller_distance d JOIN fct_orders o ON d.order_id = o.order_id
-WHERE o.is_delivered
-GROUP BY 1""",
-    "order_seller_distance",
-    "fct_orders",
-)
-model(
-    "freight_ratio_by_category",
-    f"""
-SELECT p.product_category_name_english, count(*) AS items,
-       sum(i.price)::DECIMAL(18,2) AS price, sum(i.shipping_value)::DECIMAL(18,2) AS shipping,
-       {ratio(cents("sum(i.shipping_value)"), cents("sum(i.price)"), 4)} AS freight_ratio
-FROM stg_order_items i JOIN dim_products p ON i.product_id = p.product_id
-GROUP BY 1""",
-    "stg_order_items",
-    "dim_products",
-)
-model(
-    "review_response_time",
-    f"""
-SELECT {month("review_creation_date")} AS review_month, count(*) AS reviews,
-       count(s) AS answered,
-       {ratio("sum(s)::HUGEINT", "count(s) * 3600", 2)} AS avg_answer_hours,
-       count(*) FILTER (WHERE s > 30 * 86400) AS late_answers
-FROM (SELECT review_creation_date,
-             date_diff('second', review_creation_date, review_answer_timestamp) AS s
-      FROM stg_order_reviews)
-GROUP BY 1""",
-    "stg_order_reviews",
-)
-model(
-    "top_products_by_revenue",
-    """
-SELECT product_id, product_category_name_english, revenue, total_items_sold, revenue_rank
-FROM (SELECT product_id, product_category_name_english, total_revenue AS revenue, total_items_sold,
-             rank() OVER (ORDER BY total_revenue DESC) AS revenue_rank
-      FROM fct_product_features WHERE total_revenue IS NOT NULL)
-WHERE revenue_rank <= 20""",
-    "fct_product_features",
-)
-model(
-    "basket_size_distribution",
-    f"""
-SELECT item_count, count(*) AS orders,
-       {ratio("count(*)", "(SELECT count(*) FROM fct_orders)", 4)} AS share
-FROM fct_orders GROUP BY item_count""",
-    "fct_orders",
-)
-model(
-    "shared_review_ids",
-    """
-SELECT review_id, count(DISTINCT order_id) AS orders, count(*) AS rows
-FROM order_reviews GROUP BY review_id HAVING count(DISTINCT order_id) >= 2""",
-)
-model(
-    "repeat_buyers_by_state",
-    f"""
-WITH p AS (
-  SELECT customer_id,
-         arg_max_null(customer_state, struct_pack(t := order_purchase_timestamp, i := order_id,
-                                                  s := customer_state)) AS customer_state,
-         count(DISTINCT order_id) AS orders
-  FROM fct_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
-)
-SELECT customer_state, count(*) AS persons,
-       count(*) FILTER (WHERE orders >= 2) AS repeat_persons,
-       {ratio("count(*) FILTER (WHERE orders >= 2)", "count(*)", 4)} AS repeat_rate
-FROM p GROUP BY customer_state""",
-    "fct_orders",
-)
-model(
-    "monthly_gmv_by_state",
-    f"""
-SELECT order_month, customer_state, count(*) AS order_count,
-       sum(gmv)::DECIMAL(18,2) AS gmv, {money_mean("gmv")} AS avg_gmv
-FROM fct_revenue GROUP BY ALL""",
-    "fct_revenue",
-)
-model(
-    "weekly_revenue_trend",
-    """
-SELECT order_week, count(*) AS order_count, sum(gmv)::DECIMAL(18,2) AS gmv,
-       sum(total_order_value)::DECIMAL(18,2) AS total_order_value,
-       count(*) FILTER (WHERE is_delivered) AS delivered_orders
-FROM fct_revenue GROUP BY order_week""",
-    "fct_revenue",
-)
-model(
-    "monthly_kpi_summary",
-    f"""
-SELECT {month("order_purchase_timestamp")} AS order_month, count(*) AS orders,
-       count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders,
-       count(*) FILTER (WHERE is_delivered) AS delivered_orders,
-       (sum(total_payment_value) FILTER (WHERE {not_canceled()}))::DECIMAL(18,2) AS gmv,
-       {ratio("count(*) FILTER (WHERE is_late_delivery)", "count(is_late_delivery)", 4)} AS late_rate,
-       {mean_scaled("avg_review_score", 2)} AS avg_review_score
-FROM fct_orders GROUP BY 1""",
-    "fct_orders",
-)
-model(
-    "top_sellers_by_month",
-    """
-WITH s AS (
-  SELECT seller_id, order_month, sum(total_revenue)::DECIMAL(18,2) AS revenue,
-         sum(item_count)::BIGINT AS items
-  FROM fct_seller_performance GROUP BY seller_id, order_month
-)
-SELECT order_month, seller_id, revenue, items, revenue_rank
-FROM (SELECT *, rank() OVER (PARTITION BY order_month ORDER BY revenue DESC) AS revenue_rank
-      FROM s WHERE revenue IS NOT NULL)
-WHERE revenue_rank <= 10""",
-    "fct_seller_performance",
-)
-model(
-    "category_revenue_share",
-    f"""
-SELECT order_month, product_category_name_english, total_revenue AS revenue,
-       (sum(total_revenue) OVER (PARTITION BY order_month))::DECIMAL(18,2) AS month_revenue,
-       {ratio(cents("total_revenue"), cents("sum(total_revenue) OVER (PARTITION BY order_month)"), 4)} AS revenue_share
-FROM fct_category_performance""",
-    "fct_category_performance",
-)
-model(
-    "delivery_performance_by_state",
-    f"""
-SELECT customer_state, count(*) AS delivered_orders,
-       count(actual_delivery_days) AS with_delivery_date,
-       {mean("actual_delivery_days")} AS avg_delivery_days,
-       {mean("delivery_delay_days")} AS avg_delay_days,
-       count(*) FILTER (WHERE is_late_delivery) AS late_orders,
-       {ratio("count(*) FILTER (WHERE is_late_delivery)", "count(actual_delivery_days)", 4)} AS late_rate
-FROM fct_deliveries WHERE is_delivered GROUP BY customer_state""",
-    "fct_deliveries",
-)
-model(
-    "review_score_by_delivery_status",
-    f"""
-SELECT o.delivery_status, count(*) AS reviews,
-       {mean("r.review_score")} AS avg_review_score,
-       {ratio("count(*) FILTER (WHERE r.review_score = 1)", "count(r.review_score)", 4)} AS one_star_share
-FROM stg_order_reviews r JOIN fct_orders o ON r.order_id = o.order_id
-GROUP BY o.delivery_status""",
-    "stg_order_reviews",
-    "fct_orders",
-)
-model(
-    "payment_mix_by_month",
-    f"""
-WITH m AS (
-  SELECT order_month, payment_type, count(*) AS payments,
-         sum(payment_value)::DECIMAL(18,2) AS payment_value,
-         {mean("payment_installments")} AS avg_installments
-  FROM fct_payments GROUP BY ALL
-)
-SELECT order_month, payment_type, payments, payment_value,
-       {ratio(cents("payment_value"), cents("sum(payment_value) OVER (PARTITION BY order_month)"), 4)} AS value_share,
-       avg_installments
-FROM m""",
-    "fct_payments",
-)
-model(
-    "installment_profile",
-    f"""
-SELECT payment_installments, count(*) AS payments,
-       sum(payment_value)::DECIMAL(18,2) AS total_value,
-       {money_mean("payment_value")} AS avg_value
-FROM stg_order_payments GROUP BY payment_installments""",
-    "stg_order_payments",
-)
-model(
-    "cohort_retention",
-    f"""
-WITH o AS (
-  SELECT customer_id, {month("order_purchase_timestamp")} AS m
-  FROM fct_orders WHERE customer_id IS NOT NULL
-), c AS (
-  SELECT customer_id, min(m) AS cohort_month FROM o GROUP BY customer_id
-), sizes AS (
-  SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month
-), act AS (
-  SELECT c.cohort_month, date_diff('month', c.cohort_month, o.m)::BIGINT AS months_since,
-         count(DISTINCT o.customer_id) AS active_persons
-  FROM o JOIN c ON o.customer_id = c.customer_id GROUP BY 1, 2
-)
-SELECT a.cohort_month, a.months_since, a.active_persons, s.cohort_size,
-       {ratio("a.active_persons", "s.cohort_size", 4)} AS retention
-FROM act a JOIN sizes s ON a.cohort_month = s.cohort_month""",
-    "fct_orders",
-)
-
-
-# Source checks, written out from the declared check lists
-def _checks_sql() -> None:
-    from marketlens.operators import quality
-
-    unique = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS key_value, "
-        f"count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-        for t, c in quality.UNIQUE_KEYS
-    )
-    not_null = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
-        f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
-        for t, c in quality.NOT_NULL
-    )
-    rel = " UNION ALL ".join(
-        f"SELECT '{ct}' AS table_name, '{cc}' AS column_name, ch.{cc}::VARCHAR AS key_value, "
-        f"count(*) AS rows FROM {ct} ch WHERE ch.{cc} IS NOT NULL AND NOT EXISTS "
-        f"(SELECT 1 FROM {pt} pa WHERE pa.{pc} = ch.{cc}) GROUP BY ch.{cc}"
-        for ct, cc, pt, pc in quality.RELATIONSHIPS
-    )
-    accepted = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS bad_value, count(*) AS rows "
-        f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) "
-        f"GROUP BY {c}"
-        for t, c, vals in quality.ACCEPTED_VALUES
-    )
-    model("check_unique_keys", unique)
-    model("check_not_null", not_null)
-    model("check_relationships", rel)
-    model("check_accepted_values", accepted)
-    declared = ", ".join(
-        [f"('{t}', '{c}', 'unique')" for t, c in quality.UNIQUE_KEYS]
-        + [f"('{t}', '{c}', 'not_null')" for t, c in quality.NOT_NULL]
-        + [f"('{t}', '{c}', 'relationships')" for t, c, _, _ in quality.RELATIONSHIPS]
-        + [f"('{t}', '{c}', 'accepted_values')" for t, c, _ in quality.ACCEPTED_VALUES]
-    )
-    model(
-        "source_quality_report",
-        f"""
-SELECT d.table_name, d.column_name, d.check_name,
-       coalesce(f.failures, 0)::BIGINT AS failures,
-       CASE WHEN coalesce(f.failures, 0) = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM (VALUES {declared}) d(table_name, column_name, check_name)
-LEFT JOIN (
-  SELECT table_name, column_name, 'unique' AS check_name, count(*) AS failures
-  FROM check_unique_keys GROUP BY 1, 2
-  UNION ALL SELECT table_name, column_name, 'not_null', null_rows FROM check_not_null
-  UNION ALL SELECT table_name, column_name, 'relationships', sum(rows)
-  FROM check_relationships GROUP BY 1, 2
-  UNION ALL SELECT table_name, column_name, 'accepted_values', count(*)
-  FROM check_accepted_values GROUP BY 1, 2
-) f ON d.table_name = f.table_name AND d.column_name = f.column_name AND d.check_name = f.check_name""",
-        "check_unique_keys",
-        "check_not_null",
-        "check_relationships",
-        "check_accepted_values",
-    )
-    model(
-        "check_source_freshness",
-        """
-SELECT max(order_purchase_timestamp) AS max_loaded_at,
-       TIMESTAMPTZ '2023-09-15 00:00:00+00' AS as_of,
-       date_diff('second', max(order_purchase_timestamp), TIMESTAMPTZ '2023-09-15 00:00:00+00') AS age_seconds,
-       CASE WHEN date_diff('second', max(order_purchase_timestamp), TIMESTAMPTZ '2023-09-15 00:00:00+00') > 30 * 86400 THEN 'error'
-            WHEN date_diff('second', max(order_purchase_timestamp), TIMESTAMPTZ '2023-09-15 00:00:00+00') > 7 * 86400 THEN 'warn'
-            ELSE 'pass' END AS status
-FROM purchase_orders""",
-    )
-
-
-_checks_sql()
-
-# Reports that read the corrected models.
-ALWAYS_CORRECTED = frozenset({"rfm_segment_summary"})
-
-
-# Streams: the final result equals the same aggregate over the table as a batch.
-model(
-    "stream_order_intake_hourly",
-    f"""
-SELECT date_trunc('hour', {local("order_purchase_timestamp")}) AS hour_start, order_status,
-       count(*) AS orders
-FROM purchase_orders GROUP BY 1, 2""",
-)
-model(
-    "stream_review_scores_daily",
-    f"""
-SELECT {local("review_creation_date")}::DATE AS review_date, count(*) AS reviews,
-       count(review_score) AS scored, {mean("review_score")} AS avg_score,
-       count(*) FILTER (WHERE review_score = 1) AS one_star
-FROM order_reviews GROUP BY 1""",
-)
-model(
-    "stream_payment_revenue_daily",
-    f"""
-SELECT d.purchase_date, count(*) AS payments,
-       sum(round(p.payment_value::DECIMAL(38,9), 2))::DECIMAL(18,2) AS paid_value
-FROM order_payments p
-JOIN (SELECT DISTINCT order_id, {local("order_purchase_timestamp")}::DATE AS purchase_date
-      FROM purchase_orders) d ON p.order_id = d.order_id
-GROUP BY 1""",
-)
-
-# Reading and loading: the loaded rows equal the source tables.
-model("read_csv_typed", "SELECT * FROM purchase_orders")
-model("read_reviews_multiline", "SELECT * FROM order_reviews")
-model(
-    "read_csv_inferred",
-    """
-SELECT customer_id, customer_unique_id, customer_zip_code_prefix::INTEGER AS customer_zip_code_prefix,
-       customer_city, customer_state
-FROM customers""",
-)
-model("load_marketing_spend", "SELECT month, channel, spend_brl FROM marketing_spend")
-_RAW = (
-    "purchase_orders",
-    "order_items",
-    "order_payments",
-    "order_reviews",
-    "customers",
-    "products",
-    "sellers",
-    "geolocation",
-    "product_category_name_translation",
-)
-model(
-    "ingest_raw_tables",
-    " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _RAW
-    ),
-)
-model(
-    "deduplicate_raw_extracts",
-    " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
-        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_out"
-        for t in _RAW
-    ),
-)
-model(
-    "quarantine_invalid_orders",
-    """
-WITH flagged AS (
-  SELECT o.*,
-         list_sort(list_filter([
-           CASE WHEN count(*) OVER (PARTITION BY o.order_id) > 1 THEN 'duplicate_order_id' END,
-           CASE WHEN o.customer_id IS NULL THEN 'null_customer_id' END,
-           CASE WHEN o.customer_id IS NOT NULL
-                 AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
-                THEN 'unknown_customer_id' END,
-           CASE WHEN o.order_status IS NULL THEN 'null_order_status' END,
-           CASE WHEN o.order_status NOT IN ('delivered', 'shipped', 'canceled', 'unavailable',
-                                            'invoiced', 'processing', 'created', 'approved')
-                THEN 'invalid_order_status' END], lambda x: x IS NOT NULL)) AS failed_checks
-  FROM purchase_orders o
-)
-SELECT * FROM flagged WHERE len(failed_checks) > 0""",
-)
-
-
-def _build_all_marts_sql() -> str:
-    from marketlens.plans.lineage import MART_MODELS
-
-    parts = [
-        f"SELECT '{m}' AS mart_name, (SELECT count(*) FROM ({compose(m)})) AS row_count"
-        for m in MART_MODELS
-    ]
-    return " UNION ALL ".join(parts)
