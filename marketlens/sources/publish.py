@@ -40,14 +40,22 @@ def replace_table(
     start from the stored result instead of recomputing it.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
     if table is None:
-        writer.save(path)
+        df.write.mode("overwrite").format("parquet").save(path)
         return spark.read.parquet(path)
     name = f"`{database}`.`{table}`" if database else f"`{table}`"
+    writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:
         count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = writer.bucketBy(count, bucket_by).sortBy(bucket_by)
+        # Hash-partitioning on the bucket key uses the same hash as bucketing,
+        # so each writer task holds one bucket and writes one file.
+        writer = (
+            df.repartition(count, bucket_by)
+            .write.mode("overwrite")
+            .format("parquet")
+            .bucketBy(count, bucket_by)
+            .sortBy(bucket_by)
+        )
     writer.option("path", path).saveAsTable(name)
     return spark.table(name) if bucket_by else spark.read.parquet(path)
 
