@@ -51,3 +51,26 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_rfm_scores_use_no_unpartitioned_window(spark):
     plan = _plan(jobs.fct_customer_orders(spark, data_dir("sf0.001")))
     assert "SinglePartition" not in plan
+
+
+def test_bucketed_order_fact_is_joined_without_reshuffling(spark, scratch_dir):
+    from marketlens.plans.lineage import Lineage
+    from marketlens.sources import RawTables
+    from marketlens.sources.publish import ensure_namespace, replace_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = RawTables(spark, data_dir("sf0.001"))
+        ensure_namespace(spark, "plan_check", scratch_dir)
+        stored = replace_table(
+            Lineage(raw).fct_orders, f"{scratch_dir}/fct_orders", "fct_orders", "plan_check", "order_id"
+        )
+        df = Lineage(raw, overrides={"fct_orders": stored}).fct_seller_performance
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "plan_check.fct_orders" in plan
+        # Only the item side is shuffled on order_id; the bucketed fact is not.
+        assert plan.count("Exchange hashpartitioning(order_id") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
