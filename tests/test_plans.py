@@ -69,8 +69,9 @@ def test_bucketed_order_fact_is_joined_without_reshuffling(spark, scratch_dir):
         df = Lineage(raw, overrides={"fct_orders": stored}).fct_seller_performance
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "plan_check.fct_orders" in plan
+        final = plan.split("== Initial Plan ==")[0]
+        assert "plan_check.fct_orders" in final
         # Only the item side is shuffled on order_id; the bucketed fact is not.
-        assert plan.count("Exchange hashpartitioning(order_id") == 1
+        assert final.count("Exchange hashpartitioning(order_id") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
