@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact, language, licences, packing, prefixcounts, tokenfiles, toxicity
+from marketlens.llm import contamination, exact, language, licences, packing, prefixcounts, repeats, tokenfiles, toxicity
 from marketlens.llm.encoding import tokenizer_file
 from marketlens.session import output_folder
 
@@ -76,3 +76,25 @@ def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in benchmark passages, and which items they come from.
+
+    A document counts as contaminated if they make up a twentieth of it.
+    """
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that stand earlier in the corpus."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -153,12 +153,19 @@ def shingle_hashes(words: Words, size: int, seed: int = 0) -> np.ndarray:
     """A hash of each ``size`` consecutive words, by the position of the first.
 
     Only positions whose ``size`` words lie in one text mean anything; see
-    :func:`whole_shingles`. ``seed`` gives an independent second hash.
+    :func:`whole_shingles`. Another ``seed`` gives an independent hash.
     """
-    n = len(words.hashes)
-    out = np.full(n, seed, np.uint64)
-    for k in range(size):
-        out[: n - k] = mix(out[: n - k] * np.uint64(_BASE) + words.hashes[k:] + np.uint64(k + 1))
+    values = mix(words.hashes + np.uint64(seed)) if seed else words.hashes
+    out = np.empty(len(values), np.uint64)
+    powers, inverse = _powers(_BLOCK + 1)
+    step = _BLOCK - size
+    for at in range(0, len(values), step):
+        part = values[at : at + step + size]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers[: len(part)], out=sums[1:])
+        first = np.arange(min(step, len(values) - at))
+        stop = np.minimum(first + size, len(part))
+        out[at : at + len(first)] = mix((sums[stop] - sums[first]) * inverse[first] + np.uint64(size))
     return out
 
 
