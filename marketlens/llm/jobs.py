@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, exact, language, licences, packing, prefixcounts, repeats, tokenfiles, toxicity
+from marketlens.llm import contamination, exact, language, licences, overlap, packing, prefixcounts, repeats, tokenfiles, toxicity
 from marketlens.llm.encoding import tokenizer_file
 from marketlens.session import output_folder
 
@@ -98,3 +98,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 words or more that stand earlier in the corpus."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 or more of their four-word shingles."""
+    return overlap.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=85)

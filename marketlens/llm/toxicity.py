@@ -34,6 +34,7 @@ NEGATIONS = "not never no isn aren nicht kein keine nie pas jamais nunca"
 REPORTS = "said says called quoted reported wrote sagte nannte schrieb dit appelé dijo llamó"
 
 _THREAT, _TARGET, _NEGATION, _REPORT = 1, 2, 4, 8
+_CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 
 @dataclass
@@ -42,7 +43,6 @@ class Grammar:
 
     stems: dict[int, dict[int, float]] = field(default_factory=dict)
     names: dict[str, float] = field(default_factory=dict)
-    base: float = 0.1
 
     def weights(self, words: Words) -> np.ndarray:
         """The weight of each word as an insult, 0 for most."""
@@ -130,7 +130,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """Learn insult stems from documents labelled 0 or 1.
 
     About ``most_rows`` documents are used, chosen by a hash of the text. A stem
-    is taken if at least 0.8 of the documents it occurs in are toxic and if it
+    is taken if at least 0.9 of the documents it occurs in are toxic and if it
     occurs in so many that chance is no explanation, given how many stems there
     are to choose from. At most 100,000 stems, the most frequent, are candidates.
     Rows with a null text or label are left out.
@@ -140,49 +140,63 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, most_rows / max(n, 1)) * (1 << 20)) + 1)
     toxic, total = rows.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     if not toxic or toxic == total:
-        return Grammar(base=(toxic or 0) / max(total, 1))
+        return Grammar()
     base = toxic / total
     least = max(3, math.ceil(math.log(1e6) / -math.log(base)))
     often = _sums(rows, True, None).where(F.col("toxic") >= least).orderBy(F.desc("toxic"), "stem").limit(100_000)
     known = HashSet(np.array([r.stem for r in often.select("stem").collect()], np.int64).view(np.uint64))
-    grammar = Grammar(base=0.0)
-    found = _sums(rows, False, known).where(f"toxic >= {least} and toxic >= 4 * clean").collect() if len(known.keys) else []
+    grammar = Grammar()
+    found = _sums(rows, False, known).where(f"toxic >= {least} and toxic >= 9 * clean").collect() if len(known.keys) else []
     for r in found:
         weight = (r.toxic + 0.5) / (r.toxic + r.clean + 1)
         grammar.stems.setdefault(r.length, {})[r.stem % (1 << 64)] = weight
         grammar.names[r.name + ("" if r.length == _WHOLE else "…")] = weight
-    # What the grammar doesn't match is toxic about as often as the rest of the sample.
     return grammar
 
 
+def _judge(texts: pa.Array, grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
+    """Score and number of matched clauses of each text."""
+    fixed, kinds = _fixed()
+    words = find_words(texts, NON_ALPHANUMERIC, lower=True)
+    weight, owners = grammar.weights(words), words.owners()
+    kind = np.zeros(len(owners), np.int64)
+    some, at = fixed.find(words.hashes)
+    kind[some] = kinds[at]
+    # Words share a clause if no mark lies between them and they share a text.
+    marks = np.concatenate(([0], np.cumsum(_CLAUSE_END[words.data])))
+    clause = marks[words.starts] + owners
+    clean, count = np.ones(len(texts)), np.zeros(len(texts), np.int64)
+    for c in np.unique(clause[(weight > 0) | (kind & _THREAT > 0)]):
+        a, b = np.searchsorted(clause, [c, c + 1])
+        if found := clause_weight(list(zip(kind[a:b].tolist(), weight[a:b].tolist()))):
+            clean[owners[a]] *= 1 - found
+            count[owners[a]] += 1
+    return 1 - clean, count
+
+
 def score(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``doc_id, score, clauses``: the score from 0 to 1 and how many clauses matched.
 
-    A null or empty text scores as low as any text without a match. Rows that
+    A text without a match scores 0, and so does a null or empty one. Rows that
     repeat an id are judged each on their own; a null id stays null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, (fixed, kinds) = shared.value, _fixed()
-        ends_clause = np.isin(np.arange(256), list(b".,;:!?\n"))
         for batch in small_batches(batches):
-            words = find_words(batch.column(1), NON_ALPHANUMERIC, lower=True)
-            weight, owners = own.weights(words), words.owners()
-            kind = np.zeros(len(owners), np.int64)
-            some, at = fixed.find(words.hashes)
-            kind[some] = kinds[at]
-            # Words share a clause if no mark lies between them and they share a text.
-            marks = np.concatenate(([0], np.cumsum(ends_clause[words.data])))
-            clause = marks[words.starts] + owners
-            hits = np.flatnonzero((weight > 0) | (kind & _THREAT > 0))
-            clean, count = np.ones(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for c in np.unique(clause[hits]):
-                a, b = np.searchsorted(clause, [c, c + 1])
-                if found := clause_weight(list(zip(kind[a:b].tolist(), weight[a:b].tolist()))):
-                    clean[owners[a]] *= 1 - found
-                    count[owners[a]] += 1
-            scores = 1 - (1 - min(own.base, 0.4)) * clean
+            scores, count = _judge(batch.column(1), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(count)], ["doc_id", "score", "clauses"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(judge, "doc_id long, score double, clauses long")
+
+
+def reject_toxic(docs: DataFrame, grammar: Grammar, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    scored = docs.sparkSession.sparkContext.broadcast(grammar)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array(_judge(batch.column(place), scored.value)[0] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
