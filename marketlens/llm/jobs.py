@@ -44,8 +44,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, from stems learned on four of five folds of the labels."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    known = labels.where((_fold(5) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    grammar = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    grammar = toxicity.train(docs, labels.where(_fold(5) != 0))
     held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
     return toxicity.score(docs, grammar).select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

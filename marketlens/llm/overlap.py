@@ -4,8 +4,9 @@ Two texts whose sets reach the threshold share most shingles, so each can be
 found from a few of the other's: with ``n`` shingles of which ``T`` must be
 shared, any ``n - T + 1`` of them hold a shared one. The join uses that twice.
 
-1. Copies share one set and travel once. Each set posts its ``n - T + 1`` rarest
-   shingles. Sets that meet at a shingle, and whose sizes are compatible, may
+1. Copies share one set and travel once. A sketch of all shingles tells which may
+   occur in several texts. Each set takes its ``n - T + 1`` rarest shingles and
+   posts those that may occur elsewhere. Sets that meet at a shingle, and whose sizes are compatible, may
    be similar; the connected groups of such sets are blocks, and no link can
    leave a block.
 2. Inside a block a T-occurrence search decides. Each set looks up its shingles
@@ -29,58 +30,61 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
+from marketlens.llm.repeats import sketch
 from marketlens.llm.storage import stored
-from marketlens.llm.words import BLANKS, HashSet, find_words, mix, shingle_hashes, small_batches
+from marketlens.llm.words import BLANKS, HashSet, find_words, mix, shingle_hashes, small_batches, whole_shingles
 
 _TILE = 4000  # sets that one search holds on each side
+_BATCH = 4 << 20  # bytes of text worked on at a time
 _COMMON = 500_000  # common shingles that every task knows; more only sharpen the order
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted hashes; a text of fewer words is one shingle."""
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles as sorted hashes, and where each text's begin.
+
+    A text of fewer words is one shingle.
+    """
     words = find_words(texts, BLANKS, lower=True)
-    whole, short = shingle_hashes(words, size), {}
-    out = []
-    for a, b in zip(words.bounds.tolist(), words.bounds[1:].tolist()):
-        n = b - a
-        if n >= size:
-            out.append(np.unique(whole[a : b - size + 1]))
-        elif n:
-            if n not in short:
-                short[n] = shingle_hashes(words, n)
-            out.append(short[n][a : a + 1])
-        else:
-            out.append(np.zeros(0, np.uint64))
-    return out
-
-
-def set_id(shingles: np.ndarray) -> int:
-    """A 64-bit hash of a set, the same for equal sets."""
-    total = np.add.reduce(mix(shingles)) if len(shingles) else np.uint64(0)
-    return int(mix(np.array([total + np.uint64(len(shingles))]))[0].view(np.int64))
+    hashes, valid = shingle_hashes(words, size), whole_shingles(words, size)
+    for n in range(1, size):
+        if (first := words.bounds[:-1][words.counts == n]).size:
+            hashes[first], valid[first] = shingle_hashes(words, n)[first], True
+    found = hashes[valid]
+    bounds = np.searchsorted(np.flatnonzero(valid), words.bounds)
+    for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+        found[a:b].sort()
+    fresh = np.ones(len(found), bool)
+    fresh[1:] = found[1:] != found[:-1]
+    fresh[bounds[:-1][bounds[:-1] < len(found)]] = True
+    return found[fresh], np.concatenate(([0], np.cumsum(fresh)))[bounds]
+
+
+def set_ids(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set, the same for equal sets."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)))
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
     """A row per document with its set; and rows that list shingles common within a task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[int, np.ndarray] = {}
+        kept: list[np.ndarray] = []
 
-        def rows(ids: pa.Array, counts: list, sets: list, common: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([ids, pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), pa.array(common, pa.binary())], ["doc_id", "n_shingles", "set_id", "common"])
+        def rows(ids: pa.Array, counts: pa.Array, sets: pa.Array, common: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([ids, counts, sets, pa.array(common, pa.binary())], ["doc_id", "n_shingles", "set_id", "common"])
 
         def flush() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(list(kept.values())), return_counts=True)
-            often = times >= 4
+            found, times = np.unique(np.concatenate(kept), return_counts=True)
+            often, none = times >= 4, pa.array([None], pa.int64())
             kept.clear()
-            return rows(pa.array([None], pa.int64()), [None], [None], [np.stack([found[often], times[often].astype(np.uint64)]).tobytes()])
-
-        for batch in small_batches(batches):
-            sets = shingle_sets(batch.column(1), size)
-            ids = [set_id(s) for s in sets]
-            yield rows(batch.column(0), list(map(len, sets)), ids, [None] * len(sets))
-            kept.update(zip(ids, sets))
-            if sum(map(len, kept.values())) > 1 << 22:
+            return rows(none, none, none, [np.stack([found[often], times[often].astype(np.uint64)]).tobytes()])
+
+        for batch in small_batches(batches, _BATCH):
+            found, bounds = shingle_sets(batch.column(1), size)
+            yield rows(batch.column(0), pa.array(np.diff(bounds)), pa.array(set_ids(found, bounds)), [None] * batch.num_rows)
+            kept.append(found)
+            if sum(map(len, kept)) > 1 << 22:
                 yield flush()
         if kept:
             yield flush()
@@ -110,29 +114,30 @@ def needed(n: int, percent: int) -> int:
 
 def _candidates(texts: DataFrame, size: int, percent: int, common: tuple[HashSet, np.ndarray]) -> DataFrame:
     """Pairs of sets that share one of their rarest shingles and have compatible sizes."""
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    seen = sketch(texts, lambda x: shingle_sets(x, size)[0], rows=1, cells_per_byte=0.6)
+    shared = texts.sparkSession.sparkContext.broadcast((*common, seen))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, times = shared.value
-        for batch in small_batches(batches):
-            sets = {set_id(s): s for s in shingle_sets(batch.column(0), size) if len(s)}
-            if not sets:
-                continue
-            every, sizes = np.concatenate(list(sets.values())), [len(s) for s in sets.values()]
-            rank = np.zeros(len(every), np.int64)
-            some, at = often.find(every)
+        often, times, counted = shared.value
+        for batch in small_batches(batches, _BATCH):
+            found, bounds = shingle_sets(batch.column(0), size)
+            ids, first = np.unique(set_ids(found, bounds), return_index=True)  # copies post once
+            rank, chosen = counted.repeated(found).astype(np.int64), np.zeros(len(found), bool)
+            some, at = often.find(found)
             rank[some] = times[at]
-            chosen, begin = [], 0
-            for n in sizes:
-                first = n - needed(n, percent) + 1
-                own = rank[begin : begin + n]
-                # The sets are sorted by hash, so a stable sort breaks ties by hash.
-                chosen.append(every[begin : begin + n][np.argsort(own, kind="stable")[:first] if own.any() else slice(first)])
-                begin += n
-            lengths = list(map(len, chosen))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.repeat(list(sets), lengths)), pa.array(np.repeat(sizes, lengths).astype(np.int32))], ["shingle", "set_id", "n"]
-            )
+            ranked = np.concatenate(([0], np.cumsum(rank > 0)))
+            for a, b in zip(bounds[first].tolist(), bounds[first + 1].tolist()):
+                post = b - a - needed(b - a, percent) + 1 if b > a else 0
+                if ranked[b] > ranked[a]:  # a stable sort leaves equally rare shingles in the order of their hashes
+                    chosen[a + np.argsort(rank[a:b], kind="stable")[:post]] = True
+                else:
+                    chosen[a : a + post] = True
+            at = np.flatnonzero(chosen & (rank > 0))  # no other text has the rest
+            order = np.argsort(first)  # the sets in the order of the batch
+            begin, names = bounds[first[order]], ids[order]
+            owner = np.searchsorted(begin, at, "right") - 1
+            sizes = np.diff(bounds)[first[order]].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), pa.array(names[owner]), pa.array(sizes[owner])], ["shingle", "set_id", "n"])
 
     postings = texts.select("text").mapInArrow(post, "shingle long, set_id long, n int")
     # In order of size, neighbours suffice: where two of them are too different, so are all sets across that gap.
@@ -190,18 +195,19 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
             found = search(sets, second, first, percent)
             return pa.RecordBatch.from_arrays([pa.array([ids[p[i]] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             keys = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
-            rows = zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist(), shingle_sets(batch.column(5), size))
-            for now, tile, name, own in rows:
+            found, bounds = shingle_sets(batch.column(5), size)
+            real = set_ids(found, bounds).tolist()
+            for i, (now, tile, name) in enumerate(zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist())):
                 if now != key:
                     if len(ids) > 1:
                         yield close()
                     key, ids, tiles, sets = now, [], [], []
-                if set_id(own) == name:  # another row may share the document's id
+                if real[i] == name:  # another row may share the document's id
                     ids.append(name)
                     tiles.append(tile)
-                    sets.append(own)
+                    sets.append(found[bounds[i] : bounds[i + 1]])
         if len(ids) > 1:
             yield close()
 
@@ -235,7 +241,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     tasks = met.select("block", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "set_id", "first_id")
     links = _links(tasks.join(texts, F.col("first_id") == F.col("doc_id")), shingle, percent)
 
-    groups = components(links).join(sets, F.col("node") == F.col("set_id"))
+    groups = components(stored(links, "links")).join(sets, F.col("node") == F.col("set_id"))
     smallest = groups.groupBy("root").agg(F.min("first_id").alias("component"))
     linked = groups.select("set_id", "root").join(smallest, "root").select("set_id", "component")
     named = sets.join(linked, "set_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))

@@ -39,7 +39,7 @@ def _byte_characters() -> dict[str, int]:
 class PrefixCounter(Encoder):
     """For each character of a text, by how much it changes the token count of what came so far."""
 
-    kind = np.int32
+    kind = np.int16
 
     def _load(self, path: str) -> None:
         import regex
@@ -91,7 +91,7 @@ class PrefixCounter(Encoder):
         """Whether ``right`` can come after ``left`` in an encoding."""
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) > 400_000:
                 self._apart.clear()
             known = self._apart[left, right] = self._survives(left, right, float("inf"))
         return known
@@ -128,7 +128,7 @@ class PrefixCounter(Encoder):
                 else:
                     raise ValueError(f"no token ends at byte {end} of {word!r}")
                 if end <= 12:
-                    if len(known) >= 1_000_000:
+                    if len(known) >= 300_000:
                         known.clear()
                     known[word[:end]] = found
             last.append(found[0])

@@ -20,7 +20,8 @@ more windows to the exact step and changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
@@ -61,10 +62,27 @@ def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return ((hashes * np.uint64(_ROWS[row])) >> np.uint64(64 - bits)).astype(np.int64) + (row << bits)
 
 
-def repeated_cells(texts: DataFrame, size: int, most_bits: int = 29) -> tuple[np.ndarray, int]:
-    """Merge all tasks' sketches; one bit per cell counted twice or more, and the number of address bits."""
+@dataclass
+class Sketch:
+    """The merged count-min sketch: one bit per cell, set if it was counted twice or more."""
+
+    field: np.ndarray
+    bits: int
+    rows: int
+
+    def repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may have been counted twice; never wrong where it says no."""
+        out = np.ones(len(hashes), bool)
+        for row in range(self.rows):
+            cells = _cells(hashes, row, self.bits)
+            out &= (self.field[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
+        return out
+
+
+def sketch(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], rows: int, cells_per_byte: float, most_bits: int = 29) -> Sketch:
+    """Count what ``hashes`` finds in each batch of texts; merge the sketches of all tasks."""
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(most_bits, max(_SLICE, (volume // 6).bit_length()))
+    bits = min(most_bits, max(_SLICE, int(volume * cells_per_byte).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[np.ndarray] = []
@@ -76,13 +94,13 @@ def repeated_cells(texts: DataFrame, size: int, most_bits: int = 29) -> tuple[np
             # Cells counted more than once are listed twice; more makes no difference.
             low = (cells & 0xFFFF).astype("<u2")
             ends = [*first[1:].tolist(), len(cells)]
-            rows = [np.concatenate([low[a:b], low[a:b][times[a:b] > 1]]).tobytes() for a, b in zip(first.tolist(), ends)]
-            return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(rows, pa.binary())], ["slice", "cells"])
+            lists = [np.concatenate([low[a:b], low[a:b][times[a:b] > 1]]).tobytes() for a, b in zip(first.tolist(), ends)]
+            return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(lists, pa.binary())], ["slice", "cells"])
 
         for batch in small_batches(batches):
-            found = anchors(find_words(batch.column(0), BLANKS), size)[2]
-            kept += [_cells(found, row, bits) for row in range(len(_ROWS))]
-            if sum(map(len, kept)) > 1 << 23:
+            found = hashes(batch.column(0))
+            kept += [_cells(found, row, bits) for row in range(rows)]
+            if sum(map(len, kept)) > 1 << 22:
                 yield flush()
         if kept:
             yield flush()
@@ -97,33 +115,27 @@ def repeated_cells(texts: DataFrame, size: int, most_bits: int = 29) -> tuple[np
                 ordered = np.sort(cells)
                 twice[ordered[1:][ordered[1:] == ordered[:-1]]] = True
                 once[cells] = True
-        rows = [(part, np.packbits(twice).tobytes()) for part, (_, twice) in sums.items() if twice.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())], ["slice", "cells"])
+        found = [(part, np.packbits(twice).tobytes()) for part, (_, twice) in sums.items() if twice.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())], ["slice", "cells"])
 
     merged = texts.select("text").mapInArrow(count, "slice int, cells binary").repartition("slice").mapInArrow(merge, "slice int, cells binary")
-    out = np.zeros(len(_ROWS) << (bits - 3), np.uint8)
+    out = np.zeros(rows << (bits - 3), np.uint8)
     for part, raw in merged.toLocalIterator():
         at = part << (_SLICE - 3)
         out[at : at + len(raw)] = np.frombuffer(raw, np.uint8)
-    return out, bits
+    return Sketch(out, bits, rows)
 
 
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     """``doc_id, start, length``: runs of windows whose words also start earlier."""
-    field, bits = repeated_cells(texts, size)
-    shared = texts.sparkSession.sparkContext.broadcast(field)
+    counted = sketch(texts, lambda x: anchors(find_words(x, BLANKS), size)[2], rows=2, cells_per_byte=1 / 6)
+    shared = texts.sparkSession.sparkContext.broadcast(counted)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = shared.value
-
-        def repeats(hashes: np.ndarray, row: int) -> np.ndarray:
-            cells = _cells(hashes, row, bits)
-            return (twice[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
-
         for batch in small_batches(batches):
             words = find_words(batch.column(1), BLANKS)
             at, anchor, _ = anchors(words, size)
-            at = at[repeats(anchor, 0) & repeats(anchor, 1)]
+            at = at[shared.value.repeated(anchor)]
             if not at.size:
                 continue
             owner = np.searchsorted(words.bounds, at, "right") - 1

@@ -132,7 +132,7 @@ def _open_folder(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", file_tokens: int = 1 << 23) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", file_tokens: int = 1 << 22) -> DataFrame:
     """Encode all documents and write their ids under ``folder``, in ascending order of id.
 
     A file closes after ``file_tokens`` ids or with its task. Every attempt

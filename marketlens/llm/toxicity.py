@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import stored
 from marketlens.llm.words import NON_ALPHANUMERIC, HashSet, Words, find_words, small_batches, span_hashes
 
 _STEMS = range(4, 11)  # lengths in bytes; a whole word counts as a stem of its own
@@ -126,18 +127,21 @@ def _sums(frame: DataFrame, most_toxic: bool, known: HashSet | None) -> DataFram
     return found.groupBy("length", "stem").agg(F.max("name").alias("name"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most_rows: int = 20_000) -> Grammar:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 20_000) -> Grammar:
     """Learn insult stems from documents labelled 0 or 1.
 
-    About ``most_rows`` documents are used, chosen by a hash of the text. A stem
-    is taken if at least 0.9 of the documents it occurs in are toxic and if it
+    At most ``most_rows`` labels are used, chosen by a hash of the id; so few
+    can be sent to every task, and no text travels to meet its label. A stem is
+    taken if at least 0.9 of the documents it occurs in are toxic and if it
     occurs in so many that chance is no explanation, given how many stems there
     are to choose from. At most 100,000 stems, the most frequent, are candidates.
-    Rows with a null text or label are left out.
+    Rows with a null text, id or label are left out; of several labels for one
+    id the larger counts.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    n = rows.count()
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, most_rows / max(n, 1)) * (1 << 20)) + 1)
+    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    rows = stored(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts")
     toxic, total = rows.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     if not toxic or toxic == total:
         return Grammar()
