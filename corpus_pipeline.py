@@ -25,8 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the grammar learned from the labels doesn't call toxic."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    grammar = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.reject_toxic(docs, grammar)
 
 
