@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approximate, geo, prediction, quality, reports
+from marketlens.operators import approximate, features, geo, prediction, quality, reports
 from marketlens.operators.customers import spend_quartiles
 from marketlens.plans import build, maintenance
 from marketlens.plans.lineage import Lineage
@@ -203,7 +203,9 @@ def fct_order_features(spark, source_dir):
 
 
 def fct_order_features_corrected(spark, source_dir):
-    return lineage(spark, source_dir, corrected=True).fct_order_features
+    """The legacy features with the average item price as a mean; nothing else changes."""
+    lin = lineage(spark, source_dir)
+    return features.fct_order_features(lin.fct_orders, lin.stg_order_items, lin.dim_products, corrected=True)
 
 
 def fct_product_features(spark, source_dir):

@@ -47,7 +47,7 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     dlat = p2 - p1
     dlng = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
 def order_seller_distance(
@@ -88,10 +88,8 @@ def order_seller_distance(
         F.col("lng").alias("s_lng"),
     )
     joined = (
-        pairs.join(accounts, "account_id", "left")
-        .join(sellers, "seller_id", "left")
-        .join(buyer_centre, "customer_zip", "left")
-        .join(seller_centre, "seller_zip", "left")
+        pairs.join(accounts.join(buyer_centre, "customer_zip", "left"), "account_id", "left")
+        .join(sellers.join(seller_centre, "seller_zip", "left"), "seller_id", "left")
     )
     return joined.select(
         "order_id",
@@ -119,6 +117,11 @@ def delivery_distance_bands(
     orders = fct_orders.where(F.col("is_delivered")).select(
         "order_id", "actual_delivery_days", "is_late_delivery"
     )
+    # An order exported twice is one order; the longer delivery counts.
+    orders = orders.groupBy("order_id").agg(
+        F.max("actual_delivery_days").alias("actual_delivery_days"),
+        F.max("is_late_delivery").alias("is_late_delivery"),
+    )
     band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("long")
     late = F.col("is_late_delivery")
     return (

@@ -21,6 +21,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Reports that read the corrected models.
 ALWAYS_CORRECTED = frozenset({"rfm_segment_summary"})
 
+# Models whose corrected form reads the legacy models.
+CORRECTED_ALONE = frozenset({"fct_order_features"})
+
 
 def _load() -> tuple[dict[str, str], dict[str, tuple[str, ...]]]:
     sql: dict[str, str] = {}
@@ -63,7 +66,8 @@ def compose(name: str, corrected: bool = False) -> str:
         name = name[: -len("_corrected")]
 
     def variant(n: str) -> str:
-        return f"{n}_corrected" if corrected and f"{n}_corrected" in SQL else n
+        wanted = corrected and (n == name or name not in CORRECTED_ALONE)
+        return f"{n}_corrected" if wanted and f"{n}_corrected" in SQL else n
 
     def body(n: str) -> str:
         text = SQL[variant(n)]

@@ -42,7 +42,8 @@ def fct_seller_performance(
 
     Volume and revenue use every item. Delivery and review measures use only
     items of orders with a single seller (weighted by item), and undelivered
-    items stay in the late-rate denominator.
+    items stay in the late-rate denominator. The sums are made before a seller's
+    place is looked up, so a seller with many items isn't joined in one task.
     """
     orders = _order_context(
         fct_orders.where(not_canceled()),
@@ -53,12 +54,10 @@ def fct_seller_performance(
         "avg_review_score",
     )
     items = stg_items.select("order_id", "seller_id", "price", "shipping_value")
-    joined = items.join(orders, "order_id").join(stg_sellers, "seller_id")
+    joined = items.join(orders, "order_id")
     single = F.col("seller_count") == 1
     review = F.col("avg_review_score")
-    return joined.groupBy(
-        "seller_id", "seller_city", "seller_state", "order_month", "order_year"
-    ).agg(
+    monthly = joined.groupBy("seller_id", "order_month", "order_year").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("item_count"),
         *_sales_measures(),
@@ -76,6 +75,10 @@ def fct_seller_performance(
         F.count_if(single & (review >= 4)).alias("positive_review_count"),
         F.count_if(single & (review <= 2)).alias("negative_review_count"),
     )
+    places = ["seller_city", "seller_state"]
+    keys = ["seller_id", *places, "order_month", "order_year"]
+    located = monthly.join(stg_sellers.select("seller_id", *places), "seller_id")
+    return located.select(*keys, *monthly.columns[3:])
 
 
 def fct_category_performance(

@@ -116,7 +116,9 @@ def latest_order_state(orders: DataFrame, extract_rank: str | None = None) -> Da
         ),
         F.lit(0),
     )
-    latest_time = F.greatest(*[F.col(c) for c in ORDER_COLUMNS[3:]])
+    # The estimated delivery date is a forecast, not something that happened.
+    events = [c for c in ORDER_COLUMNS[3:] if c != "order_estimated_delivery_date"]
+    latest_time = F.greatest(*[F.col(c) for c in events])
     rank = F.col(extract_rank) if extract_rank else F.lit(0)
     order_key = F.struct(
         rank.alias("r"),

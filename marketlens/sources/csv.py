@@ -55,7 +55,10 @@ def read_csv_typed(
     )
     if multi_line:
         reader = reader.option("multiLine", True)
-    return reader.csv(path)
+    frame = reader.csv(path)
+    # A query of a few columns parses no others, so all are parsed once up front.
+    frame.write.format("noop").mode("overwrite").save()
+    return frame
 
 
 def read_reviews_multiline(

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
+from marketlens.session import output_folder
 
 
 def ensure_namespace(spark: SparkSession, database: str, location: str) -> None:
@@ -38,8 +36,14 @@ def replace_table(
     catalog so that later joins and aggregations on that key can skip their
     shuffle. The returned DataFrame reads the written files, so later steps
     start from the stored result instead of recomputing it.
+
+    The rows are first computed into a folder of their own under the session's
+    checkpoint folder. If that fails, the old files are still there, untouched.
     """
     spark = df.sparkSession
+    staged = output_folder(spark, "staged")
+    df.write.parquet(staged)
+    df = spark.read.schema(df.schema).parquet(staged)
     if table is None:
         df.write.mode("overwrite").format("parquet").save(path)
         return spark.read.parquet(path)
@@ -58,14 +62,3 @@ def replace_table(
         )
     writer.option("path", path).saveAsTable(name)
     return spark.table(name) if bucket_by else spark.read.parquet(path)
-
-
-def publish_marts(
-    frames: Mapping[str, DataFrame], target_dir: str, database: str | None = None
-) -> dict[str, DataFrame]:
-    """Rewrite each mart in full under ``target_dir/<name>``; returns them read back."""
-    out = {}
-    for name, df in frames.items():
-        log.info("writing mart %s", name)
-        out[name] = replace_table(df, os.path.join(target_dir, name), name, database)
-    return out
