@@ -393,7 +393,7 @@ def stream_payment_revenue_daily(spark, source_dir, output_dir=None, checkpoint_
     out, ckpt = _stream_folders(spark, "payment-revenue", output_dir, checkpoint_location)
     raw = RawTables(spark, source_dir)
     return intake.stream_payment_revenue_daily(
-        spark, raw.path("order_payments"), raw.purchase_orders, out, ckpt
+        spark, raw.path("order_payments"), raw.path("purchase_orders"), out, ckpt
     )
 
 

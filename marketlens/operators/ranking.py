@@ -21,32 +21,24 @@ def top_k_with_ties(
     value, so every row tied at the cut is kept. Rows with a NULL value are
     not ranked.
 
-    Only distinct values are ranked: values are counted per group (a partial
-    aggregate, so a heavily repeated value costs one row), the ``k`` highest
-    distinct values per group are kept (with ``row_number() <= k``, which
-    Spark limits map-side before the shuffle, or a distributed top-k when
-    there are no groups), ranks are computed over those few values, and the
-    surviving rows are found by joining back on the group and value.
+    Within groups, Spark applies the limit on the rank before the shuffle, so
+    only each partition's best rows of a group travel. Without groups, one
+    window would hold all rows: instead the distinct values are counted, a
+    distributed top-k keeps the ``k`` highest, those are ranked, and the rows are
+    found by joining back on the value.
     """
-    groups = list(group_by)
-    ranked_values = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    by_value = Window.partitionBy(*groups).orderBy(F.col(value).desc())
-    if groups:
-        best = ranked_values.withColumn("_n", F.row_number().over(by_value)).where(
-            F.col("_n") <= k
-        )
-    else:
-        # Without groups, a sorted limit runs as a distributed top-k: each
-        # partition keeps its k best values and only those are merged.
-        best = ranked_values.orderBy(F.col(value).desc()).limit(k)
+    ranked = df.where(F.col(value).isNotNull())
+    if group_by:
+        in_group = Window.partitionBy(*group_by).orderBy(F.col(value).desc())
+        best = ranked.withColumn("_rank", F.rank().over(in_group)).where(F.col("_rank") <= k)
+        return best.withColumn(rank_name, F.col("_rank").cast("long")).drop("_rank")
+    counted = ranked.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    best = counted.orderBy(F.col(value).desc()).limit(k)
+    by_value = Window.orderBy(F.col(value).desc())
     higher_rows = F.sum("_rows").over(by_value.rowsBetween(Window.unboundedPreceding, -1))
     top_values = (
         best.withColumn(rank_name, (F.coalesce(higher_rows, F.lit(0)) + 1).cast("long"))
         .where(F.col(rank_name) <= k)
-        .select(*groups, value, rank_name)
+        .select(value, rank_name)
     )
-    return df.join(top_values, [*groups, value], "inner")
+    return df.join(top_values, value)

@@ -166,8 +166,8 @@ def fct_product_reviews(
     """Star distribution per product and purchase month.
 
     Only delivered orders with exactly one item count, so an order holding two
-    units of one product is left out. The order-keyed joins run first, then
-    the product lookup.
+    units of one product is left out. Reviews are counted before a product's
+    category is looked up, so a popular product isn't joined in one task.
     """
     orders = _order_context(
         fct_orders.where(
@@ -176,15 +176,24 @@ def fct_product_reviews(
     )
     reviews = stg_reviews.select("review_id", "order_id", "review_score")
     items = stg_items.select("order_id", "product_id")
-    products = dim_products.select("product_id", "product_category_name_english")
-    joined = (
+    monthly = (
         reviews.join(orders, "order_id")
         .join(items, "order_id")
-        .join(products, "product_id")
+        .groupBy("product_id", "order_month", "order_year")
+        .agg(*star_measures())
+    )
+    # Every row of the dimension counts a product's reviews once; means and rates don't change.
+    category = ["product_id", "product_category_name_english"]
+    products = dim_products.groupBy(*category).agg(F.count(F.lit(1)).alias("dimension_rows"))
+    measures = [
+        F.col(name)
+        if name in ("avg_review_score", "positive_review_rate")
+        else (F.col(name) * F.col("dimension_rows")).alias(name)
+        for name in monthly.columns[3:]
+    ]
+    return monthly.join(products, "product_id").select(
+        *category, "order_month", "order_year", *measures
     )
-    return joined.groupBy(
-        "product_id", "product_category_name_english", "order_month", "order_year"
-    ).agg(*star_measures())
 
 
 def fct_deliveries(fct_orders: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """CSV extracts: reading with inferred or declared schemas, and writing.
 
 Times in the extracts are UTC text ``yyyy-MM-dd HH:mm:ss``. Quotes inside a
-field are doubled. Only the reviews file has quoted line breaks, and a file
+field are doubled, and a missing value is ``\\N`` or an unquoted empty field, so a
+quoted empty text stays an empty text. Only the reviews file has quoted line breaks, and a file
 read in multi-line mode cannot be split, so that mode is used for it alone.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from marketlens.sources.schemas import ORDER_REVIEWS_SCHEMA, SEED_SCHEMA
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+NULL_TEXT = "\\N"
 
 
 def _reader(spark: SparkSession, time_zone: str) -> DataFrameReader:
@@ -39,19 +41,22 @@ def read_csv_typed(
     schema: StructType,
     time_zone: str = "UTC",
     multi_line: bool = False,
+    null_text: str = NULL_TEXT,
 ) -> DataFrame:
     """Read a CSV extract against a declared schema.
 
     The header must name the schema's columns and every field must parse;
-    otherwise reading fails as a whole (no partial result). Empty fields,
-    quoted or not, read as NULL: a fully quoted extract writes NULL as
-    ``""``, so an empty text cannot be told from a missing one.
+    otherwise reading fails as a whole (no partial result). ``null_text`` and
+    unquoted empty fields read as NULL. For an extract that writes NULL as
+    ``""``, pass an empty ``null_text``; empty texts then read as NULL too.
     """
     reader = (
         _reader(spark, time_zone)
         .schema(schema)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("nullValue", null_text)
+        .option("emptyValue", "")
     )
     if multi_line:
         reader = reader.option("multiLine", True)
@@ -70,7 +75,7 @@ def read_reviews_multiline(
     """Read the reviews extract, whose quoted messages hold line breaks.
 
     Messages and titles come back byte for byte, CR LF, quotes, commas,
-    emoji and edge spaces included.
+    emoji and edge spaces included, and an empty text stays apart from a missing one.
     """
     return read_csv_typed(spark, path, schema, time_zone, multi_line=True)
 
@@ -93,6 +98,8 @@ def write_csv(df: DataFrame, path: str, time_zone: str = "UTC") -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
+        .option("nullValue", NULL_TEXT)
+        .option("emptyValue", "")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

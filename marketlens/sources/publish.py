@@ -20,6 +20,11 @@ def publish_views(frames: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def _remove_staged(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -38,7 +43,8 @@ def replace_table(
     start from the stored result instead of recomputing it.
 
     The rows are first computed into a folder of their own under the session's
-    checkpoint folder. If that fails, the old files are still there, untouched.
+    checkpoint folder. If that fails, the old files are still there, untouched. That
+    folder is removed once the table is complete.
     """
     spark = df.sparkSession
     staged = output_folder(spark, "staged")
@@ -46,6 +52,7 @@ def replace_table(
     df = spark.read.schema(df.schema).parquet(staged)
     if table is None:
         df.write.mode("overwrite").format("parquet").save(path)
+        _remove_staged(spark, staged)
         return spark.read.parquet(path)
     name = f"`{database}`.`{table}`" if database else f"`{table}`"
     writer = df.write.mode("overwrite").format("parquet")
@@ -61,4 +68,5 @@ def replace_table(
             .sortBy(bucket_by)
         )
     writer.option("path", path).saveAsTable(name)
+    _remove_staged(spark, staged)
     return spark.table(name) if bucket_by else spark.read.parquet(path)

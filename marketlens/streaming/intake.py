@@ -1,8 +1,9 @@
 """Stream aggregates over orders, reviews and payments as their files arrive.
 
-Each job reads a table folder as a file stream, keeps running counts in
-Spark's state store and rewrites the complete result table after every
-micro-batch. Progress and state live in the checkpoint location, so a job
+Each job reads a table folder as a file stream. Order and review counts are kept in
+Spark's state store, and the complete result table is rewritten after every
+micro-batch. Payments may arrive before their orders, so they are kept themselves
+and matched after each run. Progress and state live in the checkpoint location, so a job
 stopped at any point resumes where it was: every file is counted exactly
 once. The aggregates have no watermark, so a row arriving late (for an hour
 or day that was already reported) is still counted in its own bucket; the
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import local_time, round_money, round_ratio
 from marketlens.functions.calendar import LOCAL_ZONE
+from marketlens.sources.publish import replace_table
 from marketlens.sources.schemas import (
     ORDER_PAYMENTS_SCHEMA,
     ORDER_REVIEWS_SCHEMA,
@@ -76,9 +78,7 @@ def order_purchase_dates(orders: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 def payment_revenue_daily(payments: DataFrame, purchase_dates: DataFrame) -> DataFrame:
     """Matched payments and their value per order purchase date.
 
-    Payments of unknown orders drop out of the inner join. With a streaming
-    ``payments`` this is a stream-static join: each micro-batch is joined to
-    the order table as it stands, by size-based strategy like any join.
+    Payments of unknown orders drop out of the inner join.
     """
     return (
         payments.select("order_id", round_money(F.col("payment_value")).alias("v"))
@@ -100,7 +100,7 @@ def start_complete_table(
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        replace_table(batch, output_path)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -140,10 +140,29 @@ def stream_review_scores_daily(
 def stream_payment_revenue_daily(
     spark: SparkSession,
     payments_path: str,
-    orders: DataFrame,
+    orders_path: str,
     output_path: str,
     checkpoint_location: str,
 ) -> DataFrame:
-    payments = read_table_stream(spark, payments_path, ORDER_PAYMENTS_SCHEMA)
-    aggregate = payment_revenue_daily(payments, order_purchase_dates(orders))
-    return run_to_completion(aggregate, output_path, checkpoint_location)
+    """Take in the payments that arrived, then match all payments so far with the orders.
+
+    The order table is listed after the payments are in, so a payment that came
+    before its order counts as soon as a run finds the order. Payments are kept
+    beside the stream's progress by Spark's file sink, which lists each
+    micro-batch once even if it is replayed.
+    """
+    kept = f"{checkpoint_location}/payments"
+    arriving = read_table_stream(spark, payments_path, ORDER_PAYMENTS_SCHEMA).select(
+        "order_id", "payment_value"
+    )
+    query = (
+        arriving.writeStream.format("parquet")
+        .option("path", kept)
+        .option("checkpointLocation", f"{checkpoint_location}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    payments = spark.read.schema(arriving.schema).parquet(kept)
+    orders = spark.read.schema(ORDERS_SCHEMA).parquet(orders_path)
+    return replace_table(payment_revenue_daily(payments, order_purchase_dates(orders)), output_path)

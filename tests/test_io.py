@@ -24,12 +24,13 @@ def test_reviews_round_trip_byte_for_byte(spark, scratch_dir):
          ts("2022-05-20 00:00"), ts("2022-05-21 10:00")),
         (hexid(2, "f"), hexid(2, "a"), None, None, " ", ts("2022-05-20 00:00"), None),
         (hexid(2, "f"), hexid(2, "a"), None, None, " ", ts("2022-05-20 00:00"), None),
+        (hexid(3, "f"), hexid(3, "a"), 4, "", None, ts("2022-05-20 00:00"), None),
     ]
     reviews = spark.createDataFrame(rows, ORDER_REVIEWS_SCHEMA)
     path = os.path.join(scratch_dir, "order_reviews.csv")
     csv.write_csv(reviews, path)
     back = csv.read_reviews_multiline(spark, path)
-    assert back.count() == 3
+    assert back.count() == 4
     assert _same_rows(back, reviews)
 
 

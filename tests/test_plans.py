@@ -75,3 +75,14 @@ def test_bucketed_order_fact_is_joined_without_reshuffling(spark, scratch_dir):
         assert final.count("Exchange hashpartitioning(order_id") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("name", ["fct_seller_performance", "fct_product_reviews"])
+def test_scorecards_are_summed_before_the_dimension_is_joined(spark, name):
+    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # Parents come first in the plan's text.
+    assert plan.index("Join Inner") < plan.index("Aggregate")
+
+
+def test_grouped_top_k_limits_rows_before_the_shuffle(spark):
+    assert "WindowGroupLimit" in _plan(jobs.top_sellers_by_month(spark, data_dir("sf0.001")))

@@ -46,7 +46,7 @@ def test_order_intake_resumes_without_loss_or_double_count(spark, scratch_dir):
 
 def test_payment_revenue_stream_equals_batch(spark, scratch_dir):
     folder = data_dir("sf0.001")
-    orders = spark.read.parquet(os.path.join(folder, "purchase_orders.parquet"))
+    orders = os.path.join(folder, "purchase_orders.parquet")
     incoming = os.path.join(scratch_dir, "payments")
     os.makedirs(incoming)
     _write_parts(os.path.join(folder, "order_payments.parquet"), incoming, 3, range(3))
@@ -55,3 +55,21 @@ def test_payment_revenue_stream_equals_batch(spark, scratch_dir):
     )
     cols, ref = duckdb_rows(folder, compose("stream_payment_revenue_daily"))
     assert compare_rows(result.columns, result.collect(), cols, ref) == []
+
+
+def test_payments_that_precede_their_orders_are_counted_later(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    payments, orders = os.path.join(scratch_dir, "payments"), os.path.join(scratch_dir, "orders")
+    os.makedirs(payments)
+    os.makedirs(orders)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    counts = []
+    # The first run sees the first half of the payments and the last half of the orders.
+    for paid, ordered in (([0, 1], [2, 3]), ([2, 3], [0, 1]), ([], [])):
+        _write_parts(os.path.join(folder, "order_payments.parquet"), payments, 4, paid)
+        _write_parts(os.path.join(folder, "purchase_orders.parquet"), orders, 4, ordered)
+        result = intake.stream_payment_revenue_daily(spark, payments, orders, out, ckpt)
+        counts.append(sum(r.payments for r in result.collect()))
+    assert counts[0] < counts[1] == counts[2]
+    cols, ref = duckdb_rows(folder, compose("stream_payment_revenue_daily"))
+    assert compare_rows(result.columns, result.collect(), cols, ref) == []
