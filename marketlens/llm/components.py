@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import stored
@@ -30,6 +30,15 @@ def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Each edge with the smallest neighbour of ``a``.
+
+    A join instead of a window: the minimum is combined before the shuffle, and
+    the edges of a node with very many neighbours can be split over tasks.
+    """
+    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node that has an edge; the root is the component's smallest node.
 
@@ -39,14 +48,13 @@ def components(edges: DataFrame) -> DataFrame:
     the logarithm of the longest path each component is a star around its root.
     Every round is written to shared storage.
     """
-    smallest = Window.partitionBy("a")
     now = edges.where("a <> b").mapInArrow(_roots, _EDGE).distinct()
     before = None
     while True:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.select("b", F.least("a", F.min("b").over(smallest)).alias("least"), "a").where("b > a")
-        down = large.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        small = down.select("a", "b", F.min("b").over(smallest).alias("least"))
+        large = _with_least(both).where("b > a")
+        down = large.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        small = _with_least(down)
         ties = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         now = stored(ties, "components")
         state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()

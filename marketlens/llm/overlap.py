@@ -112,6 +112,27 @@ def needed(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def thin_postings(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which postings of a batch must travel, and the links (two arrays of sets) that stand for the rest.
+
+    Sizes fall into bands within which any two are compatible. Of the sets that
+    share a shingle and a band, the smallest and the largest travel; the others
+    are linked to the smallest. A set elsewhere that is compatible with one of them
+    is then also compatible with one that travels.
+    """
+    edges = [1]
+    while edges[-1] <= sizes.max(initial=0):
+        edges.append(100 * edges[-1] // percent + 1)
+    band = np.searchsorted(edges, sizes, "right")
+    order = np.lexsort((sets, sizes, band, shingles))
+    fresh = np.ones(len(order) + 1, bool)
+    fresh[1:-1] = (np.diff(shingles[order]) != 0) | (np.diff(band[order]) != 0)
+    first = order[np.flatnonzero(fresh[:-1])][np.cumsum(fresh[:-1]) - 1]
+    a, b = sets[order][~fresh[:-1]], sets[first][~fresh[:-1]]
+    _, once = np.unique(mix(a.view(np.uint64)) + b.view(np.uint64), return_index=True)
+    return order[fresh[:-1] | fresh[1:]], a[once], b[once]
+
+
 def _candidates(texts: DataFrame, size: int, percent: int, common: tuple[HashSet, np.ndarray]) -> DataFrame:
     """Pairs of sets that share one of their rarest shingles and have compatible sizes."""
     seen = sketch(texts, lambda x: shingle_sets(x, size)[0], rows=1, cells_per_byte=0.6)
@@ -137,13 +158,32 @@ def _candidates(texts: DataFrame, size: int, percent: int, common: tuple[HashSet
             begin, names = bounds[first[order]], ids[order]
             owner = np.searchsorted(begin, at, "right") - 1
             sizes = np.diff(bounds)[first[order]].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), pa.array(names[owner]), pa.array(sizes[owner])], ["shingle", "set_id", "n"])
-
-    postings = texts.select("text").mapInArrow(post, "shingle long, set_id long, n int")
+            travel, a, b = thin_postings(found[at].view(np.int64), names[owner], sizes[owner], percent)
+            none, at, owner = np.zeros(len(a), np.int32), at[travel], owner[travel]
+            columns = [(found[at].view(np.int64), a), (names[owner], a), (sizes[owner], none)]
+            linked = pa.array(np.concatenate([np.zeros(len(at), np.int64), b]), mask=np.arange(len(at) + len(b)) < len(at))
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), linked], ["shingle", "set_id", "n", "linked"])
+
+    # A row with ``linked`` is a link already found; it passes the window in a group of its own.
+    postings = texts.select("text").mapInArrow(post, "shingle long, set_id long, n int, linked long")
     # In order of size, neighbours suffice: where two of them are too different, so are all sets across that gap.
-    by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
-    pairs = postings.select(F.col("set_id").alias("a"), "n", F.lag("set_id").over(by_size).alias("b"), F.lag("n").over(by_size).alias("m"))
-    return pairs.where((F.col("a") != F.col("b")) & (100 * F.col("m") >= percent * F.col("n"))).select("a", "b").distinct()
+    by_size = Window.partitionBy("shingle", "linked").orderBy("n", "set_id")
+    pairs = postings.select(F.col("set_id").alias("a"), "n", "linked", F.lag("set_id").over(by_size).alias("b"), F.lag("n").over(by_size).alias("m"))
+    near = F.col("linked").isNotNull() | (100 * F.col("m") >= percent * F.col("n"))
+    return pairs.where(near).select("a", F.coalesce("linked", "b").alias("b")).where("a <> b").distinct()
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """``block, set_id, first_id, n`` with a ``tile``: about ``_TILE`` sets of a block that are near in size.
+
+    Only the number of sets of each size is put in order, so a block that holds
+    much of the corpus isn't sorted in one task. Sets of one size are dealt by hash.
+    """
+    sizes = members.groupBy("block", "n").agg(F.count(F.lit(1)).alias("sets"))
+    before = F.sum("sets").over(Window.partitionBy("block").orderBy("n")) - F.col("sets")
+    place = F.col("before") + F.pmod(F.xxhash64("set_id"), F.col("sets"))
+    placed = members.join(sizes.select("block", "n", "sets", before.alias("before")), ["block", "n"])
+    return placed.select("block", "set_id", "first_id", "n", F.floor(place / _TILE).cast("int").alias("tile"))
 
 
 def search(sets: list[np.ndarray], queries: list[int], targets: list[int], percent: int) -> list[tuple[int, int]]:
@@ -232,10 +272,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
 
     blocks = components(_candidates(texts, shingle, percent, _common(described)))
-    in_block = Window.partitionBy("root").orderBy("n", "set_id")
     members = blocks.join(sets, F.col("node") == F.col("set_id")).where("first_id is not null")
-    members = members.select(F.col("root").alias("block"), "set_id", "first_id", "n", F.floor((F.row_number().over(in_block) - 1) / _TILE).cast("int").alias("tile"))
-    members = stored(members, "blocks")
+    members = stored(members.select(F.col("root").alias("block"), "set_id", "first_id", "n"), "blocks")
+    members = stored(_tiles(members), "tiles")
     ranges = members.groupBy("block", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high")).withColumnRenamed("tile", "other")
     met = members.join(ranges, "block").where((percent * F.col("n") <= 100 * F.col("high")) & (percent * F.col("low") <= 100 * F.col("n")))
     tasks = met.select("block", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "set_id", "first_id")

@@ -121,6 +121,51 @@ def test_near_duplicates(docs, texts):
     assert found == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def _groups(links):
+    """Sets of what the links connect."""
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        parent[find(a)] = find(b)
+    out = {}
+    for x in list(parent):
+        out.setdefault(find(x), set()).add(x)
+    return {frozenset(g) for g in out.values() if len(g) > 1}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_thinned_postings_connect_what_all_postings_connect(percent):
+    rng = random.Random(percent)
+    rows = sorted({(rng.randrange(6), s, 1 + s * s % 90) for s in (rng.randrange(300) for _ in range(700))})
+    batches = [[r for r in rows if r[1] % 3 == k] for k in range(3)] + [[]]
+
+    def near(postings):
+        return [(a, b) for s, a, n in postings for t, b, m in postings if s == t and 100 * min(n, m) >= percent * max(n, m)]
+
+    travelled, links = [], []
+    for batch in batches:
+        columns = np.array(batch, np.int64).reshape(-1, 3).T
+        travel, a, b = overlap.thin_postings(columns[0], columns[1], columns[2], percent)
+        travelled += [batch[i] for i in travel.tolist()]
+        links += zip(a.tolist(), b.tolist())
+    assert _groups(near(travelled) + links) == _groups(near(rows))
+    assert percent == 100 or len(travelled) < len(rows)
+
+
+def test_tiles_split_a_block_by_size(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_TILE", 50)
+    members = spark.range(1000).selectExpr("7L as block", "id as set_id", "id as first_id", "cast(id % 3 as int) as n")
+    tiles = overlap._tiles(members).groupBy("tile").agg({"n": "min", "set_id": "count"}).orderBy("tile").collect()
+    assert len(tiles) == 20 and sum(r["count(set_id)"] for r in tiles) == 1000
+    assert max(r["count(set_id)"] for r in tiles) < 100
+    assert [r["min(n)"] for r in tiles] == sorted(r["min(n)"] for r in tiles)
+
+
 def test_repeated_passages(docs, texts):
     seen: set[tuple[str, ...]] = set()
     found = {r.doc_id: r for r in repeats.remove_repeats(docs, size=8).collect()}
