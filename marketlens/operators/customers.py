@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import money, round_ratio, unrounded_ratio
-from marketlens.operators.ntile import global_ntile
+from marketlens.operators.ntile import global_ntile, ntile_by_cuts
+from marketlens.session import reliable_checkpoint
 
 ADDRESS = ("customer_city", "customer_state", "customer_zip_code_prefix")
 LIFETIME_MEASURES = (
@@ -123,20 +124,14 @@ def int_customers_with_orders(
     )
 
 
-def _tie_break(corrected: bool) -> list[Column]:
-    if corrected:
-        return [F.col("customer_id").asc_nulls_first()]
-    return [
-        F.col(c).asc_nulls_first()
-        for c in ("customer_id", "customer_state", "customer_city", "customer_zip_code_prefix")
-    ]
+TIES = ("customer_id", "customer_state", "customer_city", "customer_zip_code_prefix")
 
 
 def spend_quartiles(customers_with_orders: DataFrame) -> DataFrame:
     """Exact spend quartile of every lifetime row, ties broken by person and address."""
     scored = global_ntile(
         customers_with_orders.select("customer_id", *ADDRESS, "total_spend"),
-        [F.col("total_spend").asc_nulls_first(), *_tie_break(False)],
+        [F.col(c).asc_nulls_first() for c in ("total_spend", *TIES)],
         4,
         "spend_quartile",
     )
@@ -153,21 +148,22 @@ def rfm_scores(customers_with_orders: DataFrame, corrected: bool = False) -> Dat
 
     Recency is the anchor minus the last order's date, so ranking by recency
     is ranking by that date in reverse; the ranking therefore needs no anchor,
-    which is read afterwards from the checkpointed, scored rows (one value).
-    Every column of the input is kept, so later joins read the checkpoint
-    instead of recomputing the lifetime totals.
+    which is read afterwards from the checkpointed rows (one value). The rows are
+    written once, and each ranking sorts only its own keys. Every column of the
+    input is kept, so later joins read the checkpoint instead of recomputing the
+    lifetime totals.
     """
-    ties = _tie_break(corrected)
+    rows = reliable_checkpoint(customers_with_orders)
+    ties = [F.col(c) for c in (TIES[:1] if corrected else TIES)]
     last_day = F.to_date("last_order_date")
     # Ascending recency is descending date; NULL dates stay first either way.
-    recency_order = last_day.asc_nulls_first() if corrected else last_day.desc_nulls_first()
-    scored = global_ntile(customers_with_orders, [recency_order, *ties], 4, "recency_score")
-    scored = global_ntile(
-        scored, [F.col("order_count").asc_nulls_first(), *ties], 4, "frequency_score"
-    )
-    scored = global_ntile(
-        scored, [F.col("total_spend").asc_nulls_first(), *ties], 4, "monetary_score"
-    )
+    day = F.unix_date(last_day)
+    ranked = {
+        "recency_score": day if corrected else -day,
+        "frequency_score": F.col("order_count"),
+        "monetary_score": F.col("total_spend"),
+    }
+    scored = rows.select("*", *[ntile_by_cuts(rows, [by, *ties], 4).alias(name) for name, by in ranked.items()])
     anchor = scored.agg(F.to_date(F.max("last_order_date"))).first()[0]
     return scored.withColumn(
         "recency_days",

@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import reliable_checkpoint
+from marketlens.session import output_folder, reliable_checkpoint, remove_output
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -73,3 +73,41 @@ def global_ntile(
     return indexed.withColumn(name, tile_of_position(position, total, tiles)).drop(
         "_ntile_row_id"
     )
+
+
+def ntile_by_cuts(df: DataFrame, keys: Sequence[Column], tiles: int, num_partitions: int | None = None) -> Column:
+    """``ntile(tiles)`` over ``keys``, ascending with NULLs first, as an expression on ``df``.
+
+    Only the keys are sorted. The first key of each tile is then looked up, and a
+    row's tile follows from comparing its keys with those, so wide rows neither move
+    nor get written. ``df`` is read again when the expression is used, so it should
+    be stored. The keys must order the rows strictly.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
+    ranged = df.select(key.alias("key")).repartitionByRange(parts, "key").sortWithinPartitions("key")
+    folder = output_folder(spark, "sorted-keys")
+    ranged.select("key", F.spark_partition_id().alias("part"), index.alias("at")).write.parquet(folder)
+    placed = spark.read.parquet(folder)
+
+    sizes = sorted(placed.groupBy("part").count().collect())
+    total = sum(n for _, n in sizes)
+    b, r = divmod(total, tiles)
+    first = F.lit(False)
+    for start in (t * b + min(t, r) for t in range(1, tiles)):
+        before = 0
+        for part, n in sizes:
+            if before <= start < before + n:
+                first |= (F.col("part") == part) & (F.col("at") == start - before)
+            before += n
+    cuts = placed.where(first).select("key.*").collect()
+    types = [f.dataType for f in placed.select("key.*").schema]
+    remove_output(spark, folder)
+
+    tile = F.lit(1).cast("long")
+    for cut in cuts:
+        bound = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(cut, types))])
+        tile += (key >= bound).cast("long")
+    return tile

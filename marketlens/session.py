@@ -15,6 +15,7 @@ def local_session(app_name: str = "marketlens", cores: str = "*") -> SparkSessio
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
@@ -65,3 +66,9 @@ def output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's tables under the session's shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/marketlens-{job}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_output(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`output_folder` named in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

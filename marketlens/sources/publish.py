@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import output_folder
+from marketlens.session import output_folder, remove_output
 
 
 def ensure_namespace(spark: SparkSession, database: str, location: str) -> None:
@@ -20,11 +20,6 @@ def publish_views(frames: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def _remove_staged(spark: SparkSession, folder: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def replace_table(
     df: DataFrame,
     path: str,
@@ -52,7 +47,7 @@ def replace_table(
     df = spark.read.schema(df.schema).parquet(staged)
     if table is None:
         df.write.mode("overwrite").format("parquet").save(path)
-        _remove_staged(spark, staged)
+        remove_output(spark, staged)
         return spark.read.parquet(path)
     name = f"`{database}`.`{table}`" if database else f"`{table}`"
     writer = df.write.mode("overwrite").format("parquet")
@@ -68,5 +63,5 @@ def replace_table(
             .sortBy(bucket_by)
         )
     writer.option("path", path).saveAsTable(name)
-    _remove_staged(spark, staged)
+    remove_output(spark, staged)
     return spark.table(name) if bucket_by else spark.read.parquet(path)
