@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import contamination, exact, overlap, packing, toxicity
@@ -18,9 +18,24 @@ from marketlens.llm.encoding import tokenizer_file
 from marketlens.llm.storage import stored
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _row_key(digest: Column) -> Column:
+    """Tells rows apart by id and text, as ids may be missing or shared by different texts."""
+    return F.xxhash64("doc_id", digest)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids."""
+    return docs.select(_row_key(_digest()).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ids aren't in ``dropped``, with the columns they had."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose row keys aren't in ``dropped``, with the columns they had."""
+    keys = dropped.toDF("_dropped_row_key")
+    return docs.join(keys, _row_key(_digest()) == F.col("_dropped_row_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,18 +46,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
-    return _without(docs, exact.deduplicate(docs).where("not kept"))
+    return _without(docs, exact.deduplicate(docs).where("not kept").select(_row_key(F.col("digest"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of texts linked by 0.8 of their five-word shingles, the document with the smallest id."""
-    return _without(docs, overlap.near_duplicates(docs).where("component_id <> doc_id"))
+    """Of texts linked by 0.8 of their five-word shingles, the document with the smallest row key."""
+    return _without(docs, overlap.near_duplicates(_keyed(docs)).where("component_id <> doc_id").select("doc_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark passages."""
-    found = contamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.where("n_hit > 0 and 20 * n_hit >= n_words"))
+    found = contamination.find_contamination(_keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found.where("n_hit > 0 and 20 * n_hit >= n_words").select("doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

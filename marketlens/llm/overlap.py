@@ -283,6 +283,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     groups = components(stored(links, "links")).join(sets, F.col("node") == F.col("set_id"))
     smallest = groups.groupBy("root").agg(F.min("first_id").alias("component"))
     linked = groups.select("set_id", "root").join(smallest, "root").select("set_id", "component")
-    named = sets.join(linked, "set_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
+    # Stored, so that the last join has shuffles of its own and a set of very many copies can be split over tasks.
+    named = stored(sets.join(linked, "set_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component")), "set-components")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
