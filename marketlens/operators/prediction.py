@@ -122,13 +122,16 @@ def _select_and_fit(train: DataFrame, split_at: dt.datetime, estimator, evaluato
     cut = _months_before(split_at, VALIDATION_MONTHS)
     early, validation = train.where(_before(cut)), train.where(~_before(cut))
     best, best_score = None, None
-    for columns, reg in itertools.product(FEATURE_SETS, REG_PARAMS):
-        pipeline = Pipeline(stages=[*_feature_stages(columns), estimator.copy({estimator.regParam: reg})])
-        score = evaluator.evaluate(pipeline.fit(early).transform(validation))
-        if not evaluator.isLargerBetter():
-            score = -score
-        if best_score is None or score > best_score:
-            best, best_score = (columns, reg), score
+    for columns in FEATURE_SETS:
+        # The feature steps don't depend on the regularisation, so they are fitted once per set.
+        features = Pipeline(stages=_feature_stages(columns)).fit(early)
+        ready, held_out = features.transform(early), features.transform(validation)
+        for reg in REG_PARAMS:
+            score = evaluator.evaluate(estimator.copy({estimator.regParam: reg}).fit(ready).transform(held_out))
+            if not evaluator.isLargerBetter():
+                score = -score
+            if best_score is None or score > best_score:
+                best, best_score = (columns, reg), score
     columns, reg = best
     final = Pipeline(stages=[*_feature_stages(columns), estimator.copy({estimator.regParam: reg})])
     return final.fit(train)
@@ -149,6 +152,7 @@ def late_delivery_classifier(
     estimator = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50)
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     model = _select_and_fit(train, split_at, estimator, evaluator)
+    rows.unpersist()
     return model.transform(score).select(
         "order_id",
         "is_late_delivery",
@@ -172,6 +176,7 @@ def delivery_days_regressor(
     estimator = LinearRegression(labelCol="label", featuresCol="features", maxIter=50)
     evaluator = RegressionEvaluator(labelCol="label", metricName="rmse")
     model = _select_and_fit(train, split_at, estimator, evaluator)
+    rows.unpersist()
     return model.transform(score).select(
         "order_id",
         "actual_delivery_days",
