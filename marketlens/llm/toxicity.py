@@ -8,7 +8,9 @@ before, and an insult or threat leaves its weight changed by that state. A claus
 is what lies between two punctuation marks. A document's score is the chance that
 at least one of its matched clauses is toxic.
 
-Insults are learned as stems, because languages inflect them.
+Insults are learned as stems, because languages inflect them. Copies and near
+copies of a text are one piece of evidence, however many there are: otherwise
+the ordinary words of a text that is often repeated would pass for insults.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import stored
-from marketlens.llm.words import NON_ALPHANUMERIC, HashSet, Words, find_words, small_batches, span_hashes
+from marketlens.llm.words import NON_ALPHANUMERIC, HashSet, Words, find_words, mix, shingle_hashes, small_batches, span_hashes, whole_shingles
 
 _STEMS = range(4, 11)  # lengths in bytes; a whole word counts as a stem of its own
 _WHOLE = 0
+_HASHES = 32  # of a text's signature
+_ALIKE = 0.4  # share of equal hashes from which texts are near copies
 
 #: English, German, French and Spanish words of the fixed classes.
 THREATS = "kill hurt stab shoot töten umbringen tuer frapper matar golpear"
@@ -93,13 +97,65 @@ def clause_weight(classes: list[tuple[int, float]]) -> float:
     return max(best, threat if state & _TARGET else 0.0)
 
 
+def _signatures(texts: pa.Array) -> np.ndarray:
+    """MinHash signatures of the word pairs of each text; those of two texts agree as far as their pairs do."""
+    words = find_words(texts, NON_ALPHANUMERIC, lower=True)
+    pairs = np.where(whole_shingles(words, 2), shingle_hashes(words, 2), words.hashes)
+    out = np.zeros((len(texts), _HASHES), np.uint64)
+    some = np.flatnonzero(words.counts)
+    if some.size:
+        for i, odd in enumerate(mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)):
+            out[some, i] = np.minimum.reduceat(mix(pairs * odd), words.bounds[some])
+    return out
+
+
+def near_copies(signatures: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each text the first one that it is a near copy of, perhaps through others, among those of its label."""
+    links = []
+    for i in range(0, _HASHES, 2):
+        order = np.lexsort((signatures[:, i + 1], signatures[:, i], labels))
+        a, b = order[:-1], order[1:]
+        near = (labels[a] == labels[b]) & (signatures[a, i] == signatures[b, i]) & (signatures[a, i + 1] == signatures[b, i + 1])
+        a, b = a[near], b[near]
+        alike = (signatures[a] == signatures[b]).mean(axis=1) >= _ALIKE
+        links.append((a[alike], b[alike]))
+    a, b = (np.concatenate(x) for x in zip(*links))
+    first, before = np.arange(len(labels)), None
+    while not np.array_equal(first, before):
+        before, least = first.copy(), np.minimum(first[a], first[b])
+        # The texts met so far take the smaller one too, so that long chains close fast.
+        for at in (first[a], first[b], a, b):
+            np.minimum.at(first, at, least)
+        first = first[first]
+    return first
+
+
+def _grouped(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """``rows`` with a ``family``, the first row of a group of near copies (null without any); toxic groups and all groups."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            raw = [x.tobytes() for x in _signatures(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(raw, pa.binary())], ["row", "toxic", "signature"])
+
+    found = rows.select("row", "toxic", "text").mapInArrow(sign, "row long, toxic int, signature binary").orderBy("row").toArrow()
+    row, labels = found["row"].to_numpy(), found["toxic"].to_numpy()
+    first = near_copies(np.frombuffer(b"".join(found["signature"].to_pylist()), np.uint64).reshape(-1, _HASHES), labels)
+    heads, sizes = np.unique(first, return_counts=True)
+    shared = np.isin(first, heads[sizes > 1])
+    families = rows.sparkSession.createDataFrame(list(zip(row[shared].tolist(), row[first[shared]].tolist())), "row long, family long")
+    return rows.join(F.broadcast(families), "row", "left"), int(labels[heads].sum()), len(heads)
+
+
 def _sums(frame: DataFrame, most_toxic: bool, known: HashSet | None) -> DataFrame:
-    """In how many documents of each label a stem occurs; with ``known``, of those stems only, and with their text."""
+    """In how many groups of near copies of each label a stem occurs; with ``known``, of those stems only, and with their text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = find_words(batch.column(0), NON_ALPHANUMERIC, lower=True)
             label, owners = batch.column(1).to_numpy(), words.owners()
+            # Texts without near copies are summed up here; of the others, each family's stems go on.
+            family = batch.column(2).fill_null(-1).to_numpy()
             for length in (_WHOLE, *_STEMS):
                 some, hashes = stem_hashes(words, length)
                 if known is not None:
@@ -110,21 +166,33 @@ def _sums(frame: DataFrame, most_toxic: bool, known: HashSet | None) -> DataFram
                 fresh = np.ones(len(some), bool)  # once per document
                 fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[some[1:]] != owners[some[:-1]])
                 some, hashes = some[fresh], hashes[fresh]
-                stems, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+                groups = family[owners[some]]
+                order = np.lexsort((groups, hashes))
+                some, hashes, groups = some[order], hashes[order], groups[order]
+                head = np.ones(len(some), bool)
+                head[1:] = (hashes[1:] != hashes[:-1]) | (groups[1:] != groups[:-1])
+                first, at = np.flatnonzero(head), np.cumsum(head) - 1
+                stems, groups = hashes[first], groups[first]
                 toxic = np.bincount(at, label[owners[some]], len(stems)).astype(np.int64)
-                every = np.bincount(at, minlength=len(stems))
+                clean = np.bincount(at, minlength=len(stems)) - toxic
                 names = [None] * len(stems)
                 if known is not None:
                     spans = zip(words.starts[some[first]].tolist(), words.ends[some[first]].tolist())
                     names = [words.data[a : a + length if length else b].tobytes().decode(errors="replace") for a, b in spans]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(stems), length, np.int32)), pa.array(stems.view(np.int64)), pa.array(names, pa.string()), pa.array(toxic), pa.array(every - toxic)],
-                    ["length", "stem", "name", "toxic", "clean"],
+                    [pa.array(np.full(len(stems), length, np.int32)), pa.array(stems.view(np.int64)), pa.array(groups), pa.array(names, pa.string()), pa.array(toxic), pa.array(clean)],
+                    ["length", "stem", "family", "name", "toxic", "clean"],
                 )
 
+    def found(rows: DataFrame) -> DataFrame:
+        return rows.select("text", "toxic", "family").mapInArrow(count, "length int, stem long, family long, name string, toxic long, clean long")
+
     rows = frame.where("toxic = 1") if most_toxic else frame
-    found = rows.mapInArrow(count, "length int, stem long, name string, toxic long, clean long")
-    return found.groupBy("length", "stem").agg(F.max("name").alias("name"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    copied = found(rows.where("family is not null")).groupBy("length", "stem", "family").agg(
+        F.max("name").alias("name"), F.max(F.least("toxic", F.lit(1))).alias("toxic"), F.max(F.least("clean", F.lit(1))).alias("clean")
+    )
+    both = found(rows.where("family is null")).unionByName(copied)
+    return both.groupBy("length", "stem").agg(F.max("name").alias("name"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 20_000) -> Grammar:
@@ -132,7 +200,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     At most ``most_rows`` labels are used, chosen by a hash of the id; so few
     can be sent to every task, and no text travels to meet its label. A stem is
-    taken if at least 0.9 of the documents it occurs in are toxic and if it
+    taken if at least 0.9 of the documents it occurs in are toxic, near copies
+    counted as one, and if it
     occurs in so many that chance is no explanation, given how many stems there
     are to choose from. At most 100,000 stems, the most frequent, are candidates.
     Rows with a null text, id or label are left out; of several labels for one
@@ -141,8 +210,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    rows = stored(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts")
-    toxic, total = rows.agg(F.sum("toxic"), F.count(F.lit(1))).first()
+    rows = stored(texts.join(F.broadcast(sample), "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic"), "labelled-texts")
+    rows, toxic, total = _grouped(rows)
     if not toxic or toxic == total:
         return Grammar()
     base = toxic / total

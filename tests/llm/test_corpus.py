@@ -229,6 +229,21 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert toxicity.reject_toxic(frame, grammar).columns == frame.columns
 
 
+def test_copies_of_a_toxic_text_make_no_insults_of_its_ordinary_words(spark):
+    # Invented words and an invented insult, made up for the test.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abdeiklmnorstu", k=7)) for _ in range(1500)]
+    clean = [rng.choices(words, k=30) for _ in range(200)]
+    toxic = [[*rng.choices(words, k=29), "zorgling"] for _ in range(30)]
+    edited = [[w if rng.random() > 0.05 else rng.choice(words) for w in toxic[0]] for _ in range(60)]
+    rows = [(i, " ".join(w), int(i >= 200)) for i, w in enumerate([*clean, *toxic, *[toxic[1]] * 60, *edited])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    grammar = toxicity.train(frame, frame)
+    tests = [(0, " ".join(toxic[0][:-1])), (1, " ".join(toxic[1][:-1])), (2, " ".join(clean[0][:20]) + " zorgling")]
+    scores = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(tests, "doc_id long, text string"), grammar).collect()}
+    assert scores[0] == scores[1] == 0 and scores[2] > 0.5
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200) if i != 90], "a long, b long").repartition(7)
     roots = Counter(r.root for r in components(edges).collect())
