@@ -6,7 +6,8 @@ targets, negations and verbs of reporting. The second reads the classes of one
 clause; its state remembers whether a target, a negation or reported speech came
 before, and an insult or threat leaves its weight changed by that state. A clause
 is what lies between two punctuation marks. A document's score is the chance that
-at least one of its matched clauses is toxic.
+at least one of its matched clauses is toxic, times the chance that a text of its
+length has so many matches because it is toxic: a long clean text has some by accident.
 
 Insults are learned as stems, because languages inflect them. Copies and near
 copies of a text are one piece of evidence, however many there are: otherwise
@@ -31,6 +32,9 @@ _STEMS = range(4, 11)  # lengths in bytes; a whole word counts as a stem of its
 _WHOLE = 0
 _HASHES = 32  # of a text's signature
 _ALIKE = 0.4  # share of equal hashes from which texts are near copies
+#: How evenly matches are spread over clean and over toxic texts (shapes of gamma
+#: distributions). Accidents depend on language and subject, so they vary more.
+_CLEAN_SHAPE, _TOXIC_SHAPE = 0.5, 2.0
 
 #: English, German, French and Spanish words of the fixed classes.
 THREATS = "kill hurt stab shoot töten umbringen tuer frapper matar golpear"
@@ -44,10 +48,28 @@ _CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 @dataclass
 class Grammar:
-    """Insult stems with their weights, by stem length (0: whole words)."""
+    """Insult stems with their weights, by stem length (0: whole words), and how often clauses match.
+
+    The rates are matched clauses per word of clean and of toxic texts, and
+    ``share`` is the share of toxic texts. The values here hold until labels
+    tell better ones.
+    """
 
     stems: dict[int, dict[int, float]] = field(default_factory=dict)
     names: dict[str, float] = field(default_factory=dict)
+    clean_rate: float = 1 / 20_000
+    toxic_rate: float = 1 / 50
+    share: float = 0.1
+
+    def chance_toxic(self, matches: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The chance that texts with so many matched clauses among so many words are toxic."""
+        odds = np.full(len(words), math.log(self.share / (1 - self.share)))
+        for sign, rate, shape in ((1, self.toxic_rate, _TOXIC_SHAPE), (-1, self.clean_rate, _CLEAN_SHAPE)):
+            # Negative binomial: Poisson counts whose rate varies from text to text.
+            mean = np.maximum(words, 1) * rate
+            ways = np.array([math.lgamma(k + shape) - math.lgamma(shape) for k in matches.tolist()])
+            odds += sign * (ways + shape * np.log(shape / (shape + mean)) + matches * np.log(mean / (shape + mean)))
+        return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
     def weights(self, words: Words) -> np.ndarray:
         """The weight of each word as an insult, 0 for most."""
@@ -224,13 +246,36 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         weight = (r.toxic + 0.5) / (r.toxic + r.clean + 1)
         grammar.stems.setdefault(r.length, {})[r.stem % (1 << 64)] = weight
         grammar.names[r.name + ("" if r.length == _WHOLE else "…")] = weight
+    seen = {r.toxic: r for r in _matches(rows.where("family is null or family = row"), grammar).collect()}
+    grammar.clean_rate, grammar.toxic_rate = ((seen[x].clauses + 1) / (seen[x].words + 1) for x in (0, 1))
+    grammar.toxic_rate = max(grammar.toxic_rate, grammar.clean_rate)
+    grammar.share = base
     return grammar
 
 
+def _matches(rows: DataFrame, grammar: Grammar) -> DataFrame:
+    """Matched clauses and words of all texts of each label."""
+    shared = rows.sparkSession.sparkContext.broadcast(grammar)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = find_words(batch.column(0), NON_ALPHANUMERIC, lower=True)
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(_clauses(words, shared.value)[1]), pa.array(words.counts)], ["toxic", "clauses", "words"])
+
+    found = rows.select("text", "toxic").mapInArrow(count, "toxic int, clauses long, words long")
+    return found.groupBy("toxic").agg(F.sum("clauses").alias("clauses"), F.sum("words").alias("words"))
+
+
 def _judge(texts: pa.Array, grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
     """Score and number of matched clauses of each text."""
-    fixed, kinds = _fixed()
     words = find_words(texts, NON_ALPHANUMERIC, lower=True)
+    some, count = _clauses(words, grammar)
+    return some * grammar.chance_toxic(count, words.counts), count
+
+
+def _clauses(words: Words, grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the chance that one of its matched clauses is toxic, and their number."""
+    fixed, kinds = _fixed()
     weight, owners = grammar.weights(words), words.owners()
     kind = np.zeros(len(owners), np.int64)
     some, at = fixed.find(words.hashes)
@@ -238,7 +283,7 @@ def _judge(texts: pa.Array, grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
     # Words share a clause if no mark lies between them and they share a text.
     marks = np.concatenate(([0], np.cumsum(_CLAUSE_END[words.data])))
     clause = marks[words.starts] + owners
-    clean, count = np.ones(len(texts)), np.zeros(len(texts), np.int64)
+    clean, count = np.ones(len(words.counts)), np.zeros(len(words.counts), np.int64)
     for c in np.unique(clause[(weight > 0) | (kind & _THREAT > 0)]):
         a, b = np.searchsorted(clause, [c, c + 1])
         if found := clause_weight(list(zip(kind[a:b].tolist(), weight[a:b].tolist()))):

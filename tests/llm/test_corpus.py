@@ -244,6 +244,20 @@ def test_copies_of_a_toxic_text_make_no_insults_of_its_ordinary_words(spark):
     assert scores[0] == scores[1] == 0 and scores[2] > 0.5
 
 
+def test_long_clean_texts_are_not_toxic_by_accident(spark):
+    # Invented words and an invented insult, made up for the test.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abdeiklmnorstu", k=7)) for _ in range(1500)]
+    make = lambda n, insults: " ".join(" ".join(rng.choices(words, k=9)) + (" zorgling." if i < insults else ".") for i in range(n))
+    rows = [(i, make(4, int(i % 5 == 0)), int(i % 5 == 0)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.train(frame, frame)
+    tests = spark.createDataFrame([(0, make(2000, 1)), (1, make(2000, 60)), (2, make(2, 1)), (3, make(2000, 0))], "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score(tests, grammar).collect()}
+    assert [found[i].score >= 0.5 for i in range(4)] == [False, True, True, False]
+    assert [found[i].clauses for i in range(4)] == [1, 60, 1, 0]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200) if i != 90], "a long, b long").repartition(7)
     roots = Counter(r.root for r in components(edges).collect())
