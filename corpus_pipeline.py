@@ -45,8 +45,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, the document with the largest id."""
-    return _without(docs, exact.deduplicate(docs).where("not kept").select(_row_key(F.col("digest"))))
+    """Of equal texts, the document with the largest id, and one row of it."""
+    keys = exact.deduplicate(docs).groupBy(_row_key(F.col("digest")).alias("_row_key")).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    marked = stored(keys.where("n > 1 or not kept"), "copied-rows")
+    # Only rows that share id and text with another one travel to meet it.
+    repeated = docs.withColumn("_row_key", _row_key(_digest())).join(marked.where("kept").select("_row_key"), "_row_key", "left_semi")
+    return _without(docs, marked.select("_row_key")).unionByName(repeated.dropDuplicates(["_row_key"]).drop("_row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

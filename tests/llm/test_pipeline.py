@@ -26,6 +26,13 @@ def test_a_dropped_copy_takes_no_other_text_of_its_id_along(spark, scratch_dir):
     assert _left(kept) == [(-1, "e"), (1, "c d"), (2, "a b"), (4, "")]
 
 
+def test_one_row_of_equal_texts_stays_if_they_share_an_id_or_have_none(spark, scratch_dir):
+    docs = _docs(spark, [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (None, "d"), (None, "e"), (2, None), (2, ""), (3, "f"), (3, "f"), (4, "f")])
+    kept = corpus_pipeline.drop_copies(spark, docs.repartition(3), scratch_dir)
+    assert kept.columns == docs.columns
+    assert _left(kept) == [(-1, "d"), (-1, "e"), (1, "a b"), (1, "c"), (2, ""), (4, "f")]
+
+
 def test_one_of_each_near_duplicate_group_stays(spark, scratch_dir, long_text):
     docs = _docs(spark, [(1, long_text), (1, "other words stay here now"), (None, long_text + " more"), (5, None), (5, "")])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
