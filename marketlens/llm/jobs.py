@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, exact, language, licences, overlap, packing, prefixcounts, repeats, tokenfiles, toxicity
+from marketlens.llm import contamination, exact, language, licences, overlap, packing, phrases, prefixcounts, repeats, tokenfiles, toxicity
 from marketlens.llm.encoding import tokenizer_file
 from marketlens.session import output_folder
 
@@ -102,3 +102,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 or more of their four-word shingles."""
     return overlap.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words hold together most firmly."""
+    found = phrases.common_phrases(_table(spark, folder, "documents"))
+    return found.select("lang", "rank", "phrase", F.col("together").alias("a"), F.col("first").alias("l"), F.col("second").alias("r"), F.col("words").alias("n"), "score")
