@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, exact, language, licences, overlap, packing, phrases, prefixcounts, repeats, tokenfiles, toxicity
+from marketlens.llm import contamination, exact, language, licences, overlap, packing, phrases, prefixcounts, repeats, tokenfiles, toxicity, whitening
 from marketlens.llm.encoding import tokenizer_file
 from marketlens.session import output_folder
 
@@ -108,3 +108,21 @@ def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of every language whose words hold together most firmly."""
     found = phrases.common_phrases(_table(spark, folder, "documents"))
     return found.select("lang", "rank", "phrase", F.col("together").alias("a"), F.col("first").alias("l"), F.col("second").alias("r"), F.col("words").alias("n"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 leading components, scaled to equal spread.
+
+    ``deviation`` is null where it passes the range of a long.
+    """
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    return whitening.whiten(vectors, model).select(
+        "vec_id",
+        "component",
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        "explained",
+        F.lit(model.identity_error).alias("identity_error"),
+    )
