@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, exact, language, licences, overlap, packing, phrases, prefixcounts, repeats, tokenfiles, toxicity, whitening
+from marketlens.llm import contamination, exact, language, licences, mixing, overlap, packing, phrases, prefixcounts, repeats, tokenfiles, toxicity, whitening
 from marketlens.llm.encoding import tokenizer_file
 from marketlens.session import output_folder
 
@@ -126,3 +126,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "explained",
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    found = mixing.mix_sources(_table(spark, folder, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
