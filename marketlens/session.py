@@ -69,6 +69,6 @@ def output_folder(spark: SparkSession, job: str) -> str:
 
 
 def remove_output(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that :func:`output_folder` named in this run."""
+    """Remove a folder that the caller made in this run."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

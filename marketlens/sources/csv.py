@@ -46,10 +46,29 @@ def read_csv_typed(
     """Read a CSV extract against a declared schema.
 
     The header must name the schema's columns and every field must parse;
-    otherwise reading fails as a whole (no partial result). ``null_text`` and
+    otherwise reading fails as a whole (no partial result). To be sure of that for a
+    query of any columns, the file is parsed once up front; a load that writes
+    all columns parses them anyway and takes :func:`csv_extract`. ``null_text`` and
     unquoted empty fields read as NULL. For an extract that writes NULL as
     ``""``, pass an empty ``null_text``; empty texts then read as NULL too.
     """
+    frame = csv_extract(spark, path, schema, time_zone, multi_line, null_text)
+    frame.write.format("noop").mode("overwrite").save()
+    return frame
+
+
+def csv_extract(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    time_zone: str = "UTC",
+    multi_line: bool = False,
+    null_text: str = NULL_TEXT,
+) -> DataFrame:
+    """A CSV extract as :func:`read_csv_typed` reads it, not parsed yet.
+
+    A malformed field fails the job that reads its column, so write all columns to check all.
+    """
     reader = (
         _reader(spark, time_zone)
         .schema(schema)
@@ -60,10 +79,7 @@ def read_csv_typed(
     )
     if multi_line:
         reader = reader.option("multiLine", True)
-    frame = reader.csv(path)
-    # A query of a few columns parses no others, so all are parsed once up front.
-    frame.write.format("noop").mode("overwrite").save()
-    return frame
+    return reader.csv(path)
 
 
 def read_reviews_multiline(

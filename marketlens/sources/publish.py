@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from marketlens.session import output_folder, remove_output
+from marketlens.session import remove_output
+from marketlens.sources.versions import new_version, switch
 
 
 def ensure_namespace(spark: SparkSession, database: str, location: str) -> None:
@@ -27,41 +28,71 @@ def replace_table(
     database: str | None = None,
     bucket_by: str | None = None,
     buckets: int | None = None,
+    keep: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing what was there, and read it back.
-
-    With ``table``, the files are also registered as ``database.table`` in
-    the catalog. With ``bucket_by`` (which needs ``table``), rows are hashed
-    into ``buckets`` files per key, and the table is read back through the
-    catalog so that later joins and aggregations on that key can skip their
-    shuffle. The returned DataFrame reads the written files, so later steps
-    start from the stored result instead of recomputing it.
-
-    The rows are first computed into a folder of their own under the session's
-    checkpoint folder. If that fails, the old files are still there, untouched. That
-    folder is removed once the table is complete.
+    """Store ``df`` as the new version of the table at ``path``, and read it back.
+
+    The rows are written once, beside the version that is there. Only then are readers
+    switched over, so whenever this stops, they find the old table or the new one, whole.
+    Read the table with :func:`marketlens.sources.versions.read_table` or, with ``table``,
+    as ``database.table`` from the catalog. A catalog table whose columns or buckets
+    change has to be created anew, so its name is missing for a moment.
+
+    With ``bucket_by`` (which needs ``table``), rows are hashed into ``buckets`` files
+    per key, and the table is read back through the catalog so that later joins and
+    aggregations on that key can skip their shuffle. With ``keep``, only that many of the versions
+    that this process wrote to ``path`` stay; it is for tables that are replaced again and again.
     """
-    spark = df.sparkSession
-    staged = output_folder(spark, "staged")
-    df.write.parquet(staged)
-    df = spark.read.schema(df.schema).parquet(staged)
-    if table is None:
-        df.write.mode("overwrite").format("parquet").save(path)
-        remove_output(spark, staged)
-        return spark.read.parquet(path)
-    name = f"`{database}`.`{table}`" if database else f"`{table}`"
-    writer = df.write.mode("overwrite").format("parquet")
-    if bucket_by:
-        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Hash-partitioning on the bucket key uses the same hash as bucketing,
-        # so each writer task holds one bucket and writes one file.
-        writer = (
-            df.repartition(count, bucket_by)
-            .write.mode("overwrite")
-            .format("parquet")
-            .bucketBy(count, bucket_by)
-            .sortBy(bucket_by)
-        )
-    writer.option("path", path).saveAsTable(name)
-    remove_output(spark, staged)
-    return spark.table(name) if bucket_by else spark.read.parquet(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    version = new_version()
+    folder = f"{path}/{version}"
+    try:
+        if table is None:
+            df.write.parquet(folder)
+        else:
+            name = f"`{database}`.`{table}`" if database else f"`{table}`"
+            draft = name[:-1] + "_" + version.replace("-", "_") + "`"
+            _bucketed(df, bucket_by, buckets).option("path", folder).saveAsTable(draft)
+    except Exception:
+        remove_output(spark, folder)  # what this call had written of the new version
+        raise
+    switch(spark, path, [version])
+    if table is not None:
+        _rename_table(spark, draft, name, folder)
+    if keep is not None:
+        own = _written.setdefault(path, [])
+        own.append(folder)
+        while len(own) > keep:
+            remove_output(spark, own.pop(0))
+    return spark.table(name) if bucket_by else spark.read.schema(df.schema).parquet(folder)
+
+
+_written: dict[str, list[str]] = {}  # folders of the versions that this process wrote, by table
+
+
+def _bucketed(df: DataFrame, key: str | None, buckets: int | None) -> DataFrameWriter:
+    if key is None:
+        return df.write.format("parquet")
+    count = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hash-partitioning on the bucket key uses the same hash as bucketing,
+    # so each writer task holds one bucket and writes one file.
+    return df.repartition(count, key).write.format("parquet").bucketBy(count, key).sortBy(key)
+
+
+def _layout(spark: SparkSession, name: str) -> list[tuple]:
+    """Columns and buckets of a catalog table."""
+    columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
+    told = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name in ('Num Buckets', 'Bucket Columns', 'Sort Columns')")
+    return columns + sorted((r.col_name, r.data_type) for r in told.collect())
+
+
+def _rename_table(spark: SparkSession, draft: str, name: str, folder: str) -> None:
+    """Make ``name`` show what the catalog table ``draft`` shows; the files stay where they are."""
+    place = folder.replace("\\", "\\\\").replace("'", "\\'")
+    if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, draft):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} LIKE {draft} LOCATION '{place}'")
+    spark.sql(f"DROP TABLE {draft}")
+    spark.catalog.refreshTable(name)

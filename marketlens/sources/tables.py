@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.sources.schemas import RAW_SCHEMAS, SEED_SCHEMA
+from marketlens.sources.versions import read_table
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -22,7 +23,8 @@ class RawTables:
     """The raw Parquet tables of one folder, read lazily with declared schemas.
 
     ``path_format`` locates a table from the folder and its name; the default
-    expects ``<folder>/<name>.parquet``.
+    expects ``<folder>/<name>.parquet``. Tables that were loaded with
+    :func:`marketlens.sources.ingest.ingest_raw_tables` are found with ``"{folder}/{name}"``.
     """
 
     def __init__(
@@ -45,8 +47,8 @@ class RawTables:
         """
         schema = SEED_SCHEMA if name == "marketing_spend" else RAW_SCHEMAS.get(name)
         if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
+            return read_table(self.spark, self.path(name))
+        return conform(read_table(self.spark, self.path(name), schema), schema)
 
     @cached_property
     def purchase_orders(self) -> DataFrame:

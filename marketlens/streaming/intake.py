@@ -25,6 +25,7 @@ from marketlens.sources.schemas import (
     ORDER_REVIEWS_SCHEMA,
     ORDERS_SCHEMA,
 )
+from marketlens.sources.versions import read_table
 
 
 def read_table_stream(
@@ -100,7 +101,7 @@ def start_complete_table(
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        replace_table(batch, output_path)
+        replace_table(batch, output_path, keep=2)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -120,7 +121,7 @@ def run_to_completion(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return aggregate.sparkSession.read.parquet(output_path)
+    return read_table(aggregate.sparkSession, output_path)
 
 
 def stream_order_intake_hourly(

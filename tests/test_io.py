@@ -10,6 +10,7 @@ from fixtures import customer, hexid, order, ts, write_tables
 from marketlens.sources import csv, ingest
 from marketlens.sources.schemas import CUSTOMERS_SCHEMA, ORDER_REVIEWS_SCHEMA, ORDERS_SCHEMA
 from marketlens.sources.tables import RawTables
+from marketlens.sources.versions import read_table
 from support import data_dir
 
 
@@ -94,7 +95,7 @@ def test_ingest_skips_missing_files_and_replaces_tables(spark, scratch_dir):
     csv.write_csv(tables.purchase_orders.union(tables.purchase_orders), os.path.join(newer, "purchase_orders.csv"))
     again = dict(ingest.ingest_raw_tables(spark, newer, target, database="test_raw").collect())
     assert again == {"purchase_orders": 2}
-    assert spark.read.parquet(os.path.join(target, "customers")).count() == 1
+    assert read_table(spark, os.path.join(target, "customers")).count() == 1
     assert spark.table("test_raw.purchase_orders").count() == 2
     assert set(CUSTOMERS_SCHEMA.fieldNames()) == set(spark.table("test_raw.customers").columns)
 

@@ -9,6 +9,7 @@ import pandas as pd
 from fixtures import customer, hexid, order, write_tables
 from marketlens import jobs
 from marketlens.plans.maintenance import merge_order_extracts, STATUS_PROGRESS
+from marketlens.sources.versions import read_table
 from support import data_dir
 
 
@@ -21,7 +22,7 @@ def test_deduplicate_counts_and_writes_distinct_rows(spark, scratch_dir):
         table = pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
         assert rows_in == len(table)
         assert rows_out == len(table.astype(str).drop_duplicates())
-        assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == rows_out
+        assert read_table(spark, os.path.join(scratch_dir, name)).count() == rows_out
     assert report["customers"][0] == report["customers"][1]
 
 
@@ -45,7 +46,7 @@ def test_quarantine_splits_every_row_once(spark, scratch_dir):
         (hexid(2, "a"), "lost"): ["invalid_order_status", "null_customer_id"],
         (hexid(3, "a"), None): ["null_order_status", "unknown_customer_id"],
     }
-    clean = spark.read.parquet(os.path.join(target, "clean"))
+    clean = read_table(spark, os.path.join(target, "clean"))
     assert [r.order_id for r in clean.collect()] == [hexid(4, "a")]
 
 
@@ -79,8 +80,9 @@ def test_merge_matches_brute_force_on_raw_orders(spark):
     merged = merge_order_extracts(half, orders).toPandas()
     assert merged.order_id.is_unique
     # Brute force: every order of the newer extract takes its most advanced row.
+    # The estimated delivery date is a forecast, so it says nothing about progress.
     raw = orders.toPandas()
-    times = [c for c in raw.columns if c not in ("order_id", "customer_id", "order_status")]
+    times = [c for c in raw.columns if c not in ("order_id", "customer_id", "order_status", "order_estimated_delivery_date")]
     raw["latest"] = raw[times].max(axis=1)
     raw["progress"] = raw.order_status.map(STATUS_PROGRESS).fillna(0)
     best = raw.sort_values(["latest", "progress"]).groupby("order_id").tail(1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans import build
+from marketlens.sources.versions import read_table
 from support import data_dir
 
 
@@ -33,5 +34,5 @@ def test_rebuild_after_a_stop_equals_each_job(spark, scratch_dir, monkeypatch):
     counts = jobs.build_all_marts(spark, folder, scratch_dir).collect()
     assert len(counts) == 15
     for name, _rows in counts:
-        stored = spark.read.parquet(os.path.join(scratch_dir, name))
+        stored = read_table(spark, os.path.join(scratch_dir, name))
         assert _content(stored) == _content(getattr(jobs, name)(spark, folder)), name
