@@ -15,9 +15,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approximate, features, geo, prediction, quality, reports
+from marketlens.operators import approximate, baskets, customers, features, geo, marketing, prediction, quality, reports
 from marketlens.operators.customers import spend_quartiles
-from marketlens.plans import build, maintenance
+from marketlens.plans import build, maintenance, refresh
 from marketlens.plans.lineage import Lineage
 from marketlens.session import output_folder, use_utc
 from marketlens.sources import ingest
@@ -25,6 +25,7 @@ from marketlens.sources.tables import RawTables
 from marketlens.streaming import intake
 
 FRESHNESS_AS_OF = dt.datetime(2023, 9, 15, tzinfo=dt.timezone.utc)
+SNAPSHOT_AS_OF = dt.datetime(2023, 3, 1)
 
 
 def lineage(spark: SparkSession, source_dir: str, corrected: bool = False) -> Lineage:
@@ -315,6 +316,38 @@ def cohort_retention(spark, source_dir):
     return reports.cohort_retention(lineage(spark, source_dir).fct_orders)
 
 
+def seller_cohort_retention(spark, source_dir):
+    lin = lineage(spark, source_dir)
+    return reports.seller_cohort_retention(lin.stg_order_items, lin.stg_orders, lin.stg_sellers)
+
+
+def review_text_quality(spark, source_dir):
+    return reports.review_text_quality(raw_tables(spark, source_dir)["order_reviews"])
+
+
+def channel_acquisition_cost(spark, source_dir):
+    """Monthly acquisition cost per marketing channel."""
+    use_utc(spark)
+    raw = RawTables(spark, source_dir)
+    return marketing.channel_acquisition_cost(raw.purchase_orders, raw.customers, raw.read("marketing_touches"), raw.marketing_spend)
+
+
+def products_bought_together(spark, source_dir):
+    tables = raw_tables(spark, source_dir)
+    return baskets.products_bought_together(tables["order_items"], tables["purchase_orders"])
+
+
+def customer_address_history(spark, source_dir):
+    lin = lineage(spark, source_dir)
+    return customers.customer_address_history(lin.stg_orders, lin.stg_customers)
+
+
+def customer_churn_snapshot(spark, source_dir, as_of: dt.datetime = SNAPSHOT_AS_OF):
+    """Churn features of each person at the local time ``as_of``."""
+    lin = lineage(spark, source_dir)
+    return features.customer_churn_snapshot(lin.stg_orders, lin.stg_customers, lin.stg_order_payments, lin.stg_order_reviews, as_of)
+
+
 # Source checks
 def check_unique_keys(spark, source_dir):
     return quality.unique_key_report(raw_tables(spark, source_dir))
@@ -411,6 +444,12 @@ def build_all_marts(spark, source_dir, target_dir=None):
     return build.build_all_marts(RawTables(spark, source_dir), target)
 
 
+def refresh_revenue_by_month(spark, source_dir, target_dir=None):
+    """Bring the stored revenue table at ``target_dir`` up to date, rewriting changed months only."""
+    target = target_dir or output_folder(spark, "revenue")
+    return refresh.refresh_revenue_by_month(fct_revenue(spark, source_dir), target)
+
+
 def deduplicate_raw_extracts(spark, source_dir, target_dir=None):
     target = target_dir or output_folder(spark, "deduplicated")
     return maintenance.deduplicate_raw_extracts(raw_tables(spark, source_dir), target)

@@ -18,7 +18,7 @@ known faults, and ``corrected=True`` for the intended result:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import money, round_ratio, unrounded_ratio
@@ -240,3 +240,31 @@ def dim_customers(scores: DataFrame, corrected: bool = False) -> DataFrame:
         .join(right, F.col("customer_id") == F.col("scored_customer_id"), "left")
         .select("customer_id", *ADDRESS, segment(False).alias("customer_segment"))
     )
+
+
+def customer_address_history(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Each person's ZIP prefixes over time, as periods that follow one another without gaps.
+
+    A period is a run of purchases with the same prefix (a null one is a value of its own)
+    and ends where the next begins. Of purchases at the same time, the one with the greatest order id, then account
+    id, counts.
+
+    Purchases that change nothing within their month are dropped first. What
+    is left of a person is a few rows per month, so one who buys very often makes no large
+    group when the months are put in line.
+    """
+    person, at, zip_code = F.col("customer_unique_id"), F.col("order_purchase_timestamp"), "customer_zip_code_prefix"
+    accounts = stg_customers.select(F.col("customer_id").alias("account"), person.alias("customer_id"), zip_code)
+    bought = stg_orders.select(F.col("customer_id").alias("account"), "order_id", at.alias("valid_from")).join(accounts, "account")
+    by_month = bought.withColumn("month", F.trunc("valid_from", "month")).repartition("customer_id", "month")
+    single = by_month.groupBy("customer_id", "month", "valid_from").agg(F.max_by(zip_code, F.struct("order_id", "account")).alias(zip_code))
+
+    def changes(rows: DataFrame, *group: str) -> DataFrame:
+        line = Window.partitionBy(*group).orderBy("valid_from")
+        before = F.lag(F.struct(zip_code)).over(line)
+        marked = rows.withColumn("before", before)
+        return marked.where(F.col("before").isNull() | ~F.col(zip_code).eqNullSafe(F.col("before")[zip_code])).drop("before")
+
+    runs = changes(changes(single, "customer_id", "month"), "customer_id")
+    valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return runs.select("customer_id", zip_code, "valid_from", valid_to.alias("valid_to")).withColumn("is_current", F.col("valid_to").isNull())

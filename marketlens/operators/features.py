@@ -1,12 +1,14 @@
 """Feature tables for churn, lifetime value, delivery delay and product models.
 
-These marts only prepare features. Nothing is cut off at a point in time:
-later reviews, deliveries and the global recency anchor all enter, so the
-customer features are not free of leakage.
+These tables only prepare features. In the marts nothing is cut off at a point in
+time: later reviews, deliveries and the global recency anchor all enter, so their
+customer features are not free of leakage. ``customer_churn_snapshot`` is.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -259,3 +261,43 @@ def fct_product_features(
             "avg_positive_review_rate",
         )
     )
+
+
+def customer_churn_snapshot(
+    stg_orders: DataFrame,
+    stg_customers: DataFrame,
+    stg_payments: DataFrame,
+    stg_reviews: DataFrame,
+    as_of: dt.datetime,
+    horizon_days: int = 180,
+) -> DataFrame:
+    """What was known of each buyer at the local time ``as_of``, and whether they bought again within ``horizon_days``.
+
+    One row per person with an order before ``as_of``. Later purchases, deliveries and
+    answers to reviews change ``bought_again`` and nothing else, so a model can learn from these rows
+    without seeing the future. An order that stands several times counts once, with its earliest purchase.
+    """
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    late = (F.col("order_delivered_customer_date") < now) & (
+        F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    )
+    accounts = stg_customers.select("customer_id", F.col("customer_unique_id").alias("person"))
+    orders = (
+        stg_orders.join(accounts, "customer_id")
+        .groupBy("order_id", "person")
+        .agg(F.min("order_purchase_timestamp").alias("bought_at"), F.coalesce(F.bool_or(late), F.lit(False)).alias("late"))
+    )
+    payments = stg_payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    reviews = stg_reviews.where(F.col("review_answer_timestamp") < now).groupBy("order_id").agg(
+        F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_count")
+    )
+    past = F.col("bought_at") < now
+    known = orders.join(payments, "order_id", "left").join(reviews, "order_id", "left").groupBy(F.col("person").alias("customer_id")).agg(
+        F.count_if(past).alias("order_count"),
+        F.datediff(F.to_date(now), F.to_date(F.max(F.when(past, F.col("bought_at"))))).cast("long").alias("recency_days"),
+        money(F.sum(F.when(past, F.col("paid")))).alias("total_spend"),
+        F.count_if(past & F.col("late")).alias("late_delivery_count"),
+        round_ratio(F.sum(F.when(past, F.col("score_sum"))), F.sum(F.when(past, F.col("score_count"))), 2).alias("avg_review_score"),
+        F.bool_or(~past & (F.col("bought_at") < now + F.make_dt_interval(F.lit(horizon_days)))).alias("bought_again"),
+    )
+    return known.where(F.col("order_count") > 0)

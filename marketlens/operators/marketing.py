@@ -1,11 +1,12 @@
-"""Customer acquisition cost and payback per first-order month."""
+"""Customer acquisition cost and payback per first-order month, overall and per channel."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import exact_mean, month_start, round_ratio
+from marketlens.functions import exact_mean, local_time, month_start, round_ratio
+from marketlens.functions.calendar import LOCAL_ZONE
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -81,3 +82,52 @@ def fct_cac_payback(
             spend, count * F.col("avg_first_order_value"), 2, den_scale=2
         ).alias("cac_payback_months"),
     )
+
+
+def first_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``person, purchased_at``: the earliest purchase of each person, as a UTC instant.
+
+    Orders of unknown accounts are left out.
+    """
+    accounts = customers.select("customer_id", F.col("customer_unique_id").alias("person"))
+    bought = orders.select("customer_id", F.col("order_purchase_timestamp").alias("purchased_at")).join(accounts, "customer_id")
+    return bought.where(F.col("person").isNotNull()).groupBy("person").agg(F.min("purchased_at").alias("purchased_at"))
+
+
+def latest_touch(buyers: DataFrame, touches: DataFrame) -> DataFrame:
+    """``buyers`` (``person, purchased_at``) with the ``channel`` of the latest visit up to the purchase.
+
+    Of visits at the same time the one with the greatest id counts; visits without a person,
+    channel or time don't. The visits of a person are reduced to one before the buyers take their
+    result, so one with very many visits makes no large group, and Spark can split that join.
+    """
+    usable = touches.dropna(subset=["customer_unique_id", "channel", "touched_at"]).select(
+        F.col("customer_unique_id").alias("person"), "channel", "touched_at", "touch_id"
+    )
+    before = usable.join(buyers, "person").where(F.col("touched_at") <= F.col("purchased_at"))
+    latest = before.groupBy("person").agg(F.max_by("channel", F.struct("touched_at", "touch_id")).alias("channel"))
+    return buyers.join(latest, "person", "left")
+
+
+def channel_acquisition_cost(
+    orders: DataFrame, customers: DataFrame, touches: DataFrame, marketing_spend: DataFrame, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Monthly cost of a new customer per marketing channel.
+
+    A person is new with their first purchase and belongs to the channel of the last
+    visit before it; persons without any form a group of their own, with a null channel.
+    Takes raw tables, as visits and purchases are compared as instants.
+    """
+    new = latest_touch(first_orders(orders, customers), touches)
+    month = month_start(local_time(F.col("purchased_at"), zone))
+    counts = new.groupBy(month.alias("order_month"), "channel").agg(F.count(F.lit(1)).alias("new_customer_count"))
+    spend = marketing_spend.groupBy(F.to_date("month", "yyyy-MM").alias("order_month"), "channel").agg(
+        F.sum("spend_brl").cast("long").alias("spend_brl")
+    )
+    return counts.join(spend, ["order_month", "channel"], "left").select(
+        "order_month",
+        "channel",
+        "new_customer_count",
+        "spend_brl",
+        round_ratio(F.col("spend_brl"), F.col("new_customer_count"), 2, as_type=MONEY_TYPE).alias("cac_brl"),
+    )

@@ -306,3 +306,37 @@ def cohort_retention(fct_orders: DataFrame) -> DataFrame:
         "cohort_size",
         round_ratio(F.col("active_persons"), F.col("cohort_size"), 4).alias("retention"),
     )
+
+
+def seller_cohort_retention(stg_items: DataFrame, stg_orders: DataFrame, stg_sellers: DataFrame) -> DataFrame:
+    """Sellers of each first-sale month still selling in each later month.
+
+    Only items of known sellers count, and only in orders that aren't canceled. Items
+    and orders are reduced to one row per order and seller, and per order and month, before
+    they meet, so repeated rows and a seller with a large share of them cost little.
+    """
+    months = stg_orders.where(not_canceled()).select("order_id", month_start(F.col("order_purchase_timestamp")).alias("order_purchase_timestamp"))
+    sold = stg_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    sales = sold.join(months.distinct(), "order_id").select("seller_id", "order_purchase_timestamp").distinct()
+    known = sales.join(stg_sellers.select("seller_id"), "seller_id", "left_semi")
+    retained = cohort_retention(known.withColumnRenamed("seller_id", "customer_id"))
+    return retained.withColumnRenamed("active_persons", "active_sellers")
+
+
+def review_text_quality(order_reviews: DataFrame) -> DataFrame:
+    """Per review score: how many reviews carry a comment, how long comments are and how many shout.
+
+    A message of blanks and line breaks only is no comment. A comment shouts if it has
+    upper-case letters and no lower-case ones, in any script. Lengths count code points.
+    """
+    message = F.col("review_comment_message")
+    comment = F.when(message.rlike("[^ \\t\\r\\n]"), message)
+    shouted = comment.rlike("\\p{Lu}") & ~comment.rlike("\\p{Ll}")
+    comments = F.count("comment")
+    return order_reviews.select("review_score", comment.alias("comment"), shouted.alias("shouted")).groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        comments.alias("comments"),
+        round_ratio(comments, F.count(F.lit(1)), 4).alias("comment_share"),
+        exact_mean(F.length("comment"), 2).alias("avg_comment_length"),
+        round_ratio(F.count_if("shouted"), comments, 4).alias("shouted_share"),
+    )

@@ -20,6 +20,7 @@ RAW_VIEWS = (
     "geolocation",
     "product_category_name_translation",
     "marketing_spend",
+    "marketing_touches",
 )
 
 
