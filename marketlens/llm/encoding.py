@@ -80,7 +80,7 @@ class Encoder:
 
     kind = np.uint32
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str, most: int = 500_000) -> None:
         self._load(path)
         self._most = most
         self._forget()

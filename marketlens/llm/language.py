@@ -1,7 +1,7 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 The filter is a set of Bloom filters laid side by side: position ``i`` holds one
-bit per language, so one look-up tells which languages know an n-gram. An n-gram
+bit per language, in as many 64-bit words as the languages need, so one look-up tells which languages know an n-gram. An n-gram
 counts for a language if all its positions have the language's bit. A text's hits
 are summed up per language, the hits that chance alone would give are taken off,
 and the language with the largest share wins.
@@ -13,7 +13,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +51,28 @@ def letter_trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class NgramFilter:
-    """``cells[i]`` has bit ``j`` set if an n-gram of language ``j`` falls there."""
+    """``cells[i, j // 64]`` has bit ``j % 64`` set if an n-gram of language ``j`` falls there."""
 
     languages: list[str]
     cells: np.ndarray
 
+    @cached_property
+    def chances(self) -> list[float]:
+        """How often an n-gram that no language has is found in each."""
+        return [float(self.bit(self.cells, j).mean()) ** len(_SEEDS) for j in range(len(self.languages))]
+
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, members: np.ndarray, bits: int = 20) -> NgramFilter:
-        """``members[i]`` has bit ``j`` set if ``grams[i]`` belongs to language ``j``."""
-        cells = np.zeros(1 << bits, np.uint64)
-        out = cls(languages, cells)
+        """``grams[i]`` belongs to the language with index ``members[i]``; an n-gram may stand several times."""
+        out = cls(languages, np.zeros((1 << bits, -(-len(languages) // 64)), np.uint64))
         for seed in _SEEDS:
-            np.bitwise_or.at(cells, out._at(grams, seed), members)
+            np.bitwise_or.at(out.cells, (out._at(grams, seed), members // 64), np.uint64(1) << (members % 64).astype(np.uint64))
         return out
 
+    def bit(self, words: np.ndarray, language: int) -> np.ndarray:
+        """A language's bit in each row of mask words."""
+        return (words[:, language // 64] >> np.uint64(language % 64)) & np.uint64(1)
+
     def _at(self, grams: np.ndarray, seed: int) -> np.ndarray:
         return ((grams * np.uint64(2 * seed + 1)) >> np.uint64(65 - len(self.cells).bit_length())).astype(np.int64)
 
@@ -80,30 +88,32 @@ class NgramFilter:
         total, found = np.bincount(owners, minlength=texts), self.members(grams)
         out = np.zeros((texts, len(self.languages)))
         for j in range(len(self.languages)):
-            bit = (found >> np.uint64(j)) & np.uint64(1)
-            hits = np.bincount(owners, bit, texts)
-            chance = float(((self.cells >> np.uint64(j)) & np.uint64(1)).mean()) ** len(_SEEDS)
+            hits = np.bincount(owners, self.bit(found, j), texts)
+            chance = self.chances[j]
             out[:, j] = np.clip((hits / np.maximum(total, 1) - chance) / max(1 - chance, 1e-9), 0, 1)
         return out, total
 
 
-def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", most_rows: int = 20_000) -> NgramFilter:
+def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", most_texts: int = 5_000) -> NgramFilter:
     """Learn the filter from labelled texts.
 
-    About ``most_rows`` texts are used, chosen by a hash of the text; that bound
-    keeps training cheap however many labels there are. An n-gram belongs to a
+    About ``most_texts`` different texts of each language are used, chosen by a hash of the text; that bound
+    keeps training cheap however many labels there are, and a rare language is learned from all it has. An n-gram belongs to a
     language that uses it at least once in 50,000 n-grams and a third as often
     as the language that uses it most. That leaves at most 50,000 n-grams per
-    language for the Spark driver. At most 64 languages fit; the most frequent
-    ones are taken. Rows without a text or language are left out.
+    language for the Spark driver. Rows without a text or language are left out.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
-    languages, rows = [r.lang for r in counts], sum(r["count"] for r in counts)
+    labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
+    # Different texts count, so that a text with very many copies doesn't crowd out the others.
+    totals = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = totals.orderBy(F.desc("rows"), "lang").collect()
+    languages = [r.lang for r in counts]
     if not languages:
-        return NgramFilter([], np.zeros(1 << 10, np.uint64))
-    share = min(1.0, most_rows / rows)
-    sample = labelled.where(F.col("lang").isin(languages) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1))
+        return NgramFilter([], np.zeros((1 << 10, 0), np.uint64))
+    shares = docs.sparkSession.createDataFrame([(r.lang, int(min(1.0, most_texts / r.texts) * (1 << 40))) for r in counts], "lang string, share long")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share")
+    # Copies share a hash, so all of a text's copies are chosen or none; one of them is enough.
+    sample = labelled.join(F.broadcast(shares), "lang").where(chosen).groupBy("lang", F.xxhash64("text").alias("copy")).agg(F.max("text").alias("text")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -115,10 +125,12 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", most_
 
     grams = sample.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     totals = {r.lang: r.total for r in grams.groupBy("lang").agg(F.sum("times").alias("total")).collect()}
-    rate = F.col("times") / F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col("lang")) if totals else F.lit(0.0)
+    if not totals:
+        return NgramFilter.build(languages, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    rate = F.col("times") / F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col("lang"))
     found = grams.withColumn("rate", rate).where("rate >= 2e-5").select("lang", "gram", "rate").toPandas()
     found = found[found["rate"] >= found.groupby("gram")["rate"].transform("max") / 3]
-    members = np.uint64(1) << found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.uint64)
+    members = found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     return NgramFilter.build(languages, found["gram"].to_numpy(np.int64).view(np.uint64), members)
 
 

@@ -27,6 +27,7 @@ from marketlens.llm.encoding import encoder
 from marketlens.llm.storage import stored
 from marketlens.llm.words import small_batches
 
+_BATCH = 2 << 20  # bytes of text or ids worked on at a time
 _PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,7 +41,7 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             ids, bounds = with_end(*encoder(tokenizer).encode(batch.column(1)), end_id)
             wide = bool(len(ids)) and int(ids.max()) > 0xFFFF
             raw, step = ids.astype("<u4" if wide else "<u2").tobytes(), 4 if wide else 2
@@ -76,7 +77,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
     shift = dict(zip(parts, accumulate((totals[p] for p in parts), initial=0)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             part, before, tokens = (batch.column(i).to_numpy() for i in (0, 2, 3))
             begin = before + np.array([shift[p] for p in part.tolist()], np.int64)
             first = begin // length

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.bitfield import BitField
 from marketlens.llm.storage import stored
 from marketlens.llm.words import find_words, mix, small_batches, span_hashes, text_bytes, unmix
 
@@ -35,7 +36,6 @@ _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
 _STEP = 0xD6E8FEB86659FD93  # odd, so multiplying by it can be undone
 _BATCH = 4 << 20  # bytes of text counted at a time
 _HELD = 1 << 20  # phrases a task holds before it passes them on
-_FIELD = 28  # the bit field has at most 2**28 bits, 32 MB
 
 
 def _fold(rest: list[np.ndarray], size: int) -> np.ndarray | np.uint64:
@@ -127,28 +127,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, word string, id long, key long, n long").groupBy("lang", "word", "id", "key").agg(F.sum("n").alias("n"))
 
 
-def _bit_field(keys: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit for every key, at the place its upper bits name."""
-    bits = min(_FIELD, max(15, (32 * keys.count()).bit_length()))
-    at = F.shiftrightunsigned("key", 64 - bits)
-    rows = keys.groupBy(F.shiftright(at, 15).alias("part")).agg(F.bitmap_construct_agg(at.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
-    field = np.zeros(1 << (bits - 3), np.uint8)
-    for part, raw in rows.collect():  # at most 8192 rows of 4 KB
-        field[part << 12 : (part + 1) << 12] = np.frombuffer(raw, np.uint8)
-    return field, bits
-
-
 def _frequent(texts: DataFrame, size: int, shorter: DataFrame, least: int, bits: int) -> DataFrame:
     """Phrases of ``size`` words that stand ``least`` times or more, with the keys of their parts.
 
     ``shorter`` has the keys of all common phrases with one word less.
     """
-    known = texts.sparkSession.sparkContext.broadcast(_bit_field(shorter))
-
-    def common(keys: np.ndarray) -> np.ndarray:
-        field, width = known.value
-        at = keys >> np.uint64(64 - width)
-        return (field[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    known = texts.sparkSession.sparkContext.broadcast(BitField.of(shorter.select("key")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[PhraseFilter] = []
@@ -158,7 +142,7 @@ def _frequent(texts: DataFrame, size: int, shorter: DataFrame, least: int, bits:
                 continue
             part = np.zeros(len(ids) + 1, bool)
             ends = len(ids) - size + 2
-            part[:ends] = common(phrase_keys([ids[i : i + ends] for i in range(size - 1)]))
+            part[:ends] = known.value.has(phrase_keys([ids[i : i + ends] for i in range(size - 1)]))
             at = np.flatnonzero((room >= size) & part[:-1] & part[1:])
             words = [ids[at + i] for i in range(size)]
             held.append(PhraseFilter(phrase_keys(words), np.stack(words[1:], axis=1), np.ones(len(at), np.int64)))

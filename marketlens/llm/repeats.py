@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.bitfield import BitField
 from marketlens.llm.words import BLANKS, Words, find_words, mix, shingle_hashes, small_batches, whole_shingles
 
 _ROWS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -127,29 +128,42 @@ def sketch(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], rows: int
 
 
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id, start, length``: runs of windows whose words also start earlier."""
+    """``doc_id, copy, start, length``: runs of windows whose words also start earlier.
+
+    ``texts`` has ``doc_id, text`` and the hashes of both, ``spread`` and ``copy``. In the result ``copy``
+    is 0 for an id that only one row has, which spares the shuffle a hash per window. Equal rows
+    count as one, so they don't repeat each other.
+    """
+    shared_ids = BitField.of(texts.groupBy("doc_id", "spread").count().where("count > 1").select("spread"))
     counted = sketch(texts, lambda x: anchors(find_words(x, BLANKS), size)[2], rows=2, cells_per_byte=1 / 6)
-    shared = texts.sparkSession.sparkContext.broadcast(counted)
+    shared = texts.sparkSession.sparkContext.broadcast((counted, shared_ids))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, ambiguous = shared.value
         for batch in small_batches(batches):
-            words = find_words(batch.column(1), BLANKS)
+            words = find_words(batch.column(3), BLANKS)
             at, anchor, _ = anchors(words, size)
-            at = at[shared.value.repeated(anchor)]
+            at = at[repeated.repeated(anchor)]
             if not at.size:
                 continue
             owner = np.searchsorted(words.bounds, at, "right") - 1
-            doc, start = batch.column(0).fill_null(_NO_ID).to_numpy()[owner], at - words.bounds[owner]
+            spread, copies = (batch.column(i).to_numpy() for i in (1, 2))
+            copies = np.where(ambiguous.has(spread.view(np.uint64)), copies, 0)
+            doc, copy = batch.column(0).fill_null(_NO_ID).to_numpy()[owner], copies[owner]
+            start = at - words.bounds[owner]
             one, two = shingle_hashes(words, size)[at], shingle_hashes(words, size, seed=1)[at]
-            order = np.lexsort((start, doc, two, one))
+            order = np.lexsort((start, copy, doc, two, one))
+            head = np.ones(len(at), bool)
+            head[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
+            first = order[np.flatnonzero(head)][np.cumsum(head) - 1]
             again = np.zeros(len(at), bool)
-            again[order[1:]] = (one[order[1:]] == one[order[:-1]]) & (two[order[1:]] == two[order[:-1]])
+            again[order] = (doc[order] != doc[first]) | (copy[order] != copy[first]) | (start[order] != start[first])
             # Repeats within the batch are settled here, and go on as runs.
             own = np.flatnonzero(again)
             breaks = np.concatenate(([True], np.diff(at[own]) != 1)) if own.size else np.zeros(0, bool)
             heads = np.flatnonzero(breaks)
             runs, lengths = own[heads], np.diff(np.append(heads, len(own)))
-            rest = np.flatnonzero(~again)
+            rest = order[head]  # the earliest of each group
             both = np.concatenate([rest, runs])
             settled = np.arange(len(both)) >= len(rest)
             key = np.where(settled, mix(at[both].astype(np.uint64) + doc[both].astype(np.uint64)), one[both])
@@ -159,16 +173,17 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                     pa.array(key.view(np.int64)),
                     pa.array(two[both].view(np.int64)),
                     pa.array(docs, mask=docs == _NO_ID),
+                    pa.array(copy[both]),
                     pa.array(start[both].astype(np.int32)),
                     pa.array(np.concatenate([np.ones(len(rest), np.int32), lengths.astype(np.int32)])),
                     pa.array(settled),
                 ],
-                ["one", "two", "doc_id", "start", "length", "settled"],
+                ["one", "two", "doc_id", "copy", "start", "length", "settled"],
             )
 
-    found = texts.mapInArrow(search, "one long, two long, doc_id long, start int, length int, settled boolean")
-    earliest = Window.partitionBy("one", "two", "settled").orderBy("doc_id", "start")
-    return found.withColumn("place", F.row_number().over(earliest)).where("settled or place > 1").select("doc_id", "start", "length")
+    found = texts.mapInArrow(search, "one long, two long, doc_id long, copy long, start int, length int, settled boolean")
+    earliest = Window.partitionBy("one", "two", "settled").orderBy("doc_id", "copy", "start")
+    return found.withColumn("place", F.rank().over(earliest)).where("settled or place > 1").select("doc_id", "copy", "start", "length")
 
 
 def remove_repeats(docs: DataFrame, size: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,14 +192,15 @@ def remove_repeats(docs: DataFrame, size: int = 20, id_col: str = "doc_id", text
     A word goes if a window of ``size`` words covers it whose words also start
     earlier: in a document with a smaller id, or earlier in the same one. All
     windows are judged on the input. Texts of fewer words stay whole; a null
-    text has no words. A null id is smaller than any other. Rows that share an
-    id count as one document: equal windows at equal places repeat each other
-    only if another document has them too, and what is removed from one row is
-    removed from all.
+    text has no words. A null id is smaller than any other. Different texts that
+    share an id, or have none, are documents of their own, in an order that a hash of the text
+    gives. Rows with equal id and text are the same document given twice: they
+    don't repeat each other, and the same words stay in each.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    runs = repeated_windows(texts, size).groupBy("doc_id").agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")).alias("runs"))
-    key = F.coalesce("doc_id", F.lit(_NO_ID))
+    own_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    texts = docs.select(own_id.alias("doc_id"), F.xxhash64(own_id).alias("spread"), F.xxhash64(text).alias("copy"), text.alias("text"))
+    place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
+    runs = repeated_windows(texts, size).groupBy("doc_id", "copy").agg(F.collect_set(place).alias("runs")).toDF("own", "same", "runs")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -205,5 +221,6 @@ def remove_repeats(docs: DataFrame, size: int = 20, id_col: str = "doc_id", text
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"]
             )
 
-    joined = texts.withColumn("key", key).join(runs.select(key.alias("key"), "runs"), "key", "left").select("doc_id", "text", "runs")
+    same = (F.col("same") == 0) | (F.col("same") == F.col("copy"))
+    joined = texts.join(runs, F.col("doc_id").eqNullSafe(F.col("own")) & same, "left").select("doc_id", "text", "runs")
     return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")

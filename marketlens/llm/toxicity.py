@@ -22,15 +22,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.bitfield import BitField
 from marketlens.llm.storage import stored
 from marketlens.llm.words import NON_ALPHANUMERIC, HashSet, Words, find_words, mix, shingle_hashes, small_batches, span_hashes, whole_shingles
 
 _STEMS = range(4, 11)  # lengths in bytes; a whole word counts as a stem of its own
 _WHOLE = 0
 _HASHES = 32  # of a text's signature
+_BATCH = 4 << 20  # bytes of text worked on at a time
 _ALIKE = 0.4  # share of equal hashes from which texts are near copies
 #: How evenly matches are spread over clean and over toxic texts (shapes of gamma
 #: distributions). Accidents depend on language and subject, so they vary more.
@@ -156,7 +159,7 @@ def _grouped(rows: DataFrame) -> tuple[DataFrame, int, int]:
     """``rows`` with a ``family``, the first row of a group of near copies (null without any); toxic groups and all groups."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             raw = [x.tobytes() for x in _signatures(batch.column(2))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(raw, pa.binary())], ["row", "toxic", "signature"])
 
@@ -169,11 +172,11 @@ def _grouped(rows: DataFrame) -> tuple[DataFrame, int, int]:
     return rows.join(F.broadcast(families), "row", "left"), int(labels[heads].sum()), len(heads)
 
 
-def _sums(frame: DataFrame, most_toxic: bool, known: HashSet | None) -> DataFrame:
-    """In how many groups of near copies of each label a stem occurs; with ``known``, of those stems only, and with their text."""
+def _sums(frame: DataFrame, most_toxic: bool, known: Broadcast | None) -> DataFrame:
+    """In how many groups of near copies of each label a stem occurs; with ``known``, a field of stems, of few others only, and with their text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             words = find_words(batch.column(0), NON_ALPHANUMERIC, lower=True)
             label, owners = batch.column(1).to_numpy(), words.owners()
             # Texts without near copies are summed up here; of the others, each family's stems go on.
@@ -181,7 +184,7 @@ def _sums(frame: DataFrame, most_toxic: bool, known: HashSet | None) -> DataFram
             for length in (_WHOLE, *_STEMS):
                 some, hashes = stem_hashes(words, length)
                 if known is not None:
-                    keep = np.sort(known.find(hashes)[0])
+                    keep = np.flatnonzero(known.value.has(hashes))
                     some, hashes = some[keep], hashes[keep]
                 order = np.lexsort((owners[some], hashes))
                 some, hashes = some[order], hashes[order]
@@ -225,7 +228,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     taken if at least 0.9 of the documents it occurs in are toxic, near copies
     counted as one, and if it
     occurs in so many that chance is no explanation, given how many stems there
-    are to choose from. At most 100,000 stems, the most frequent, are candidates.
+    are to choose from.
     Rows with a null text, id or label are left out; of several labels for one
     id the larger counts.
     """
@@ -238,10 +241,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return Grammar()
     base = toxic / total
     least = max(3, math.ceil(math.log(1e6) / -math.log(base)))
-    often = _sums(rows, True, None).where(F.col("toxic") >= least).orderBy(F.desc("toxic"), "stem").limit(100_000)
-    known = HashSet(np.array([r.stem for r in often.select("stem").collect()], np.int64).view(np.uint64))
+    often = stored(_sums(rows, True, None).where(F.col("toxic") >= least).select("stem"), "frequent-stems")
+    known = docs.sparkSession.sparkContext.broadcast(BitField.of(often))
     grammar = Grammar()
-    found = _sums(rows, False, known).where(f"toxic >= {least} and toxic >= 9 * clean").collect() if len(known.keys) else []
+    # Only stems that pass as insults leave the cluster; the candidates are as many as they are.
+    found = _sums(rows, False, known).where(f"toxic >= {least} and toxic >= 9 * clean").collect()
     for r in found:
         weight = (r.toxic + 0.5) / (r.toxic + r.clean + 1)
         grammar.stems.setdefault(r.length, {})[r.stem % (1 << 64)] = weight
@@ -258,7 +262,7 @@ def _matches(rows: DataFrame, grammar: Grammar) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(grammar)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             words = find_words(batch.column(0), NON_ALPHANUMERIC, lower=True)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(_clauses(words, shared.value)[1]), pa.array(words.counts)], ["toxic", "clauses", "words"])
 
@@ -301,7 +305,7 @@ def score(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col: s
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             scores, count = _judge(batch.column(1), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(count)], ["doc_id", "score", "clauses"])
 
@@ -314,7 +318,7 @@ def reject_toxic(docs: DataFrame, grammar: Grammar, text_col: str = "text", thre
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             yield batch.filter(pa.array(_judge(batch.column(place), scored.value)[0] < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -180,6 +180,20 @@ def test_repeated_passages(docs, texts):
         assert (found[i].n_words, found[i].text) == (len(words), " ".join(w for w, k in zip(words, keep) if k))
 
 
+def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
+    # All texts are made up for the test.
+    long, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(40))
+    rows = [(1, long), (1, long), (2, f"{long} end"), (None, other), (None, other), (None, "x " * 3 + "alone"), (5, other), (5, "its own words"), (6, " ".join(["a b c d"] * 9))]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), size=8).collect()
+    kept = Counter((r.doc_id, r.text) for r in found)
+    assert kept == Counter([(1, long), (1, long), (2, "end"), (None, other), (None, other), (None, "x x x alone"), (5, ""), (5, "its own words"), (6, "a b c d")])
+    # Different texts without an id, or with the same one: a shared passage stays in exactly one of them.
+    for i in (None, 3):
+        rows = [(i, f"{long} first"), (i, f"second {long}"), (i, f"third {long} x")]
+        found = [r.text for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), size=8).collect()]
+        assert sum(long in text for text in found) == 1 and sorted(len(t.split()) for t in found)[:2] in ([1, 1], [1, 2])
+
+
 def test_contamination(spark, docs, texts):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     items = {0: " ".join(_words(texts[8])[:30]), 1: texts[9], 2: "one", 3: None, 4: "", 5: texts[9]}
@@ -258,6 +272,27 @@ def test_long_clean_texts_are_not_toxic_by_accident(spark):
     assert [found[i].clauses for i in range(4)] == [1, 60, 1, 0]
 
 
+def test_more_than_64_languages_and_a_rare_one(spark):
+    # Invented languages: each writes its words with letters of its own.
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 70 * 5)]
+    rows = [(i * 100 + j, " ".join("".join(letters[i * 5 + (j + k + m) % 5] for m in range(3)) for k in range(9)), f"l{i}") for i in range(70) for j in range(2 if i == 69 else 5)]
+    rows += [(10_000 + j, rows[0][1], "l0") for j in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(frame, language.train(frame, most_texts=5)).collect()}
+    assert all(found[i] == lang for i, _, lang in rows)
+
+
+def test_rare_insult_among_very_many_candidates(spark):
+    # Made-up words: eight toxic texts share 25,000, whose stems are far over 100,000, and one clean text has them too.
+    draw = random.Random(5)
+    common = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(25_000)]
+    rows = [(i, " ".join(draw.sample(common, len(common))), int(i < 8)) for i in range(9)]
+    rows += [(100 + i, f"you blarghead {draw.random()} " + " ".join(draw.choices(common, k=30)), 1) for i in range(7)]
+    rows += [(200 + i, " ".join(draw.choices(common, k=30)), 0) for i in range(150)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    assert set(toxicity.train(frame, frame).names) >= {"blarghead", "blar…"}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200) if i != 90], "a long, b long").repartition(7)
     roots = Counter(r.root for r in components(edges).collect())
