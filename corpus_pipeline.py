@@ -27,6 +27,14 @@ def _row_key(digest: Column) -> Column:
     return F.xxhash64("doc_id", digest)
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have such a column already."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The texts with their row keys as ids."""
     return docs.select(_row_key(_digest()).alias("doc_id"), "text")
@@ -34,8 +42,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row keys aren't in ``dropped``, with the columns they had."""
-    keys = dropped.toDF("_dropped_row_key")
-    return docs.join(keys, _row_key(_digest()) == F.col("_dropped_row_key"), "left_anti")
+    key = _free_name(docs, "dropped_row_key")
+    return docs.join(dropped.toDF(key), _row_key(_digest()) == F.col(key), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +54,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts, the document with the largest id, and one row of it."""
-    keys = exact.deduplicate(docs).groupBy(_row_key(F.col("digest")).alias("_row_key")).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    marked = stored(keys.where("n > 1 or not kept"), "copied-rows")
+    key = _free_name(docs, "row_key")
+    rows = exact.deduplicate(docs).groupBy(_row_key(F.col("digest")).alias(key))
+    marked = stored(rows.agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1 or not kept"), "copied-rows")
     # Only rows that share id and text with another one travel to meet it.
-    repeated = docs.withColumn("_row_key", _row_key(_digest())).join(marked.where("kept").select("_row_key"), "_row_key", "left_semi")
-    return _without(docs, marked.select("_row_key")).unionByName(repeated.dropDuplicates(["_row_key"]).drop("_row_key"))
+    repeated = docs.withColumn(key, _row_key(_digest())).join(marked.where("kept").select(key), key, "left_semi")
+    return _without(docs, marked.select(key)).unionByName(repeated.dropDuplicates([key]).drop(key))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
