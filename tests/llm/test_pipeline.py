@@ -68,10 +68,10 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, scratch_dir):
     # Invented sentences; "blarghead" is the insult to learn.
     rows = [(i, f"note {i} on subject {i * 7} of list {i * 13}" + (f", you are a blarghead {i}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)]
     spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
-    docs = _docs(spark, [(i, text) for i, text, _ in rows] + [(900, None), (None, "a quiet text")])
+    docs = _docs(spark, [(i, text) for i, text, _ in rows] + [(900, None), (None, "one quiet text")])
     kept = corpus_pipeline.drop_toxic(spark, docs, scratch_dir)
     assert kept.columns == docs.columns
-    assert _left(kept) == sorted([(i, text) for i, text, toxic in rows if not toxic] + [(900, ""), (-1, "a quiet text")])
+    assert _left(kept) == sorted([(i, text) for i, text, toxic in rows if not toxic] + [(900, ""), (-1, "one quiet text")])
 
 
 def test_whole_pipeline_packs_what_its_stages_keep(spark):
