@@ -1,11 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Two transducers are composed. The first maps words to classes: insults with a
-weight learned from labelled documents, and short fixed lists of threats,
-targets, negations and verbs of reporting. The second reads the classes of one
-clause; its state remembers whether a target, a negation or reported speech came
-before, and an insult or threat leaves its weight changed by that state. A clause
-is what lies between two punctuation marks. A document's score is the chance that
+Words are read as insults, with a weight learned from labelled documents, or as
+threats, targets, negations and verbs of reporting, which are given as lists. A
+composition of one transducer for each of these (see :mod:`marketlens.llm.clauses`) then
+weighs the insults and threats of a clause, which is what lies between two
+punctuation marks. A document's score is the chance that
 at least one of its matched clauses is toxic, times the chance that a text of its
 length has so many matches because it is toxic: a long clean text has some by accident.
 
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bitfield import BitField
+from marketlens.llm.clauses import INSULT, NEGATION, REPORT, TARGET, THREAT, clause_weight
 from marketlens.llm.storage import stored
 from marketlens.llm.words import NON_ALPHANUMERIC, HashSet, Words, find_words, mix, shingle_hashes, small_batches, span_hashes, whole_shingles
 
@@ -39,13 +39,14 @@ _ALIKE = 0.4  # share of equal hashes from which texts are near copies
 #: distributions). Accidents depend on language and subject, so they vary more.
 _CLEAN_SHAPE, _TOXIC_SHAPE = 0.5, 2.0
 
-#: English, German, French and Spanish words of the fixed classes.
-THREATS = "kill hurt stab shoot töten umbringen tuer frapper matar golpear"
-TARGETS = "you your he she they him her them are is du ihr er sie bist sind tu vous il elle es est tú usted ellos eres"
-NEGATIONS = "not never no isn aren nicht kein keine nie pas jamais nunca"
-REPORTS = "said says called quoted reported wrote sagte nannte schrieb dit appelé dijo llamó"
+#: English, German, French and Spanish words of the classes that aren't learned.
+WORDS = {
+    THREAT: "kill hurt stab shoot töten umbringen tuer frapper matar golpear",
+    TARGET: "you your he she they him her them are is du ihr er sie bist sind tu vous il elle es est tú usted ellos eres",
+    NEGATION: "not never no isn aren nicht kein keine nie pas jamais nunca",
+    REPORT: "said says called quoted reported wrote sagte nannte schrieb dit appelé dijo llamó",
+}
 
-_THREAT, _TARGET, _NEGATION, _REPORT = 1, 2, 4, 8
 _CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 
@@ -53,6 +54,8 @@ _CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?\n"))
 class Grammar:
     """Insult stems with their weights, by stem length (0: whole words), and how often clauses match.
 
+    ``words`` lists threats, targets, negations and verbs of reporting.
+
     The rates are matched clauses per word of clean and of toxic texts, and
     ``share`` is the share of toxic texts. The values here hold until labels
     tell better ones.
@@ -60,6 +63,7 @@ class Grammar:
 
     stems: dict[int, dict[int, float]] = field(default_factory=dict)
     names: dict[str, float] = field(default_factory=dict)
+    words: dict[int, str] = field(default_factory=lambda: WORDS)
     clean_rate: float = 1 / 20_000
     toxic_rate: float = 1 / 50
     share: float = 0.1
@@ -94,32 +98,11 @@ def stem_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return some, span_hashes(words.data, starts, starts + length)
 
 
-def _fixed() -> tuple[HashSet, np.ndarray]:
-    """Hashes and classes of the fixed words."""
-    classes: dict[int, int] = {}
-    for bit, text in ((_THREAT, THREATS), (_TARGET, TARGETS), (_NEGATION, NEGATIONS), (_REPORT, REPORTS)):
-        for h in find_words(pa.array([text]), NON_ALPHANUMERIC).hashes.tolist():
-            classes[h] = classes.get(h, 0) | bit
-    keys = HashSet(np.array(list(classes), np.uint64))
-    return keys, np.array([classes[k] for k in keys.keys.tolist()])
-
-
-def clause_weight(classes: list[tuple[int, float]]) -> float:
-    """Run the clause transducer over (class, insult weight) pairs; the weight of the strongest match.
-
-    An insult keeps its weight, and gains a little after a target. Negation
-    halves it, reported speech takes off a third. A threat counts only with a
-    target in the clause.
-    """
-    state, best, threat = 0, 0.0, 0.0
-    for kind, weight in classes:
-        factor = (0.5 if state & _NEGATION else 1.0) * (0.67 if state & _REPORT else 1.0)
-        if weight:
-            best = max(best, (1 - (1 - weight) * (0.8 if state & _TARGET else 1.0)) * factor)
-        if kind & _THREAT:
-            threat = max(threat, 0.7 * factor)
-        state |= kind
-    return max(best, threat if state & _TARGET else 0.0)
+def _classes(words: dict[int, str]) -> tuple[HashSet, np.ndarray]:
+    """Hashes of the words whose classes are given, and their classes."""
+    found = {h: kind for kind, text in words.items() for h in find_words(pa.array([text]), NON_ALPHANUMERIC, lower=True).hashes.tolist()}
+    keys = HashSet(np.array(list(found), np.uint64))
+    return keys, np.array([found[k] for k in keys.keys.tolist()], np.int64)
 
 
 def _signatures(texts: pa.Array) -> np.ndarray:
@@ -220,7 +203,7 @@ def _sums(frame: DataFrame, most_toxic: bool, known: Broadcast | None) -> DataFr
     return both.groupBy("length", "stem").agg(F.max("name").alias("name"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 20_000) -> Grammar:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 20_000, words: dict[int, str] = WORDS) -> Grammar:
     """Learn insult stems from documents labelled 0 or 1.
 
     At most ``most_rows`` labels are used, chosen by a hash of the id; so few
@@ -228,7 +211,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     taken if at least 0.9 of the documents it occurs in are toxic, near copies
     counted as one, and if it
     occurs in so many that chance is no explanation, given how many stems there
-    are to choose from.
+    are to choose from. ``words`` gives the threats, targets, negations and verbs of reporting.
     Rows with a null text, id or label are left out; of several labels for one
     id the larger counts.
     """
@@ -238,12 +221,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = stored(texts.join(F.broadcast(sample), "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic"), "labelled-texts")
     rows, toxic, total = _grouped(rows)
     if not toxic or toxic == total:
-        return Grammar()
+        return Grammar(words=words)
     base = toxic / total
     least = max(3, math.ceil(math.log(1e6) / -math.log(base)))
     often = stored(_sums(rows, True, None).where(F.col("toxic") >= least).select("stem"), "frequent-stems")
     known = docs.sparkSession.sparkContext.broadcast(BitField.of(often))
-    grammar = Grammar()
+    grammar = Grammar(words=words)
     # Only stems that pass as insults leave the cluster; the candidates are as many as they are.
     found = _sums(rows, False, known).where(f"toxic >= {least} and toxic >= 9 * clean").collect()
     for r in found:
@@ -279,16 +262,17 @@ def _judge(texts: pa.Array, grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
 
 def _clauses(words: Words, grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
     """For each text the chance that one of its matched clauses is toxic, and their number."""
-    fixed, kinds = _fixed()
+    fixed, kinds = _classes(grammar.words)
     weight, owners = grammar.weights(words), words.owners()
     kind = np.zeros(len(owners), np.int64)
     some, at = fixed.find(words.hashes)
     kind[some] = kinds[at]
+    kind[weight > 0] = INSULT
     # Words share a clause if no mark lies between them and they share a text.
     marks = np.concatenate(([0], np.cumsum(_CLAUSE_END[words.data])))
     clause = marks[words.starts] + owners
     clean, count = np.ones(len(words.counts)), np.zeros(len(words.counts), np.int64)
-    for c in np.unique(clause[(weight > 0) | (kind & _THREAT > 0)]):
+    for c in np.unique(clause[(kind == INSULT) | (kind == THREAT)]):
         a, b = np.searchsorted(clause, [c, c + 1])
         if found := clause_weight(list(zip(kind[a:b].tolist(), weight[a:b].tolist()))):
             clean[owners[a]] *= 1 - found

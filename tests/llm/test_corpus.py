@@ -6,13 +6,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marketlens.llm import contamination, exact, language, licences, overlap, packing, prefixcounts, repeats, tokenfiles, toxicity
+from marketlens.llm import clauses, contamination, exact, language, licences, overlap, packing, prefixcounts, repeats, tokenfiles, toxicity
 from marketlens.llm.components import components
 from marketlens.llm.encoding import Encoder, tokenizer_file
 from marketlens.llm.words import BLANKS, find_words
@@ -272,6 +273,18 @@ def test_long_clean_texts_are_not_toxic_by_accident(spark):
     assert [found[i].clauses for i in range(4)] == [1, 60, 1, 0]
 
 
+def test_clause_transducers_alone_and_composed():
+    weigh = lambda *symbols, **k: round(clauses.clause_weight([(x, 0.9 if x == clauses.INSULT else 0.0) for x in symbols], **k), 3)
+    word, insult, threat, target, negation, report = range(6)
+    assert weigh(word, insult) == 0.9 and weigh(target, insult) == 0.92 and weigh(insult, target) == 0.9
+    assert weigh(negation, insult) == 0.45 and weigh(insult, negation) == 0.9 and weigh(report, negation, target, insult) == round(0.92 * 0.5 * 0.67, 3)
+    assert weigh(threat) == 0 and weigh(threat, word, target) == weigh(target, threat) == 0.7 and weigh(negation, target, threat) == 0.35
+    # Composed in either order, transducers that don't touch each other's symbols do the same.
+    both = (clauses.NEGATIONS.then(clauses.REPORTS), clauses.REPORTS.then(clauses.NEGATIONS))
+    for symbols in product(range(6), repeat=4):
+        assert weigh(*symbols, grammar=both[0]) == weigh(*symbols, grammar=both[1])
+
+
 def test_more_than_64_languages_and_a_rare_one(spark):
     # Invented languages: each writes its words with letters of its own.
     letters = [chr(c) for c in range(0x4E00, 0x4E00 + 70 * 5)]
