@@ -2,8 +2,8 @@
 
 Each job reads a table folder as a file stream. Order and review counts are kept in
 Spark's state store, and the complete result table is rewritten after every
-micro-batch. Payments may arrive before their orders, so they are kept themselves
-and matched after each run. Progress and state live in the checkpoint location, so a job
+micro-batch. Payments may arrive before their orders or after them, so both wait in the
+state store for each other. Progress and state live in the checkpoint location, so a job
 stopped at any point resumes where it was: every file is counted exactly
 once. The aggregates have no watermark, so a row arriving late (for an hour
 or day that was already reported) is still counted in its own bucket; the
@@ -25,7 +25,9 @@ from marketlens.sources.schemas import (
     ORDER_REVIEWS_SCHEMA,
     ORDERS_SCHEMA,
 )
-from marketlens.sources.versions import read_table
+from marketlens.sources.versions import current_folders, read_table
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_table_stream(
@@ -138,6 +140,22 @@ def stream_review_scores_daily(
     return run_to_completion(review_scores_daily(reviews), output_path, checkpoint_location)
 
 
+def _add_to_totals(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add a micro-batch of matched payments to the daily totals at ``path``, once however often it is replayed."""
+    spark = batch.sparkSession
+    found = batch.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("payments"), F.sum("v").cast("decimal(18,2)").alias("paid_value"))
+    if current_folders(spark, path) is not None:
+        before = read_table(spark, path)
+        # The totals carry the number of the last batch in them, and both are switched as one.
+        if before.where(F.col("batch") >= batch_id).head(1):
+            # Counted already; the rows still have to pass, as that is what renews the state.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        found = found.unionByName(before.drop("batch"))
+    totals = found.groupBy("purchase_date").agg(F.sum("payments").alias("payments"), F.sum("paid_value").cast("decimal(18,2)").alias("paid_value"))
+    replace_table(totals.withColumn("batch", F.lit(batch_id).cast("long")), path, keep=2)
+
+
 def stream_payment_revenue_daily(
     spark: SparkSession,
     payments_path: str,
@@ -145,25 +163,29 @@ def stream_payment_revenue_daily(
     output_path: str,
     checkpoint_location: str,
 ) -> DataFrame:
-    """Take in the payments that arrived, then match all payments so far with the orders.
+    """Match the payments and orders that arrived since the last run, and add them to the daily totals.
 
-    The order table is listed after the payments are in, so a payment that came
-    before its order counts as soon as a run finds the order. Payments are kept
-    beside the stream's progress by Spark's file sink, which lists each
-    micro-batch once even if it is replayed.
+    Either may come first. Spark keeps both by order id in its state store, so a payment
+    waits there for its order, and a run reads new files only. The state lies on disk
+    (RocksDB), as it grows with the orders. An order that stands with several purchase dates takes its
+    payments on each of them.
     """
-    kept = f"{checkpoint_location}/payments"
-    arriving = read_table_stream(spark, payments_path, ORDER_PAYMENTS_SCHEMA).select(
-        "order_id", "payment_value"
-    )
-    query = (
-        arriving.writeStream.format("parquet")
-        .option("path", kept)
-        .option("checkpointLocation", f"{checkpoint_location}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
+    payments = read_table_stream(spark, payments_path, ORDER_PAYMENTS_SCHEMA).select("order_id", round_money(F.col("payment_value")).alias("v"))
+    dates = order_purchase_dates(read_table_stream(spark, orders_path, ORDERS_SCHEMA))
+    totals = f"{checkpoint_location}/totals"
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            payments.join(dates, "order_id")
+            .writeStream.option("checkpointLocation", f"{checkpoint_location}/matching")
+            .foreachBatch(lambda batch, batch_id: _add_to_totals(batch, batch_id, totals))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     query.awaitTermination()
-    payments = spark.read.schema(arriving.schema).parquet(kept)
-    orders = spark.read.schema(ORDERS_SCHEMA).parquet(orders_path)
-    return replace_table(payment_revenue_daily(payments, order_purchase_dates(orders)), output_path)
+    columns = payment_revenue_daily(spark.createDataFrame([], payments.schema).withColumnRenamed("v", "payment_value"), spark.createDataFrame([], dates.schema))
+    found = columns if current_folders(spark, totals) is None else read_table(spark, totals).drop("batch")
+    return replace_table(found, output_path, keep=2)

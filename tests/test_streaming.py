@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketlens.operators.reference_sql import compose
 from marketlens.streaming import intake
@@ -73,3 +75,33 @@ def test_payments_that_precede_their_orders_are_counted_later(spark, scratch_dir
     assert counts[0] < counts[1] == counts[2]
     cols, ref = duckdb_rows(folder, compose("stream_payment_revenue_daily"))
     assert compare_rows(result.columns, result.collect(), cols, ref) == []
+
+
+def test_a_run_reads_new_payments_only_and_a_stop_loses_none(spark, scratch_dir, monkeypatch):
+    folder = data_dir("sf0.001")
+    payments, orders = os.path.join(scratch_dir, "payments"), os.path.join(scratch_dir, "orders")
+    os.makedirs(payments)
+    os.makedirs(orders)
+    where = (payments, orders, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt"))
+    _write_parts(os.path.join(folder, "purchase_orders.parquet"), orders, 2, [0])
+    _write_parts(os.path.join(folder, "order_payments.parquet"), payments, 4, [0, 1])
+    intake.stream_payment_revenue_daily(spark, *where)
+    # Files that were read once are emptied: a later run that needed them would miss their rows.
+    for old in (os.path.join(payments, "part-000.parquet"), os.path.join(payments, "part-001.parquet"), os.path.join(orders, "part-000.parquet")):
+        pq.write_table(pq.read_table(old).slice(0, 0), old)
+    _write_parts(os.path.join(folder, "purchase_orders.parquet"), orders, 2, [1])
+    _write_parts(os.path.join(folder, "order_payments.parquet"), payments, 4, [2, 3])
+
+    add = intake._add_to_totals
+
+    def stop_after_adding(*args):
+        add(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(intake, "_add_to_totals", stop_after_adding)
+        with pytest.raises(StreamingQueryException):
+            intake.stream_payment_revenue_daily(spark, *where)
+    result = intake.stream_payment_revenue_daily(spark, *where)
+    cols, ref = duckdb_rows(folder, compose("stream_payment_revenue_daily"))
+    assert compare_rows(result.columns, result.collect(), cols, ref) == []
