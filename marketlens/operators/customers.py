@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import money, round_ratio, unrounded_ratio
-from marketlens.operators.ntile import global_ntile, ntile_by_cuts
+from marketlens.operators.ntile import global_ntile, ntiles_by_cuts
 from marketlens.session import reliable_checkpoint
 
 ADDRESS = ("customer_city", "customer_state", "customer_zip_code_prefix")
@@ -149,7 +149,7 @@ def rfm_scores(customers_with_orders: DataFrame, corrected: bool = False) -> Dat
     Recency is the anchor minus the last order's date, so ranking by recency
     is ranking by that date in reverse; the ranking therefore needs no anchor,
     which is read afterwards from the checkpointed rows (one value). The rows are
-    written once, and each ranking sorts only its own keys. Every column of the
+    written once, and one sort of the keys serves all three rankings. Every column of the
     input is kept, so later joins read the checkpoint instead of recomputing the
     lifetime totals.
     """
@@ -163,7 +163,7 @@ def rfm_scores(customers_with_orders: DataFrame, corrected: bool = False) -> Dat
         "frequency_score": F.col("order_count"),
         "monetary_score": F.col("total_spend"),
     }
-    scored = rows.select("*", *[ntile_by_cuts(rows, [by, *ties], 4).alias(name) for name, by in ranked.items()])
+    scored = rows.select("*", *ntiles_by_cuts(rows, ranked, ties, 4))
     anchor = scored.agg(F.to_date(F.max("last_order_date"))).first()[0]
     return scored.withColumn(
         "recency_days",

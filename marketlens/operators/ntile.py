@@ -13,7 +13,8 @@ With ``N`` rows and ``n`` tiles, ``b = N div n`` and ``r = N mod n``: the first
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -75,39 +76,55 @@ def global_ntile(
     )
 
 
-def ntile_by_cuts(df: DataFrame, keys: Sequence[Column], tiles: int, num_partitions: int | None = None) -> Column:
-    """``ntile(tiles)`` over ``keys``, ascending with NULLs first, as an expression on ``df``.
+def ntiles_by_cuts(
+    df: DataFrame, rankings: Mapping[str, Column], ties: Sequence[Column], tiles: int, num_partitions: int | None = None
+) -> list[Column]:
+    """``ntile(tiles)`` of each ranking, ascending with NULLs first, as expressions on ``df`` with the rankings' names.
 
-    Only the keys are sorted. The first key of each tile is then looked up, and a
+    A ranking is a number (up to nine decimals); equal ones are ordered by ``ties``, and both together
+    must order the rows strictly. Only these keys are sorted, all rankings in one pass:
+    the number of the ranking comes first in the sort key. The first key of each tile is then looked up, and a
     row's tile follows from comparing its keys with those, so wide rows neither move
-    nor get written. ``df`` is read again when the expression is used, so it should
-    be stored. The keys must order the rows strictly.
+    nor get written. ``df`` is read again when the expressions are used, so it should
+    be stored.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+
+    def key(number: int, by: Column) -> Column:
+        return F.struct(F.lit(number).alias("ranking"), by.cast("decimal(38,9)").alias("by"), *[t.alias(f"tie{i}") for i, t in enumerate(ties)])
+
+    keys = [key(number, by) for number, by in enumerate(rankings.values())]
+    every = df.select(F.explode(F.array(*keys)).alias("key"))
     index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    ranged = df.select(key.alias("key")).repartitionByRange(parts, "key").sortWithinPartitions("key")
+    ranged = every.repartitionByRange(parts, "key").sortWithinPartitions("key")
     folder = output_folder(spark, "sorted-keys")
-    ranged.select("key", F.spark_partition_id().alias("part"), index.alias("at")).write.parquet(folder)
-    placed = spark.read.parquet(folder)
-
-    sizes = sorted(placed.groupBy("part").count().collect())
-    total = sum(n for _, n in sizes)
-    b, r = divmod(total, tiles)
-    first = F.lit(False)
-    for start in (t * b + min(t, r) for t in range(1, tiles)):
-        before = 0
-        for part, n in sizes:
-            if before <= start < before + n:
-                first |= (F.col("part") == part) & (F.col("at") == start - before)
-            before += n
-    cuts = placed.where(first).select("key.*").collect()
-    types = [f.dataType for f in placed.select("key.*").schema]
+    indexed = ranged.select("key", F.spark_partition_id().alias("part"), index.alias("at"))
+    indexed.write.parquet(folder)
+    placed = spark.read.schema(indexed.schema).parquet(folder)
+
+    # One count per partition and ranking; positions run on through all rankings.
+    sizes = sorted((r.ranking, r.part, r.n) for r in placed.groupBy("key.ranking", "part").agg(F.count(F.lit(1)).alias("n")).collect())
+    filled, first = Counter(), F.lit(False)
+    for ranking in range(len(keys)):
+        own = [(part, n) for number, part, n in sizes if number == ranking]
+        b, r = divmod(sum(n for _, n in own), tiles)
+        for start in (t * b + min(t, r) for t in range(1, tiles)):
+            before = 0
+            for part, n in own:
+                if before <= start < before + n:
+                    first |= (F.col("part") == part) & (F.col("at") == filled[part] + start - before)
+                before += n
+        filled.update(dict(own))
+    cuts = placed.where(first).select("key").collect()
     remove_output(spark, folder)
 
-    tile = F.lit(1).cast("long")
-    for cut in cuts:
-        bound = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(cut, types))])
-        tile += (key >= bound).cast("long")
-    return tile
+    kind = every.schema["key"].dataType
+    out = []
+    for number, name in enumerate(rankings):
+        tile = F.lit(1).cast("long")
+        for cut in (r.key for r in cuts if r.key.ranking == number):
+            bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, kind)])
+            tile += (keys[number] >= bound).cast("long")
+        out.append(tile.alias(name))
+    return out

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ntile import global_ntile, ntile_by_cuts, tile_of_position
+from marketlens.operators.ntile import global_ntile, ntiles_by_cuts, tile_of_position
 
 
 @pytest.mark.parametrize("rows", [1, 2, 3, 4, 5, 7, 13, 200])
@@ -43,11 +43,15 @@ def test_global_ntile_plan_has_no_single_partition_exchange(spark):
 
 @pytest.mark.parametrize("rows", [0, 1, 3, 6, 1999])
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_ntile_by_cuts_with_ties_and_nulls(spark, rows, partitions):
+def test_ntiles_by_cuts_with_ties_and_nulls(spark, rows, partitions):
     rng = random.Random(rows)
     data = [(i, rng.choice([None, 1, 1, 2, 8]), rng.choice([None, "a", "b"])) for i in range(rows)]
     df = spark.createDataFrame(data, "id long, x long, k string").repartition(3)
-    tile = ntile_by_cuts(df, [-F.col("x"), F.col("k"), F.col("id")], 4, partitions)
-    order = [F.col("x").desc_nulls_first(), F.col("k").asc_nulls_first(), F.col("id").asc()]
-    builtin = df.withColumn("tile", F.ntile(4).over(Window.orderBy(*order)))
-    assert sorted(df.withColumn("tile", tile).collect(), key=lambda r: r.id) == sorted(builtin.collect(), key=lambda r: r.id)
+    tiles = ntiles_by_cuts(df, {"falling": -F.col("x"), "rising": F.col("x") / 4}, [F.col("k"), F.col("id")], 4, partitions)
+    ties = [F.col("k").asc_nulls_first(), F.col("id").asc()]
+    builtin = df.select(
+        "*",
+        F.ntile(4).over(Window.orderBy(F.col("x").desc_nulls_first(), *ties)).alias("falling"),
+        F.ntile(4).over(Window.orderBy(F.col("x").asc_nulls_first(), *ties)).alias("rising"),
+    )
+    assert sorted(df.select("*", *tiles).collect(), key=lambda r: r.id) == sorted(builtin.collect(), key=lambda r: r.id)
