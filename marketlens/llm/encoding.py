@@ -80,7 +80,7 @@ class Encoder:
 
     kind = np.uint32
 
-    def __init__(self, path: str, most: int = 500_000) -> None:
+    def __init__(self, path: str, most: int = 1_000_000) -> None:
         self._load(path)
         self._most = most
         self._forget()
@@ -174,6 +174,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, most: int = 1_000_000) -> Encoder:
     """This Python worker's encoder for a vocabulary; later tasks find it warm."""
-    return Encoder(path)
+    return Encoder(path, most)

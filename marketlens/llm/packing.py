@@ -28,6 +28,7 @@ from marketlens.llm.storage import stored
 from marketlens.llm.words import small_batches
 
 _BATCH = 2 << 20  # bytes of text or ids worked on at a time
+_STRETCHES = 500_000  # that the encoder remembers; twice as many are faster and take 100 MB more a task
 _PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -42,7 +43,7 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, _BATCH):
-            ids, bounds = with_end(*encoder(tokenizer).encode(batch.column(1)), end_id)
+            ids, bounds = with_end(*encoder(tokenizer, _STRETCHES).encode(batch.column(1)), end_id)
             wide = bool(len(ids)) and int(ids.max()) > 0xFFFF
             raw, step = ids.astype("<u4" if wide else "<u2").tobytes(), 4 if wide else 2
             yield pa.RecordBatch.from_arrays(
