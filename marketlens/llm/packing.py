@@ -28,7 +28,7 @@ from marketlens.llm.storage import stored
 from marketlens.llm.words import small_batches
 
 _BATCH = 2 << 20  # bytes of text or ids worked on at a time
-_STRETCHES = 500_000  # that the encoder remembers; twice as many are faster and take 100 MB more a task
+_STRETCHES = 500_000  # that the encoder remembers; more are faster and take more memory
 _PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
