@@ -61,7 +61,7 @@ def test_catalog_table_takes_new_columns_and_buckets(spark, scratch_dir):
     replace_table(spark.range(5), path, "mart", "changed_marts")
     replace_table(spark.range(6).selectExpr("id", "id * 2 as twice"), path, "mart", "changed_marts", bucket_by="id", buckets=2)
     assert spark.table("changed_marts.mart").agg(F.sum("twice")).first()[0] == 30
-    assert [r.tableName for r in spark.sql("SHOW TABLES IN changed_marts").collect()] == ["mart"]
+    assert [r.tableName for r in spark.sql("SHOW TABLES IN changed_marts").where("not isTemporary").collect()] == ["mart"]
 
 
 def test_malformed_extract_ends_a_load_and_keeps_old_tables(spark, scratch_dir):
