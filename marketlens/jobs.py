@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approximate, baskets, customers, features, geo, marketing, prediction, quality, reports
+from marketlens.operators import approximate, attribution, baskets, cities, customers, features, geo, marketing, prediction, pricing, quality, reports
 from marketlens.operators.customers import spend_quartiles
 from marketlens.plans import build, maintenance, refresh
 from marketlens.plans.lineage import Lineage
@@ -332,6 +332,25 @@ def channel_acquisition_cost(spark, source_dir):
     return marketing.channel_acquisition_cost(raw.purchase_orders, raw.customers, raw.read("marketing_touches"), raw.marketing_spend)
 
 
+def channel_revenue_attribution(spark, source_dir):
+    """Revenue per month and marketing channel, shared among the visits before each purchase."""
+    use_utc(spark)
+    raw = RawTables(spark, source_dir)
+    return attribution.channel_revenue_attribution(
+        raw.purchase_orders, raw.order_payments, raw.customers, raw.read("marketing_touches"), raw.marketing_spend
+    )
+
+
+def late_delivery_causes(spark, source_dir):
+    tables = raw_tables(spark, source_dir)
+    return reports.late_delivery_causes(tables["purchase_orders"], tables["order_items"])
+
+
+def price_elasticity_by_category(spark, source_dir):
+    tables = raw_tables(spark, source_dir)
+    return pricing.price_elasticity_by_category(tables["order_items"], tables["purchase_orders"], tables["products"])
+
+
 def products_bought_together(spark, source_dir):
     tables = raw_tables(spark, source_dir)
     return baskets.products_bought_together(tables["order_items"], tables["purchase_orders"])
@@ -455,6 +474,12 @@ def deduplicate_raw_extracts(spark, source_dir, target_dir=None):
     return maintenance.deduplicate_raw_extracts(raw_tables(spark, source_dir), target)
 
 
+def standardize_city_names(spark, source_dir, target_dir=None):
+    """Write customers, sellers and coordinates with one spelling per city; returns the spellings."""
+    target = target_dir or output_folder(spark, "cities")
+    return cities.standardize_city_names(raw_tables(spark, source_dir), target)
+
+
 def quarantine_invalid_orders(spark, source_dir, target_dir=None):
     """Split raw orders into clean and quarantined tables; returns the quarantined rows."""
     target = target_dir or output_folder(spark, "quarantine")

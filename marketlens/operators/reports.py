@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import (
+    days_between,
     exact_mean,
+    local_time,
     money,
     month_start,
     months_between_calendar,
     round_ratio,
 )
+from marketlens.functions.calendar import LOCAL_ZONE
 from marketlens.operators.finance import not_canceled
 from marketlens.operators.ranking import top_k_with_ties
 
@@ -340,3 +343,38 @@ def review_text_quality(order_reviews: DataFrame) -> DataFrame:
         exact_mean(F.length("comment"), 2).alias("avg_comment_length"),
         round_ratio(F.count_if("shouted"), comments, 4).alias("shouted_share"),
     )
+
+
+def late_delivery_causes(orders: DataFrame, order_items: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Late deliveries per purchase month, by who caused them.
+
+    A parcel that reached the carrier after the first shipping deadline among the order's items
+    is the seller's fault, otherwise the carrier's. Without either time the cause
+    is unknown. Takes raw tables, as handover and deadline are compared as instants;
+    lateness counts local calendar days. Repeated rows of an order count as one.
+    """
+    arrived = local_time(F.col("order_delivered_customer_date"), zone)
+    promised = local_time(F.col("order_estimated_delivery_date"), zone)
+    late = (
+        orders.where(F.col("order_status") == "delivered")
+        .withColumn("delay", days_between(arrived, promised))
+        .where(F.col("delay") > 0)
+        .groupBy("order_id")
+        .agg(
+            F.min("order_purchase_timestamp").alias("purchased_at"),
+            F.max("order_delivered_carrier_date").alias("handed_over"),
+            F.max("delay").alias("delay"),
+        )
+    )
+    deadlines = order_items.groupBy("order_id").agg(F.min("shipping_limit_date").alias("deadline"))
+    in_time = F.col("handed_over") <= F.col("deadline")
+    cause = F.when(in_time, "carrier").when(~in_time, "seller").otherwise("unknown")
+    causes = (
+        late.join(deadlines, "order_id", "left")
+        .groupBy(month_start(local_time(F.col("purchased_at"), zone)).alias("order_month"), cause.alias("cause"))
+        .agg(F.count(F.lit(1)).alias("late_orders"), exact_mean(F.col("delay"), 2).alias("avg_delay_days"))
+    )
+    of_month = F.sum("late_orders").over(Window.partitionBy("order_month"))
+    return causes.select(
+        "order_month", "cause", "late_orders", round_ratio(F.col("late_orders"), of_month, 4).alias("late_share"), "avg_delay_days"
+    )
