@@ -15,14 +15,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approximate, attribution, baskets, cities, customers, features, geo, marketing, prediction, pricing, quality, reports
+from marketlens.operators import approximate, attribution, baskets, cities, customers, features, geo, grains, marketing, prediction, pricing, quality, reports
 from marketlens.operators.customers import spend_quartiles
 from marketlens.plans import build, maintenance, refresh
 from marketlens.plans.lineage import Lineage
 from marketlens.session import output_folder, use_utc
 from marketlens.sources import ingest
 from marketlens.sources.tables import RawTables
-from marketlens.streaming import intake
+from marketlens.sources.versions import read_table
+from marketlens.streaming import intake, reconciliation
 
 FRESHNESS_AS_OF = dt.datetime(2023, 9, 15, tzinfo=dt.timezone.utc)
 SNAPSHOT_AS_OF = dt.datetime(2023, 3, 1)
@@ -449,6 +450,15 @@ def stream_payment_revenue_daily(spark, source_dir, output_dir=None, checkpoint_
     )
 
 
+def stream_payment_reconciliation(spark, source_dir, output_dir=None, checkpoint_location=None):
+    """State of every order's payments, from orders, items and payments that arrive as streams."""
+    raw = RawTables(spark, source_dir)
+    out, ckpt = _stream_folders(spark, "payment-reconciliation", output_dir, checkpoint_location)
+    return reconciliation.stream_payment_reconciliation(
+        spark, raw.path("purchase_orders"), raw.path("order_items"), raw.path("order_payments"), out, ckpt
+    )
+
+
 # Loading and maintenance
 def load_marketing_spend(spark, source_dir, target_dir=None):
     """Write the marketing-spend seed of ``source_dir`` as a named table."""
@@ -463,6 +473,14 @@ def build_all_marts(spark, source_dir, target_dir=None):
     return build.build_all_marts(RawTables(spark, source_dir), target)
 
 
+def check_mart_grains(spark, source_dir, marts_dir=None):
+    """Test the stored marts at ``marts_dir`` for repeated rows; without one, build them first."""
+    if marts_dir is None:
+        marts_dir = output_folder(spark, "marts")
+        build.build_all_marts(RawTables(spark, source_dir), marts_dir)
+    return grains.check_mart_grains(spark, lambda name: read_table(spark, f"{marts_dir}/{name}"))
+
+
 def refresh_revenue_by_month(spark, source_dir, target_dir=None):
     """Bring the stored revenue table at ``target_dir`` up to date, rewriting changed months only."""
     target = target_dir or output_folder(spark, "revenue")

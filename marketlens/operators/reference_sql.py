@@ -51,6 +51,17 @@ def _build_all_marts_sql() -> str:
     )
 
 
+def _check_mart_grains_sql() -> str:
+    from marketlens.operators.grains import MART_GRAINS
+
+    return " UNION ALL ".join(
+        f"SELECT '{m}' AS mart_name, coalesce(sum(n), 0)::BIGINT AS row_count, count(*) AS grain_count, "
+        f"count(*) FILTER (n > 1) AS repeated_count, count(*) FILTER (n > 1) = 0 AS passed "
+        f"FROM (SELECT count(*) AS n FROM ({compose(m)}) GROUP BY {', '.join(grain)})"
+        for m, grain in MART_GRAINS.items()
+    )
+
+
 def compose(name: str, corrected: bool = False) -> str:
     """One runnable statement for ``name``: its dependencies as CTEs, then itself.
 
@@ -59,6 +70,8 @@ def compose(name: str, corrected: bool = False) -> str:
     """
     if name == "build_all_marts":
         return _build_all_marts_sql()
+    if name == "check_mart_grains":
+        return _check_mart_grains_sql()
     if name in ALWAYS_CORRECTED:
         corrected = True
     if name.endswith("_corrected"):
