@@ -15,9 +15,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approximate, attribution, baskets, cities, customers, features, geo, grains, marketing, prediction, pricing, quality, reports
+from marketlens.operators import approximate, attribution, baskets, cities, customers, features, geo, grains, marketing, prediction, pricing, quality, recommendations, reports
 from marketlens.operators.customers import spend_quartiles
-from marketlens.plans import build, maintenance, refresh
+from marketlens.plans import build, maintenance, privacy, refresh
 from marketlens.plans.lineage import Lineage
 from marketlens.session import output_folder, use_utc
 from marketlens.sources import ingest
@@ -357,6 +357,12 @@ def products_bought_together(spark, source_dir):
     return baskets.products_bought_together(tables["order_items"], tables["purchase_orders"])
 
 
+def recommend_products(spark, source_dir):
+    """Ten products for each person, from what buyers of the same products also bought."""
+    tables = raw_tables(spark, source_dir)
+    return recommendations.recommend_products(tables["order_items"], tables["purchase_orders"], tables["customers"], tables["products"])
+
+
 def customer_address_history(spark, source_dir):
     lin = lineage(spark, source_dir)
     return customers.customer_address_history(lin.stg_orders, lin.stg_customers)
@@ -498,6 +504,16 @@ def standardize_city_names(spark, source_dir, target_dir=None):
     return cities.standardize_city_names(raw_tables(spark, source_dir), target)
 
 
+def anonymize_inactive_customers(spark, source_dir, target_dir=None):
+    """Write customers, reviews and visits without what identifies persons who stopped buying."""
+    target = target_dir or output_folder(spark, "anonymized")
+    use_utc(spark)
+    raw = RawTables(spark, source_dir)
+    return privacy.anonymize_inactive_customers(
+        raw.purchase_orders, raw.customers, raw.order_reviews, raw.read("marketing_touches"), target
+    )
+
+
 def quarantine_invalid_orders(spark, source_dir, target_dir=None):
     """Split raw orders into clean and quarantined tables; returns the quarantined rows."""
     target = target_dir or output_folder(spark, "quarantine")
