@@ -26,7 +26,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.encoding import encoder
@@ -171,28 +171,40 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     return docs.sparkSession.read.parquet(manifest)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document ``doc_id, start, ids``: its ids as little-endian 32-bit numbers, and how many ids lie before it."""
+def _file_starts(files: DataFrame) -> DataFrame:
+    """``file, start``: how many ids lie before each file of the manifest ``files``."""
+    parts = files.groupBy("part").agg(F.sum("tokens").alias("tokens")).orderBy("part").collect()  # one row per writing task
+    firsts = list(zip([x.part for x in parts], accumulate((x.tokens for x in parts), initial=0)))
+    earlier = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    within = files.select("file", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("within"))
+    parts_at = files.sparkSession.createDataFrame(firsts, "part int, first long")
+    return within.join(parts_at, "part").select("file", (F.col("first") + F.col("within")).alias("start"))
+
+
+def read_token_files(spark: SparkSession, folder: str, task_files: int = 16) -> DataFrame:
+    """Per document ``doc_id, start, ids``: its ids as little-endian 32-bit numbers, and how many ids lie before it.
+
+    File names are dealt to tasks, about ``task_files`` each unless that leaves cores idle, and
+    each task opens its files itself. Only names are shuffled.
+    """
     files = spark.read.schema("file string, part int, place int, tokens long").parquet(posixpath.join(folder, "manifest"))
-    listed = files.orderBy("part", "place").collect()  # one row per file
-    before = dict(zip([x.file for x in listed], accumulate((x.tokens for x in listed), initial=0)))
-    if not before:
-        return spark.createDataFrame([], "doc_id long, start long, ids binary")
+    count = files.count()
+    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, -(-count // task_files))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                file, start = TokenFile(raw.as_py()), before[posixpath.basename(path)]
-                step = max(1, -(-len(file.docs) * (1 << 21) // max(1, file.size)))
-                for a in range(0, len(file.docs), step):
-                    own = file.bounds[a : a + step + 1]
-                    found = file.ids(int(own[0]), int(own[-1])).astype("<u4").tobytes()
-                    cuts = (4 * (own - own[0])).tolist()
-                    names = file.docs["id"][a : a + step]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names, mask=names == _NO_ID), pa.array(start + own[:-1]), pa.array([found[x:y] for x, y in zip(cuts, cuts[1:])], pa.binary())],
-                        ["doc_id", "start", "ids"],
-                    )
-
-    paths = [posixpath.join(folder, x) for x in before]
-    return spark.read.format("binaryFile").load(paths).select("path", "content").mapInArrow(read, "doc_id long, start long, ids binary")
+        store, root = _open_folder(folder)
+        for name, start in (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            with store.open_input_file(posixpath.join(root, name)) as stream:
+                file = TokenFile(stream.read())
+            step = max(1, -(-len(file.docs) * (1 << 21) // max(1, file.size)))
+            for a in range(0, len(file.docs), step):
+                own = file.bounds[a : a + step + 1]
+                found = file.ids(int(own[0]), int(own[-1])).astype("<u4").tobytes()
+                cuts = (4 * (own - own[0])).tolist()
+                names = file.docs["id"][a : a + step]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, mask=names == _NO_ID), pa.array(start + own[:-1]), pa.array([found[x:y] for x, y in zip(cuts, cuts[1:])], pa.binary())],
+                    ["doc_id", "start", "ids"],
+                )
+
+    return _file_starts(files).repartition(tasks, "file").mapInArrow(read, "doc_id long, start long, ids binary")
