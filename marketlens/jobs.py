@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approximate, attribution, baskets, cities, customers, features, geo, grains, marketing, prediction, pricing, quality, recommendations, reports
+from marketlens.operators import approximate, attribution, baskets, churn, cities, customers, features, geo, grains, marketing, prediction, pricing, quality, recommendations, reports
 from marketlens.operators.customers import spend_quartiles
 from marketlens.plans import build, maintenance, privacy, refresh
 from marketlens.plans.lineage import Lineage
@@ -374,6 +374,14 @@ def customer_churn_snapshot(spark, source_dir, as_of: dt.datetime = SNAPSHOT_AS_
     return features.customer_churn_snapshot(lin.stg_orders, lin.stg_customers, lin.stg_order_payments, lin.stg_order_reviews, as_of)
 
 
+def churn_model(spark, source_dir, horizon_days: int = 180):
+    """How likely each person is to buy again within ``horizon_days`` of the latest purchase."""
+    latest = lineage(spark, source_dir).stg_orders.selectExpr("max(order_purchase_timestamp)").first()[0]
+    now = (latest or SNAPSHOT_AS_OF) + dt.timedelta(seconds=1)
+    earlier = now - dt.timedelta(days=horizon_days)
+    return churn.churn_model(*(customer_churn_snapshot(spark, source_dir, day) for day in (earlier, now)))
+
+
 # Source checks
 def check_unique_keys(spark, source_dir):
     return quality.unique_key_report(raw_tables(spark, source_dir))
