@@ -1,12 +1,12 @@
 """Near duplicates by exact Jaccard similarity of their word shingles.
 
-Two texts whose sets reach the threshold share most shingles, so each can be
-found from a few of the other's: with ``n`` shingles of which ``T`` must be
-shared, any ``n - T + 1`` of them hold a shared one. The join uses that twice.
+Two similar sets differ in few shingles. If a hash deals the shingles into more
+parts than that, at least one part is the same in both. The join uses that to find what to compare.
 
-1. Copies share one set and travel once. A sketch of all shingles tells which may
-   occur in several texts. Each set takes its ``n - T + 1`` rarest shingles and
-   posts those that may occur elsewhere. Sets that meet at a shingle, and whose sizes are compatible, may
+1. Copies share one set and travel once. Each set posts a key for each of its parts; a
+   sketch of all keys tells which may occur in several texts, and only those travel.
+   A part holds several shingles, so texts that merely share a common phrase seldom meet,
+   however many texts there are. Sets that meet at a key, and whose sizes are compatible, may
    be similar; the connected groups of such sets are blocks, and no link can
    leave a block.
 2. Inside a block a T-occurrence search decides. Each set looks up its shingles
@@ -25,18 +25,22 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.bitfield import BitField
 from marketlens.llm.components import components
 from marketlens.llm.repeats import sketch
 from marketlens.llm.storage import stored
-from marketlens.llm.words import BLANKS, HashSet, find_words, mix, shingle_hashes, small_batches, whole_shingles
+from marketlens.llm.words import BLANKS, find_words, mix, shingle_hashes, small_batches, whole_shingles
 
 _TILE = 4000  # sets that one search holds on each side
 _BATCH = 4 << 20  # bytes of text worked on at a time
-_COMMON = 500_000  # common shingles that every task knows; more only sharpen the order
+_DEALT = 75  # from this percentage on, sets are dealt into parts
+_FEW = 40
+_DEALINGS = (0, 20)  # the bits of a shingle's hash that deal it, one dealing after the other
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,50 +70,77 @@ def set_ids(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
-    """A row per document with its set; and rows that list shingles common within a task."""
+    """A row per document with its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = []
+        for batch in small_batches(batches, _BATCH):
+            found, bounds = shingle_sets(batch.column(1), size)
+            columns = [batch.column(0), pa.array(np.diff(bounds)), pa.array(set_ids(found, bounds))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
 
-        def rows(ids: pa.Array, counts: pa.Array, sets: pa.Array, common: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([ids, counts, sets, pa.array(common, pa.binary())], ["doc_id", "n_shingles", "set_id", "common"])
+    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
 
-        def flush() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(kept), return_counts=True)
-            often, none = times >= 4, pa.array([None], pa.int64())
-            kept.clear()
-            return rows(none, none, none, [np.stack([found[often], times[often].astype(np.uint64)]).tobytes()])
 
-        for batch in small_batches(batches, _BATCH):
-            found, bounds = shingle_sets(batch.column(1), size)
-            yield rows(batch.column(0), pa.array(np.diff(bounds)), pa.array(set_ids(found, bounds)), [None] * batch.num_rows)
-            kept.append(found)
-            if sum(map(len, kept)) > 1 << 22:
-                yield flush()
-        if kept:
-            yield flush()
+def needed(n: int, percent: int) -> int:
+    """How many shingles a set of ``n`` must share with any set that is similar enough."""
+    return -(-percent * n // 100)
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, common binary")
 
+def _size_bands(largest: int, percent: int) -> np.ndarray:
+    """Where bands of sizes begin; within a band any two sizes are compatible, and other compatible ones are neighbours."""
+    edges = [1]
+    while edges[-1] <= largest:
+        edges.append(100 * edges[-1] // percent + 1)
+    return np.array(edges)
 
-def _common(described: DataFrame) -> tuple[HashSet, np.ndarray]:
-    """The most common shingles, and how often each was seen."""
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for raw in batch.column(0).to_pylist():
-                found, times = np.frombuffer(raw, np.int64).reshape(2, -1)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["shingle", "times"])
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts[i]`` numbers from ``starts[i]`` on, for each ``i``."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
-    lists = described.where("common is not null").select("common").mapInArrow(spread, "shingle long, times long")
-    top = lists.groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(_COMMON).toPandas()
-    hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    return HashSet(hashes), top["times"].to_numpy(np.int64)[np.argsort(hashes)]
 
+def part_keys(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each set, and the set each belongs to; any two similar sets that aren't equal share a key.
 
-def needed(n: int, percent: int) -> int:
-    """How many shingles a set of ``n`` must share with any set that is similar enough."""
-    return -(-percent * n // 100)
+    A set is dealt into parts once for its own band of sizes and once for the band below,
+    each time into one part more than the shingles in which similar sets can differ there. Two
+    similar sets therefore have an equal part. If that part is empty it has nothing to
+    show, so for each empty part the set is dealt anew by another hash. Where the last dealing leaves
+    a part empty too, the set posts its first shingles: with ``n`` shingles of which ``T`` must
+    be shared, the first ``n - T + 1`` in any fixed order hold a shared one.
+    Of more than ``_FEW`` parts, that the differences hit every one but an empty one is less likely than
+    that two hashes agree by chance (below 1e-16), so nothing more is posted for these.
+    Below ``_DEALT`` percent parts would hold too few shingles; then these first ones are all keys.
+    """
+    sizes = np.diff(bounds)
+    first = np.where(sizes > 0, sizes + percent * -sizes // 100 + 1, 0)
+    if percent < _DEALT:
+        return found[_runs(bounds[:-1], first)], np.repeat(np.arange(len(sizes)), first)
+    edges = _size_bands(int(sizes.max(initial=0)), percent)
+    band = np.searchsorted(edges, sizes, "right")
+    smaller = np.append(edges, 100 * edges[-1] // percent + 1) - 1  # by band: the most shingles of the smaller of two sets
+    most = (smaller + 100 * smaller // percent) * (100 - percent) // (100 + percent) + 1
+    sets, scheme = np.tile(np.arange(len(sizes)), 2), np.concatenate((band, band - 1))
+    sets, scheme = sets[some := (scheme > 0) & (sizes[sets] > 0)], scheme[some]
+    parts, names = most[scheme], mix(scheme.astype(np.uint64))
+    values, keys, owners = mix(found), [], []
+    for shift in _DEALINGS:
+        begin = np.concatenate(([0], np.cumsum(parts)))
+        of = np.repeat(np.arange(len(sets)), parts)
+        name = mix(names[of] + (np.arange(len(of)) - begin[of]).astype(np.uint64))
+        at = _runs(bounds[sets], sizes[sets])
+        place = (values[at] >> np.uint64(shift)).astype(np.int64) & 0xFFFFF
+        slot = np.repeat(begin[:-1], sizes[sets]) + place % np.repeat(parts, sizes[sets])
+        sums = np.zeros(len(of), np.uint64)
+        np.add.at(sums, slot, values[at])
+        full = np.bincount(slot, minlength=len(of)) > 0
+        keys.append(mix(sums[full] + name[full]))
+        owners.append(sets[of[full]])
+        again = ~full & (parts[of] <= _FEW)
+        sets, parts, names = sets[of[again]], parts[of[again]], name[again]
+    keys.append(mix(found[_runs(bounds[sets], first[sets])] ^ np.repeat(names, first[sets])))
+    owners.append(np.repeat(sets, first[sets]))
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def thin_postings(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,10 +151,7 @@ def thin_postings(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, per
     are linked to the smallest. A set elsewhere that is compatible with one of them
     is then also compatible with one that travels.
     """
-    edges = [1]
-    while edges[-1] <= sizes.max(initial=0):
-        edges.append(100 * edges[-1] // percent + 1)
-    band = np.searchsorted(edges, sizes, "right")
+    band = np.searchsorted(_size_bands(int(sizes.max(initial=0)), percent), sizes, "right")
     order = np.lexsort((sets, sizes, band, shingles))
     fresh = np.ones(len(order) + 1, bool)
     fresh[1:-1] = (np.diff(shingles[order]) != 0) | (np.diff(band[order]) != 0)
@@ -133,41 +161,30 @@ def thin_postings(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, per
     return order[fresh[:-1] | fresh[1:]], a[once], b[once]
 
 
-def _candidates(texts: DataFrame, size: int, percent: int, common: tuple[HashSet, np.ndarray]) -> DataFrame:
-    """Pairs of sets that share one of their rarest shingles and have compatible sizes."""
-    seen = sketch(texts, lambda x: shingle_sets(x, size)[0], rows=1, cells_per_byte=0.6)
-    shared = texts.sparkSession.sparkContext.broadcast((*common, seen))
+def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of sets that share a key and have compatible sizes."""
+    seen = sketch(texts, lambda x: part_keys(*shingle_sets(x, size), percent)[0], rows=1, cells_per_byte=0.3)
+    shared = texts.sparkSession.sparkContext.broadcast(seen)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, times, counted = shared.value
         for batch in small_batches(batches, _BATCH):
             found, bounds = shingle_sets(batch.column(0), size)
-            ids, first = np.unique(set_ids(found, bounds), return_index=True)  # copies post once
-            rank, chosen = counted.repeated(found).astype(np.int64), np.zeros(len(found), bool)
-            some, at = often.find(found)
-            rank[some] = times[at]
-            ranked = np.concatenate(([0], np.cumsum(rank > 0)))
-            for a, b in zip(bounds[first].tolist(), bounds[first + 1].tolist()):
-                post = b - a - needed(b - a, percent) + 1 if b > a else 0
-                if ranked[b] > ranked[a]:  # a stable sort leaves equally rare shingles in the order of their hashes
-                    chosen[a + np.argsort(rank[a:b], kind="stable")[:post]] = True
-                else:
-                    chosen[a : a + post] = True
-            at = np.flatnonzero(chosen & (rank > 0))  # no other text has the rest
-            order = np.argsort(first)  # the sets in the order of the batch
-            begin, names = bounds[first[order]], ids[order]
-            owner = np.searchsorted(begin, at, "right") - 1
-            sizes = np.diff(bounds)[first[order]].astype(np.int32)
-            travel, a, b = thin_postings(found[at].view(np.int64), names[owner], sizes[owner], percent)
-            none, at, owner = np.zeros(len(a), np.int32), at[travel], owner[travel]
-            columns = [(found[at].view(np.int64), a), (names[owner], a), (sizes[owner], none)]
-            linked = pa.array(np.concatenate([np.zeros(len(at), np.int64), b]), mask=np.arange(len(at) + len(b)) < len(at))
-            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), linked], ["shingle", "set_id", "n", "linked"])
+            names, counts = set_ids(found, bounds), np.diff(bounds).astype(np.int32)
+            keys, owner = part_keys(found, bounds, percent)
+            once = np.zeros(len(names), bool)
+            once[np.unique(names, return_index=True)[1]] = True  # copies post once
+            some = once[owner] & shared.value.repeated(keys)  # no other text has the rest
+            keys, owner = keys[some].view(np.int64), owner[some]
+            travel, a, b = thin_postings(keys, names[owner], counts[owner], percent)
+            none, owner = np.zeros(len(a), np.int32), owner[travel]
+            columns = [(keys[travel], a), (names[owner], a), (counts[owner], none)]
+            linked = pa.array(np.concatenate([np.zeros(len(owner), np.int64), b]), mask=np.arange(len(owner) + len(b)) < len(owner))
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), linked], ["part", "set_id", "n", "linked"])
 
     # A row with ``linked`` is a link already found; it passes the window in a group of its own.
-    postings = texts.select("text").mapInArrow(post, "shingle long, set_id long, n int, linked long")
+    postings = texts.select("text").mapInArrow(post, "part long, set_id long, n int, linked long")
     # In order of size, neighbours suffice: where two of them are too different, so are all sets across that gap.
-    by_size = Window.partitionBy("shingle", "linked").orderBy("n", "set_id")
+    by_size = Window.partitionBy("part", "linked").orderBy("n", "set_id")
     pairs = postings.select(F.col("set_id").alias("a"), "n", "linked", F.lag("set_id").over(by_size).alias("b"), F.lag("n").over(by_size).alias("m"))
     near = F.col("linked").isNotNull() | (100 * F.col("m") >= percent * F.col("n"))
     return pairs.where(near).select("a", F.coalesce("linked", "b").alias("b")).where("a <> b").distinct()
@@ -256,6 +273,17 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
     return ordered.mapInArrow(link, "a long, b long")
 
 
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose ids are in ``ids``, and a few more; the others needn't travel to be joined."""
+    known = texts.sparkSession.sparkContext.broadcast(BitField.of(ids.select(F.xxhash64(*ids.columns).alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def may_be_known(hashes: pd.Series) -> pd.Series:
+        return pd.Series(known.value.has(hashes.to_numpy(np.int64).view(np.uint64)))
+
+    return texts.where(may_be_known(F.xxhash64("doc_id")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``doc_id, n_shingles, component_id``.
 
@@ -268,17 +296,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = stored(_described(texts, shingle), "shingle-sets")
-    rows = described.where("common is null").select("doc_id", "n_shingles", "set_id")
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
 
-    blocks = components(_candidates(texts, shingle, percent, _common(described)))
+    blocks = components(_candidates(texts, shingle, percent))
     members = blocks.join(sets, F.col("node") == F.col("set_id")).where("first_id is not null")
     members = stored(members.select(F.col("root").alias("block"), "set_id", "first_id", "n"), "blocks")
     members = stored(_tiles(members), "tiles")
     ranges = members.groupBy("block", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high")).withColumnRenamed("tile", "other")
     met = members.join(ranges, "block").where((percent * F.col("n") <= 100 * F.col("high")) & (percent * F.col("low") <= 100 * F.col("n")))
     tasks = met.select("block", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "set_id", "first_id")
-    links = _links(tasks.join(texts, F.col("first_id") == F.col("doc_id")), shingle, percent)
+    links = _links(tasks.join(_with_ids(texts, members.select("first_id")), F.col("first_id") == F.col("doc_id")), shingle, percent)
 
     groups = components(stored(links, "links")).join(sets, F.col("node") == F.col("set_id"))
     smallest = groups.groupBy("root").agg(F.min("first_id").alias("component"))
@@ -286,4 +313,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     # Stored, so that the last join has shuffles of its own and a set of very many copies can be split over tasks.
     named = stored(sets.join(linked, "set_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component")), "set-components")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
+    return described.join(named, "set_id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))

@@ -158,6 +158,33 @@ def test_thinned_postings_connect_what_all_postings_connect(percent):
     assert percent == 100 or len(travelled) < len(rows)
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95])
+def test_similar_sets_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for n in [*range(2, 40), 150] * 5:
+        base = rng.integers(1, 1 << 62, n).astype(np.uint64)
+        lost = int(rng.integers(0, n - overlap.needed(n, percent) + 1))
+        added = max(0, 100 * (n - lost) // percent - n)  # as many as similar sets may have
+        sets += [np.sort(base), np.sort(np.concatenate([base[lost:], rng.integers(1, 1 << 62, added).astype(np.uint64)]))]
+    bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    keys, owners = overlap.part_keys(np.concatenate(sets), bounds, percent)
+    for i in range(0, len(sets), 2):
+        assert np.intersect1d(keys[owners == i], keys[owners == i + 1]).size
+
+
+def test_a_shared_phrase_makes_no_candidates(spark):
+    # Made-up texts: 400 words of their own each, and one phrase that every text has.
+    rows = [(i, " ".join([f"w{i}x{j}" for j in range(200)] + ["a phrase that all texts share"] + [f"v{i}x{j}" for j in range(200)])) for i in range(60)]
+    assert overlap._candidates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).count() == 0
+
+
+def test_only_texts_with_known_ids_travel(spark):
+    texts = spark.range(5000).selectExpr("id as doc_id", "'words' as text")
+    found = {r.doc_id for r in overlap._with_ids(texts, spark.range(0, 5000, 100).toDF("first_id")).collect()}
+    assert set(range(0, 5000, 100)) <= found and len(found) < 1000
+
+
 def test_tiles_split_a_block_by_size(spark, monkeypatch):
     monkeypatch.setattr(overlap, "_TILE", 50)
     members = spark.range(1000).selectExpr("7L as block", "id as set_id", "id as first_id", "cast(id % 3 as int) as n")
