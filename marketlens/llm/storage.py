@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from marketlens.session import stored
 
-from marketlens.session import output_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the session's shared checkpoint folder and read it from there.
-
-    Later steps start from the written files, so no lost executor makes them
-    compute the rows anew, perhaps in another order.
-    """
-    path = output_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
