@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import stored
+
 FEATURES = ("orders", "recency", "spend", "late_share", "score", "has_score")
 
 
@@ -33,7 +35,8 @@ def churn_model(earlier: DataFrame, now: DataFrame) -> DataFrame:
     the persons of ``earlier`` bought again must be known by the day of ``now``; what ``now`` says about that
     isn't read. Without anybody to learn from, probabilities are null.
     """
-    train = _features(earlier).where(F.col("label").isNotNull())
+    # Training reads its rows several times; stored, the snapshot behind them is computed once.
+    train = stored(_features(earlier).where(F.col("label").isNotNull()), "churn-features")
     people = _features(now).drop("label")
     if train.isEmpty():
         return people.select("customer_id", F.lit(None).cast("double").alias("repurchase_probability"))

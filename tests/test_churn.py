@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from marketlens.operators.churn import churn_model
 
 SCHEMA = "customer_id string, order_count long, recency_days long, total_spend decimal(18,2), late_delivery_count long, avg_review_score double, bought_again boolean"
@@ -30,3 +32,16 @@ def test_frequent_buyers_score_higher_and_the_future_is_not_read(spark):
 def test_nobody_to_learn_from(spark):
     found = churn_model(spark.createDataFrame([], SCHEMA), spark.createDataFrame(_persons(3)[:2], SCHEMA))
     assert [tuple(r) for r in found.collect()] == [("p0", None), ("p1", None)]
+
+
+def test_the_earlier_snapshot_is_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(days):
+        read.add(1)
+        return days
+
+    earlier = spark.createDataFrame(_persons(4), SCHEMA).withColumn("recency_days", counted("recency_days"))
+    churn_model(earlier, spark.createDataFrame(_persons(5), SCHEMA)).collect()
+    assert read.value == 600
