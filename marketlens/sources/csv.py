@@ -105,14 +105,16 @@ def read_marketing_spend(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_typed(spark, path, SEED_SCHEMA)
 
 
-def write_csv(df: DataFrame, path: str, time_zone: str = "UTC") -> None:
+def write_csv(df: DataFrame, path: str, time_zone: str = "UTC", compression: str = "none") -> None:
     """Write ``df`` as a CSV extract: header, every field quoted, quotes doubled.
 
-    Edge spaces are kept. Spark writes one file per partition into ``path``.
+    Edge spaces are kept. Spark writes one file per partition into ``path``; its readers
+    unpack compressed files by themselves.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("compression", compression)
         .option("quoteAll", True)
         .option("nullValue", NULL_TEXT)
         .option("emptyValue", "")
