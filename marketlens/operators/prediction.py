@@ -27,6 +27,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import stored
+
 SPLIT_AT = dt.datetime(2023, 3, 1)
 VALIDATION_MONTHS = 6
 
@@ -147,12 +149,12 @@ def late_delivery_classifier(
     ``late_probability``.
     """
     rows = _prepared(order_features).where(F.col("is_late_delivery").isNotNull())
-    rows = rows.withColumn("label", F.col("is_late_delivery").cast("double")).cache()
+    # Stored, as training reads the rows many times and scoring once more.
+    rows = stored(rows.withColumn("label", F.col("is_late_delivery").cast("double")), "model-rows")
     train, score = rows.where(_before(split_at)), rows.where(~_before(split_at))
     estimator = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50)
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     model = _select_and_fit(train, split_at, estimator, evaluator)
-    rows.unpersist()
     return model.transform(score).select(
         "order_id",
         "is_late_delivery",
@@ -171,12 +173,12 @@ def delivery_days_regressor(
     ``actual_delivery_days`` and ``predicted_delivery_days``.
     """
     rows = _prepared(order_features).where(F.col("actual_delivery_days").isNotNull())
-    rows = rows.withColumn("label", F.col("actual_delivery_days").cast("double")).cache()
+    # Stored, as training reads the rows many times and scoring once more.
+    rows = stored(rows.withColumn("label", F.col("actual_delivery_days").cast("double")), "model-rows")
     train, score = rows.where(_before(split_at)), rows.where(~_before(split_at))
     estimator = LinearRegression(labelCol="label", featuresCol="features", maxIter=50)
     evaluator = RegressionEvaluator(labelCol="label", metricName="rmse")
     model = _select_and_fit(train, split_at, estimator, evaluator)
-    rows.unpersist()
     return model.transform(score).select(
         "order_id",
         "actual_delivery_days",
