@@ -11,23 +11,31 @@ from pyspark.sql import functions as F
 from marketlens.llm.storage import stored
 
 _EDGE = "a long, b long"
+_HELD = 1 << 18
 
 
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by edges to the smallest node they connect."""
-    for batch in batches:
-        parent: dict[int, int] = {}
+    """Replace the edges of a task by edges to the smallest node they connect, at most ``_HELD`` nodes or so at a time."""
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = x = parent[up]
+        return x
 
-        def find(x: int) -> int:
-            while (up := parent.setdefault(x, x)) != x:
-                parent[x] = x = parent[up]
-            return x
+    def close() -> pa.RecordBatch:
+        pairs = [(x, r) for x in list(parent) if (r := find(x)) != x]
+        parent.clear()
+        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
+    for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             a, b = find(a), find(b)
             parent[max(a, b)] = min(a, b)
-        pairs = [(x, r) for x in list(parent) if (r := find(x)) != x]
-        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+        if len(parent) > _HELD:
+            yield close()
+    if parent:
+        yield close()
 
 
 def _with_least(edges: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ parts than that, at least one part is the same in both. The join uses that to fi
 
 1. Copies share one set and travel once. Each set posts a key for each of its parts; a
    sketch of all keys tells which may occur in several texts, and only those travel.
-   A part holds several shingles, so texts that merely share a common phrase seldom meet,
-   however many texts there are. Sets that meet at a key, and whose sizes are compatible, may
-   be similar; the connected groups of such sets are blocks, and no link can
-   leave a block.
-2. Inside a block a T-occurrence search decides. Each set looks up its shingles
+   Sets that meet at a key form a star around the smallest of them.
+2. Unrelated texts meet too if a part holds just a common phrase, and the more texts
+   there are, the more often. So each set has a signature of a few bits a shingle, and two
+   signatures differ in no more bits than their sets in shingles. Inside each star only
+   sets whose signatures are near enough stay together. The connected groups
+   of such sets are blocks, and no link can leave a block.
+3. Inside a block a T-occurrence search decides. Each set looks up its shingles
    in the block's inverted lists. The longest lists are set aside (DivideSkip);
    the short ones are merged, and a set that occurs often enough there is looked
    up in the long ones by binary search. The exact similarity follows.
@@ -38,6 +40,8 @@ from marketlens.llm.words import BLANKS, find_words, mix, shingle_hashes, small_
 
 _TILE = 4000  # sets that one search holds on each side
 _BATCH = 4 << 20  # bytes of text worked on at a time
+_CROWD = 64  # sets of one batch that share a key before only some of them post it
+_LONGEST = 1 << 15  # bits of a signature
 _DEALT = 75  # from this percentage on, sets are dealt into parts
 _FEW = 40
 _DEALINGS = (0, 20)  # the bits of a shingle's hash that deal it, one dealing after the other
@@ -69,16 +73,32 @@ def set_ids(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def signatures(found: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set a field of bits, each telling whether an odd number of shingles fell on it.
+
+    A shingle that only one of two sets has changes one bit. So the bits in which two
+    fields differ are at most the shingles in which their sets do. The length is a power of two;
+    a longer field is folded to compare it with a shorter one.
+    """
+    sizes = np.diff(bounds)
+    bits = np.minimum(1 << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64), _LONGEST)
+    begin = np.concatenate(([0], np.cumsum(bits)))
+    at = np.repeat(begin[:-1], sizes) + (found & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=begin[-1]) & 1).astype(np.uint8)
+    buffers = [None, pa.py_buffer((begin >> 3).astype(np.int32)), pa.py_buffer(np.packbits(odd, bitorder="little"))]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def _described(texts: DataFrame, size: int) -> DataFrame:
     """A row per document with its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH):
             found, bounds = shingle_sets(batch.column(1), size)
-            columns = [batch.column(0), pa.array(np.diff(bounds)), pa.array(set_ids(found, bounds))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+            columns = [batch.column(0), pa.array(np.diff(bounds)), pa.array(set_ids(found, bounds)), signatures(found, bounds)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "signature"])
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
+    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, signature binary")
 
 
 def needed(n: int, percent: int) -> int:
@@ -162,7 +182,11 @@ def thin_postings(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray, per
 
 
 def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of sets that share a key and have compatible sizes."""
+    """Pairs of a set ``a`` and the smallest set ``b`` at one of its keys.
+
+    Of a key that very many texts have, only some postings travel; its sets are then
+    ``tied``: they belong together without a look at their signatures.
+    """
     seen = sketch(texts, lambda x: part_keys(*shingle_sets(x, size), percent)[0], rows=1, cells_per_byte=0.3)
     shared = texts.sparkSession.sparkContext.broadcast(seen)
 
@@ -175,19 +199,20 @@ def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
             once[np.unique(names, return_index=True)[1]] = True  # copies post once
             some = once[owner] & shared.value.repeated(keys)  # no other text has the rest
             keys, owner = keys[some].view(np.int64), owner[some]
-            travel, a, b = thin_postings(keys, names[owner], counts[owner], percent)
-            none, owner = np.zeros(len(a), np.int32), owner[travel]
-            columns = [(keys[travel], a), (names[owner], a), (counts[owner], none)]
-            linked = pa.array(np.concatenate([np.zeros(len(owner), np.int64), b]), mask=np.arange(len(owner) + len(b)) < len(owner))
-            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), linked], ["part", "set_id", "n", "linked"])
-
-    # A row with ``linked`` is a link already found; it passes the window in a group of its own.
-    postings = texts.select("text").mapInArrow(post, "part long, set_id long, n int, linked long")
-    # In order of size, neighbours suffice: where two of them are too different, so are all sets across that gap.
-    by_size = Window.partitionBy("part", "linked").orderBy("n", "set_id")
-    pairs = postings.select(F.col("set_id").alias("a"), "n", "linked", F.lag("set_id").over(by_size).alias("b"), F.lag("n").over(by_size).alias("m"))
-    near = F.col("linked").isNotNull() | (100 * F.col("m") >= percent * F.col("n"))
-    return pairs.where(near).select("a", F.coalesce("linked", "b").alias("b")).where("a <> b").distinct()
+            _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+            crowded = times[which] > _CROWD
+            many, few = np.flatnonzero(crowded), np.flatnonzero(~crowded)
+            travel, a, b = thin_postings(keys[many], names[owner[many]], counts[owner[many]], percent)
+            travel = np.concatenate((few, many[travel]))
+            linked = pa.array(np.concatenate([np.zeros(len(travel), np.int64), b]), mask=np.arange(len(travel) + len(b)) < len(travel))
+            columns = [(keys[travel], a), (names[owner[travel]], a), (crowded[travel], np.ones(len(a), bool))]
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), linked], ["part", "a", "tied", "linked"])
+
+    # A row with ``linked`` is a pair already found; it passes the window in a group of its own.
+    postings = texts.select("text").mapInArrow(post, "part long, a long, tied boolean, linked long")
+    meeting = Window.partitionBy("part", "linked")
+    pairs = postings.select("a", F.coalesce("linked", F.min("a").over(meeting)).alias("b"), F.max("tied").over(meeting).alias("tied"))
+    return pairs.where("a <> b").distinct()
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -203,6 +228,82 @@ def _tiles(members: DataFrame) -> DataFrame:
     return placed.select("block", "set_id", "first_id", "n", F.floor(place / _TILE).cast("int").alias("tile"))
 
 
+def _tasks(members: DataFrame, percent: int) -> DataFrame:
+    """The sets of every pair of tiles that may hold similar ones; ``members`` has ``block, set_id, first_id, n``."""
+    members = stored(_tiles(members), "tiles")
+    ranges = members.groupBy("block", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high")).withColumnRenamed("tile", "other")
+    met = members.join(ranges, "block").where((percent * F.col("n") <= 100 * F.col("high")) & (percent * F.col("low") <= 100 * F.col("n")))
+    return met.select("block", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "set_id", "first_id", "n")
+
+
+def alike(sizes: np.ndarray, fields: list[np.ndarray], tiles: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the place of one that stands for its group; similar sets are in one group.
+
+    The sets are in order of size. If they are of two tiles, only sets of different tiles are compared.
+    """
+    label = np.arange(len(sizes))
+    low = np.searchsorted(100 * sizes, percent * sizes)
+    widths = np.array([len(f) for f in fields])
+    begin = np.concatenate(([0], np.flatnonzero(np.diff(widths)) + 1, [len(widths)])).tolist()
+    levels = [(a, b, np.stack(fields[a:b])) for a, b in zip(begin, begin[1:])]
+    across = tiles.min() != tiles.max()
+    for i in range(1, len(sizes)):
+        for start, end, rows in levels:
+            a, b = max(start, int(low[i])), min(end, i)
+            if a >= b:
+                continue
+            own = np.bitwise_xor.reduce(fields[i].reshape(-1, rows.shape[1]))
+            apart = np.bitwise_count(rows[a - start : b - start] ^ own).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[a:b] + sizes[i])
+            if across:
+                near &= tiles[a:b] != tiles[i]
+            for group in np.unique(label[a:b][near]).tolist():
+                if label[i] == i:
+                    label[i] = group
+                elif group != label[i]:
+                    label[label == group] = label[i]
+    return label
+
+
+def _near_signatures(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect all similar sets of each pair of tiles; ``members`` has ``block, first, second, tile, set_id, n, signature``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close(rows: pa.Table) -> pa.RecordBatch:
+            tiles, ids, sizes = (rows.column(i).to_numpy() for i in (3, 4, 5))
+            fields = [np.frombuffer(f, np.uint64) for f in rows.column(6).to_pylist()]
+            begin, a, b = [*_begins(rows), len(ids)], [], []
+            for start, end in zip(begin, begin[1:]):
+                if end - start > 1:
+                    a.append(ids[start:end])
+                    b.append(a[-1][alike(sizes[start:end], fields[start:end], tiles[start:end], percent)])
+            a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+            return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            last = _begins(rows)[-1] if len(rows) else 0  # more rows of the last pair of tiles may follow
+            if last:
+                yield close(rows.slice(0, last))
+            rest = rows.slice(last)
+        if rest:
+            yield close(rest)
+
+    task = ["block", "first", "second"]
+    ordered = members.select(*task, "tile", "set_id", "n", "signature").repartition(*task).sortWithinPartitions(*task, "n", "set_id")
+    return ordered.mapInArrow(compare, "a long, b long")
+
+
+def _begins(rows: pa.Table) -> list[int]:
+    """Where each run of equal values in the first three columns begins."""
+    fresh = np.arange(len(rows)) == 0
+    for i in range(3):
+        fresh[1:] |= np.diff(rows.column(i).to_numpy()) != 0
+    return np.flatnonzero(fresh).tolist()
+
+
 def search(sets: list[np.ndarray], queries: list[int], targets: list[int], percent: int) -> list[tuple[int, int]]:
     """Links between query and target sets that connect all similar ones among them."""
     if not queries or not targets:
@@ -298,13 +399,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     described = stored(_described(texts, shingle), "shingle-sets")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
 
-    blocks = components(_candidates(texts, shingle, percent))
+    pairs = stored(_candidates(texts, shingle, percent), "candidates")
+    loose = pairs.where("not tied")
+    stars = loose.select(F.col("b").alias("block"), F.col("a").alias("set_id")).union(loose.select("b", "b").distinct())
+    stars = stored(stars.join(sets.where("first_id is not null"), "set_id").select("block", "set_id", "first_id", "n"), "stars")
+    signed = _with_ids(described, stars.select("first_id")).select(F.col("doc_id").alias("first_id"), "set_id", "signature")
+    near = _near_signatures(_tasks(stars, percent).join(signed, ["first_id", "set_id"]), percent)
+
+    blocks = components(stored(near.union(pairs.where("tied").select("a", "b")), "near-sets"))
     members = blocks.join(sets, F.col("node") == F.col("set_id")).where("first_id is not null")
     members = stored(members.select(F.col("root").alias("block"), "set_id", "first_id", "n"), "blocks")
-    members = stored(_tiles(members), "tiles")
-    ranges = members.groupBy("block", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high")).withColumnRenamed("tile", "other")
-    met = members.join(ranges, "block").where((percent * F.col("n") <= 100 * F.col("high")) & (percent * F.col("low") <= 100 * F.col("n")))
-    tasks = met.select("block", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "set_id", "first_id")
+    tasks = _tasks(members, percent)
     links = _links(tasks.join(_with_ids(texts, members.select("first_id")), F.col("first_id") == F.col("doc_id")), shingle, percent)
 
     groups = components(stored(links, "links")).join(sets, F.col("node") == F.col("set_id"))

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from marketlens.llm import clauses, contamination, exact, language, licences, overlap, packing, prefixcounts, repeats, tokenfiles, toxicity
-from marketlens.llm.components import components
+from marketlens.llm.components import _roots, components
 from marketlens.llm.encoding import Encoder, tokenizer_file
 from marketlens.llm.words import BLANKS, find_words
 
@@ -179,6 +179,49 @@ def test_a_shared_phrase_makes_no_candidates(spark):
     assert overlap._candidates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).count() == 0
 
 
+def test_unrelated_texts_that_share_a_part_are_not_searched(spark, monkeypatch):
+    # Made-up texts: neighbours have half of their words in common, so parts of their sets are equal, but none are similar.
+    rows = [(i, " ".join(f"w{j}" for j in range(6 * i, 6 * i + 12))) for i in range(200)]
+    docs, searched, search = spark.createDataFrame(rows, "doc_id long, text string"), [], overlap._links
+    monkeypatch.setattr(overlap, "_links", lambda members, *rest: searched.append(members.count()) or search(members, *rest))
+    assert overlap._candidates(docs, 1, 80).count() > 20
+    assert {(r.doc_id, r.component_id) for r in overlap.near_duplicates(docs, shingle=1, percent=80).collect()} == {(i, i) for i in range(200)}
+    assert searched[0] < 20
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_similar_sets_have_near_signatures(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for n in [*range(1, 60), 700, 40000]:
+        base = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        sets += [np.sort(base), np.sort(base[n - overlap.needed(n, percent) :])]
+    sets.sort(key=len)
+    fields = overlap.signatures(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets])))).to_pylist()
+    fields, sizes = [np.frombuffer(f, np.uint64) for f in fields], np.array([len(s) for s in sets])
+    for tiles in (np.zeros(len(sets), int), np.arange(len(sets)) % 2):
+        label = overlap.alike(sizes, fields, tiles, percent)
+        for i, a in enumerate(sets):
+            for j in range(i):
+                both = len(np.intersect1d(a, sets[j])) if 100 * sizes[j] >= percent * sizes[i] else 0
+                if both and 100 * both >= percent * (sizes[i] + sizes[j] - both) and (tiles[i] != tiles[j] or not tiles.any()):
+                    assert label[i] == label[j]
+
+
+def test_a_crowded_key_ties_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_CROWD", 3)
+    # Made-up texts: families of near copies that differ in one word.
+    rows = [(i, " ".join([f"f{i % 3}w{j}" for j in range(60)] + [f"own{i}"])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {(r.doc_id, r.component_id) for r in overlap.near_duplicates(docs).collect()} == {(i, i % 3) for i in range(60)}
+
+
+def test_edges_of_a_task_become_a_forest():
+    # The same 500 nodes in every batch, each time tied to another one.
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(10, 500)), pa.array([k] * 490)], ["a", "b"]) for k in range(10)]
+    assert sum(b.num_rows for b in _roots(iter(batches))) == 499
+
+
 def test_only_texts_with_known_ids_travel(spark):
     texts = spark.range(5000).selectExpr("id as doc_id", "'words' as text")
     found = {r.doc_id for r in overlap._with_ids(texts, spark.range(0, 5000, 100).toDF("first_id")).collect()}
