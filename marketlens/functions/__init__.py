@@ -8,6 +8,7 @@ from marketlens.functions.calendar import (
     quarter_start,
     week_start_sunday,
 )
+from marketlens.functions.counting import distinct_in_small_group, first_of_each
 from marketlens.functions.rounding import (
     exact_mean,
     money,
@@ -18,7 +19,9 @@ from marketlens.functions.rounding import (
 
 __all__ = [
     "days_between",
+    "distinct_in_small_group",
     "exact_mean",
+    "first_of_each",
     "local_time",
     "money",
     "month_start",

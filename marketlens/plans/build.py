@@ -33,6 +33,10 @@ MART_WAVES = (
 )
 
 
+# Marts that later ones join on this column.
+BUCKETS = {"fct_customer_orders": "customer_id", "dim_customers": "customer_id"}
+
+
 def build_all_marts(
     raw: RawTables,
     target_dir: str,
@@ -43,8 +47,8 @@ def build_all_marts(
     """Stage nine sources, derive six intermediate results and write the fifteen marts.
 
     Staging and intermediate results are published as session views under
-    their model names. The order fact and product dimension are written first
-    and read back, so the marts that read them start from the stored tables.
+    their model names. What several marts read is written first and read back: the product dimension, the
+    line items with their products, the review scores, the order fact and the customer scores.
     The marketing-spend seed is loaded as a table before the acquisition-cost
     mart. The remaining marts are written wave by wave; the marts of one wave
     are independent, so up to ``parallel_writes`` of their jobs run at once
@@ -62,16 +66,27 @@ def build_all_marts(
         return replace_table(df, os.path.join(target_dir, name), name, database, bucket_by)
 
     seed = load_marketing_spend(raw.marketing_spend, target_dir, database)
-    # Eleven marts join line items to the order fact on order_id; storing it
-    # bucketed by order_id lets those joins shuffle only the item side.
-    stored = {"fct_orders": write("fct_orders", lineage.fct_orders, bucket_by="order_id")}
-    stored["dim_products"] = write("dim_products", lineage.dim_products)
-    downstream = Lineage(raw, corrected=corrected, overrides={**stored, "marketing_spend": seed})
+    stored = {"dim_products": write("dim_products", lineage.dim_products)}
+    # Many marts join line items or reviews to the order fact. All three are stored in buckets of order_id,
+    # the items with their products, so those joins and sums per order move no rows.
+    base = Lineage(raw, corrected=corrected, overrides=stored)
+    items = write("items_with_products", base.items_with_products, "order_id")
+    reviews = write("review_scores", base.stg_order_reviews.drop("review_comment_title", "review_comment_message"), "order_id")
+    shared = {
+        "items_with_products": items,
+        "stg_order_items": items.drop("products"),
+        "stg_order_reviews": reviews,
+        "marketing_spend": seed,
+    }
+    base.overrides.update(shared)
+    stored["fct_orders"] = write("fct_orders", base.fct_orders, "order_id")
+    downstream = Lineage(raw, corrected=corrected, overrides={**stored, **shared})
+    downstream.overrides["customer_scores"] = write("customer_scores", downstream.customer_scores, "customer_id")
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for wave in MART_WAVES:
             # Plans are built here, one at a time; only the writes run in parallel.
             frames = {name: downstream.model(name) for name in wave}
-            written = dict(zip(wave, pool.map(lambda n: write(n, frames[n]), wave)))
+            written = dict(zip(wave, pool.map(lambda n: write(n, frames[n], BUCKETS.get(n)), wave)))
             stored.update(written)
             downstream.overrides.update(written)
     counts = [(name, stored[name].count()) for name in MART_MODELS]

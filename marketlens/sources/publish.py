@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from marketlens.session import remove_output
 from marketlens.sources.versions import new_version, switch
 
+# Most columns are ids in hexadecimal, which Spark's default codec leaves at full length.
+COMPRESSION = "zstd"
+
 
 def ensure_namespace(spark: SparkSession, database: str, location: str) -> None:
     """Create the catalog namespace ``database`` at ``location`` if it is absent."""
@@ -48,7 +51,7 @@ def replace_table(
     folder = f"{path}/{version}"
     try:
         if table is None:
-            df.write.parquet(folder)
+            df.write.option("compression", COMPRESSION).parquet(folder)
         else:
             name = f"`{database}`.`{table}`" if database else f"`{table}`"
             draft = name[:-1] + "_" + version.replace("-", "_") + "`"
@@ -72,11 +75,11 @@ _written: dict[str, list[str]] = {}  # folders of the versions that this process
 
 def _bucketed(df: DataFrame, key: str | None, buckets: int | None) -> DataFrameWriter:
     if key is None:
-        return df.write.format("parquet")
+        return df.write.format("parquet").option("compression", COMPRESSION)
     count = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Hash-partitioning on the bucket key uses the same hash as bucketing,
     # so each writer task holds one bucket and writes one file.
-    return df.repartition(count, key).write.format("parquet").bucketBy(count, key).sortBy(key)
+    return df.repartition(count, key).write.format("parquet").option("compression", COMPRESSION).bucketBy(count, key).sortBy(key)
 
 
 def _layout(spark: SparkSession, name: str) -> list[tuple]:

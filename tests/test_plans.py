@@ -86,3 +86,37 @@ def test_scorecards_are_summed_before_the_dimension_is_joined(spark, name):
 
 def test_grouped_top_k_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(jobs.top_sellers_by_month(spark, data_dir("sf0.001")))
+
+
+def test_order_features_move_no_rows_once_items_are_stored_with_products(spark, scratch_dir):
+    from marketlens.plans.lineage import Lineage
+    from marketlens.sources import RawTables
+    from marketlens.sources.publish import ensure_namespace, replace_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = RawTables(spark, data_dir("sf0.001"))
+        ensure_namespace(spark, "item_plan_check", scratch_dir)
+        stored = {
+            name: replace_table(Lineage(raw).model(name), f"{scratch_dir}/{name}", name, "item_plan_check", "order_id")
+            for name in ("fct_orders", "items_with_products")
+        }
+        df = Lineage(raw, overrides=stored).fct_order_features
+        assert df.count() == jobs.fct_order_features(spark, data_dir("sf0.001")).count()
+        assert "Exchange" not in _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_wide_orders_are_shuffled_once_by_order(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        plan = _plan(jobs.fct_orders(spark, data_dir("sf0.001")).repartition(parts, "order_id"))
+        # Orders, payments, items and reviews; orders and accounts meet before that.
+        assert plan.count("Exchange hashpartitioning(order_id") == 4
+        assert plan.count("Exchange hashpartitioning(") == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
