@@ -33,14 +33,23 @@ MART_WAVES = (
 )
 
 
-# Marts that later ones join on this column.
-BUCKETS = {"fct_customer_orders": "customer_id", "dim_customers": "customer_id"}
+DATABASE = "marketplace_marts"
+
+# Marts that are stored in buckets of the column by which they were joined last. Later joins and
+# sums on it, such as a search for repeated keys, move no rows.
+BUCKETS = {
+    "fct_customer_orders": "customer_id",
+    "dim_customers": "customer_id",
+    "fct_customer_features": "customer_id",
+    "fct_payments": "order_id",
+    "fct_order_features": "order_id",
+}
 
 
 def build_all_marts(
     raw: RawTables,
     target_dir: str,
-    database: str = "marketplace_marts",
+    database: str = DATABASE,
     corrected: bool = False,
     parallel_writes: int = 4,
 ) -> DataFrame:
