@@ -57,6 +57,7 @@ PAYMENT = (
     "has_voucher",
     "has_debit_card",
 )
+NUMERIC_GROUPS = {"basket": BASKET, "payment": PAYMENT}
 CATEGORICAL = frozenset(CALENDAR + WEEKDAY + REGION)
 FEATURE_SETS = (
     CALENDAR,
@@ -85,19 +86,22 @@ def _prepared(order_features: DataFrame) -> DataFrame:
     )
 
 
-def _feature_stages(columns: tuple[str, ...]) -> list:
+def _column_stages(columns: tuple[str, ...]) -> list:
+    """Steps that turn each column into a vector of its own or, if numeric, of its group.
+
+    None depends on the other columns, so they are fitted once for all feature sets.
+    """
     numeric = [c for c in columns if c not in CATEGORICAL]
     categorical = [c for c in columns if c in CATEGORICAL]
     stages: list = []
-    vectors = []
     if numeric:
-        filled = [f"{c}_filled" for c in numeric]
-        stages += [
-            Imputer(inputCols=numeric, outputCols=filled, strategy="median"),
-            VectorAssembler(inputCols=filled, outputCol="numeric", handleInvalid="keep"),
-            StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True),
-        ]
-        vectors.append("numeric_scaled")
+        stages.append(Imputer(inputCols=numeric, outputCols=[f"{c}_filled" for c in numeric], strategy="median"))
+    for name, group in NUMERIC_GROUPS.items():
+        if set(group) <= set(numeric):
+            stages += [
+                VectorAssembler(inputCols=[f"{c}_filled" for c in group], outputCol=name, handleInvalid="keep"),
+                StandardScaler(inputCol=name, outputCol=f"{name}_scaled", withMean=True),
+            ]
     if categorical:
         indexed = [f"{c}_index" for c in categorical]
         encoded = [f"{c}_vector" for c in categorical]
@@ -105,11 +109,16 @@ def _feature_stages(columns: tuple[str, ...]) -> list:
             StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         ]
-        vectors += encoded
-    stages.append(VectorAssembler(inputCols=vectors, outputCol="features"))
     return stages
 
 
+def _assembler(columns: tuple[str, ...]) -> VectorAssembler:
+    """Joins the vectors of a feature set."""
+    vectors = [f"{name}_scaled" for name, group in NUMERIC_GROUPS.items() if set(group) <= set(columns)]
+    vectors += [f"{c}_vector" for c in columns if c in CATEGORICAL]
+    return VectorAssembler(inputCols=vectors, outputCol="features")
+
+
 def _before(split_at: dt.datetime):
     return F.col("meta_order_purchase_timestamp") < F.lit(split_at).cast("timestamp_ntz")
 
@@ -124,10 +133,13 @@ def _select_and_fit(train: DataFrame, split_at: dt.datetime, estimator, evaluato
     cut = _months_before(split_at, VALIDATION_MONTHS)
     early, validation = train.where(_before(cut)), train.where(~_before(cut))
     best, best_score = None, None
+    every = tuple(dict.fromkeys(itertools.chain.from_iterable(FEATURE_SETS)))
+    prepare = Pipeline(stages=_column_stages(every)).fit(early)
     for columns in FEATURE_SETS:
-        # The feature steps don't depend on the regularisation, so they are fitted once per set.
-        features = Pipeline(stages=_feature_stages(columns)).fit(early)
-        ready, held_out = features.transform(early), features.transform(validation)
+        # Only what the model reads, so that steps of other columns aren't computed.
+        ready, held_out = (
+            _assembler(columns).transform(prepare.transform(rows)).select("label", "features") for rows in (early, validation)
+        )
         for reg in REG_PARAMS:
             score = evaluator.evaluate(estimator.copy({estimator.regParam: reg}).fit(ready).transform(held_out))
             if not evaluator.isLargerBetter():
@@ -135,7 +147,7 @@ def _select_and_fit(train: DataFrame, split_at: dt.datetime, estimator, evaluato
             if best_score is None or score > best_score:
                 best, best_score = (columns, reg), score
     columns, reg = best
-    final = Pipeline(stages=[*_feature_stages(columns), estimator.copy({estimator.regParam: reg})])
+    final = Pipeline(stages=[*_column_stages(columns), _assembler(columns), estimator.copy({estimator.regParam: reg})])
     return final.fit(train)
 
 

@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators import prediction
 from marketlens.operators.prediction import regression_error
 from support import data_dir
 
@@ -30,3 +31,15 @@ def test_delivery_days_regressor_beats_training_mean_on_held_out_months(spark):
     )
     baseline = predictions.withColumn("predicted_delivery_days", F.lit(train_mean))
     assert regression_error(predictions) < regression_error(baseline)
+
+
+def test_missing_numbers_are_filled_in_once_for_all_feature_sets(spark, monkeypatch):
+    made, imputer = [], prediction.Imputer
+
+    def counted(**settings):
+        made.append(settings)
+        return imputer(**settings)
+
+    monkeypatch.setattr(prediction, "Imputer", counted)
+    jobs.late_delivery_classifier(spark, data_dir("sf0.001"))
+    assert len(made) <= 2  # to choose the model, and to train the chosen one
